@@ -294,7 +294,16 @@ def exact_percentiles(
         F.count(F.lit(1)).alias("_t")
     )
     counts, distinct = pin(counts)
+    # One row per metric: its value count and the number of values of earlier metrics,
+    # which the global prefix sum over (metric, value) includes.
     sizes = counts.groupBy("_m").agg(F.sum("_t").alias("_n"))
+    sizes = sizes.withColumn(
+        "_base",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
     cum = prefix_sums(
         counts, ["_m", "_x"], weight="_t", count=distinct, rows_per_bucket=rows_per_bucket
     )
@@ -302,7 +311,8 @@ def exact_percentiles(
     position = F.lit(q) * (F.col("_n") - 1)
     low = F.floor(position)
     high = F.least(low + 1, F.col("_n") - 1)
-    start, stop = F.col("cum_before"), F.col("cum_before") + F.col("_t")
+    start = F.col("cum_before") - F.col("_base")
+    stop = start + F.col("_t")
     picked = cum.groupBy("_m").agg(
         F.max(F.when((start <= low) & (low < stop), F.col("_x"))).alias("_lo"),
         F.max(F.when((start <= high) & (high < stop), F.col("_x"))).alias("_hi"),
