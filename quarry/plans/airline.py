@@ -20,7 +20,7 @@ from quarry.operators.profiling import catalog_profile, null_profile
 from quarry.operators.sizing import bounded_broadcast
 from quarry.operators.sketches import approx_distinct
 from quarry.sources.staging import replace_table
-from quarry.sources.tables import AIRLINE_TABLES, STUDY_TABLES, load_table, load_tables
+from quarry.sources.tables import AIRLINE_TABLES, load_table, load_tables
 from quarry.workspace import workspace
 
 MONEY = "decimal(22,2)"
@@ -268,14 +268,6 @@ def daily_distinct_passengers_job(spark: SparkSession, folder: str) -> DataFrame
     return daily_distinct_passengers(_t(spark, folder, "tickets"), _t(spark, folder, "bookings"))
 
 
-def catalog_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog_profile(spark, load_tables(spark, folder, STUDY_TABLES))
-
-
-def null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return null_profile(load_tables(spark, folder, STUDY_TABLES))
-
-
 # Reference SQL (DuckDB) --------------------------------------------------------------------
 
 _DAY_SQL = "TRY_CAST(substr(trim(book_date), 1, 10) AS DATE)"

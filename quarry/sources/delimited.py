@@ -36,7 +36,7 @@ def read_csv(
     """Read CSV under a declared schema; returns ``(rows, malformed)``.
 
     ``rows`` has exactly the declared columns; ``malformed`` holds the text of every line that
-    did not fit the schema, in column ``line``. ``multiline`` allows quoted line breaks at
+    did not fit the schema, in column ``line``, next to whatever fields did parse. ``multiline`` allows quoted line breaks at
     the cost of reading each file in one task.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
@@ -50,5 +50,5 @@ def read_csv(
         .csv(path)
     )
     good = raw.where(F.col(CORRUPT).isNull()).select(*[f"`{f.name}`" for f in schema.fields])
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
+    bad = raw.where(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "line")
     return good, bad

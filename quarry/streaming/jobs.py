@@ -288,3 +288,37 @@ rolling_vaccinations_job = _stream_job(
     rolling_vaccinations, "epi_vaccinations", "rolling_vaccinations"
 )
 case_reports_ingest_job = _stream_job(case_reports_ingest, "epi_cases", "case_reports_ingest")
+
+
+# Reference SQL (DuckDB) for the final result of each stream over the whole table --------
+
+_PARSE_SQL = (
+    "CAST(trunc(TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38,9))) AS BIGINT)"
+)
+
+BOARDING_COUNTS_SQL = """
+SELECT flight_id, count(*) AS boarded, max(boarding_no) AS last_boarding_no
+FROM (SELECT DISTINCT * FROM boarding_passes) d GROUP BY flight_id
+"""
+
+BOOKING_REVENUE_SQL = """
+SELECT TRY_CAST(substr(trim(book_date), 1, 10) AS DATE) AS date, count(*) AS bookings,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS total_amount
+FROM bookings WHERE TRY_CAST(substr(trim(book_date), 1, 10) AS DATE) IS NOT NULL GROUP BY 1
+"""
+
+ROLLING_VACCINATIONS_SQL = f"""
+SELECT location, date, new_vaccinations,
+       CAST(coalesce(sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS rolling_vaccinations
+FROM (SELECT location, date, {_PARSE_SQL.format(c='new_vaccinations')} AS new_vaccinations
+      FROM (SELECT DISTINCT * FROM epi_vaccinations) d) p
+"""
+
+CASE_REPORTS_INGEST_SQL = f"""
+SELECT iso_code, continent, location, date, population, total_cases, new_cases,
+       {_PARSE_SQL.format(c='total_deaths')} AS total_deaths,
+       {_PARSE_SQL.format(c='new_deaths')} AS new_deaths, reproduction_rate
+FROM (SELECT DISTINCT * FROM epi_cases) d
+WHERE location IS NOT NULL AND date IS NOT NULL
+"""

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from quarry.plans import airline as A
+from quarry.plans import audit
 from tests.compare import TABLES, assert_matches_sql
 
 CASES = [
@@ -49,8 +50,8 @@ def test_distinct_passengers_within_bound(spark, small_dir):
 
 
 def test_profiles(spark, small_dir):
-    catalog = A.catalog_profile_job(spark, small_dir).collect()
-    nulls = {(r.table_name, r.column_name): r.null_count for r in A.null_profile_job(spark, small_dir).collect()}
+    catalog = audit.catalog_profile_job(spark, small_dir).collect()
+    nulls = {(r.table_name, r.column_name): r.null_count for r in audit.null_profile_job(spark, small_dir).collect()}
     con = duckdb.connect()
     seen_tables = []
     for name in TABLES:
