@@ -1,8 +1,9 @@
 """Frequency tables, contingency tables and Pearson's chi-square test.
 
-Cell counts are one partial-then-final aggregation; everything after them is tiny (one row
-per label pair). The grid of label pairs is completed with a pivot, whose number of
-distinct column labels Spark bounds (``spark.sql.pivotMaxValues``).
+Cell counts are one partial-then-final aggregation, checkpointed once; everything after
+them reads that tiny table (one row per label pair). The grid of label pairs is completed
+with a pivot, whose number of distinct column labels Spark bounds
+(``spark.sql.pivotMaxValues``); margins are broadcast because they have one row per label.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.distributions import chi2_upper_tail
+from quarry.operators.ordering import pin
+from quarry.operators.scalars import row_scalar
 
 
 def frequencies(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
@@ -34,21 +37,32 @@ def frequencies(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     return tagged.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
-def contingency(df: DataFrame, row: str, col: str, observed: str = "observed") -> DataFrame:
-    """Counts per ``(row, col)`` label pair, pairs that never occur included as 0.
+def cell_counts(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Counts per observed ``(row, col)`` pair, NULL labels dropped, materialised once.
 
-    Rows with a NULL label on either side are dropped.
+    The table has one row per label pair, so it is tiny; checkpointing it lets the margins,
+    the grid and the statistics read it instead of re-scanning ``df``.
     """
     counts = (
         df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
         .groupBy(row, col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    pinned, _ = pin(counts)
+    return pinned
+
+
+def contingency(df: DataFrame, row: str, col: str, observed: str = "observed") -> DataFrame:
+    """Counts per ``(row, col)`` label pair, pairs that never occur included as 0.
+
+    Rows with a NULL label on either side are dropped.
+    """
+    counts = cell_counts(df, row, col)
     col_type = counts.schema[col].dataType
     wide = counts.groupBy(row).pivot(col).agg(F.first("_n"))
     labels = [c for c in wide.columns if c != row]
     if not labels:
-        return counts.select(row, col, F.col("_n").alias(observed)).limit(0)
+        return counts.select(row, col, F.col("_n").alias(observed))
     long = wide.unpivot(
         [F.col(f"`{row}`")], [F.col(f"`{c}`") for c in labels], col, observed
     )
@@ -67,11 +81,11 @@ def expected_counts(
     cells = contingency(df, row, col)
     rows = cells.groupBy(row).agg(F.sum("observed").alias("_row_total"))
     cols = cells.groupBy(col).agg(F.sum("observed").alias("_col_total"))
-    n = cells.agg(F.sum("observed")).scalar()
+    n = row_scalar(cells.agg(F.sum("observed").alias("n")))["n"]
     expected = F.col("_row_total") * F.col("_col_total") / n.cast("double")
     return (
-        cells.join(rows, row)
-        .join(cols, col)
+        cells.join(F.broadcast(rows), row)
+        .join(F.broadcast(cols), col)
         .select(
             row,
             col,
@@ -101,7 +115,7 @@ def chi_square(
     shape = cells.agg(
         ((F.count_distinct(row) - 1) * (F.count_distinct(col) - 1)).alias("dof")
     )
-    dof = shape.select("dof").scalar()
+    dof = row_scalar(shape)["dof"]
     diff = F.abs(F.col("observed") - F.col("expected"))
     if correction:
         diff = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
@@ -109,7 +123,6 @@ def chi_square(
         F.sum(diff * diff / F.col("expected")).alias("_chi2"),
         F.sum("observed").cast("bigint").alias("n"),
         F.coalesce(F.bool_or("below_minimum"), F.lit(False)).alias("low_expected"),
-        F.max(F.lit(1)).alias("_cells"),
     )
     dof_value = F.coalesce(dof, F.lit(0)).cast("int")
     chi2 = F.when(dof_value > 0, F.col("_chi2")).otherwise(F.lit(0.0))

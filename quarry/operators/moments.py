@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import row_sum
+from quarry.operators.scalars import row_scalar
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -60,9 +61,9 @@ def zscores(
     """
     source = df if stats_from is None else stats_from
     names = list(dict.fromkeys(cols.values()))
-    stats = moments(source, names, population=population)
-    mean = {c: stats.select(f"{c}_mean").scalar() for c in names}
-    sd = {c: stats.select(f"{c}_sd").scalar() for c in names}
+    stats = row_scalar(moments(source, names, population=population))
+    mean = {c: stats[f"{c}_mean"] for c in names}
+    sd = {c: stats[f"{c}_sd"] for c in names}
     out = {}
     for name, c in cols.items():
         x = F.col(c).cast("double")

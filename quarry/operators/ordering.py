@@ -148,10 +148,18 @@ def prefix_sums(
         df, count = pin(df)
     buckets = max(1, min(max_buckets, math.ceil(count / max(rows_per_bucket, 1))))
     cuts = _cut_points(df, keys, count, buckets) if buckets > 1 else []
-    bucket = _bucket_expression(keys, cuts) if cuts else F.lit(0)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
 
-    tagged = df.withColumn("_bucket", bucket).withColumn("_w", w)
+    if not cuts:
+        # One bucket holds at most rows_per_bucket rows, so one task takes them all and the
+        # running total is the whole answer; no offsets are needed.
+        within = F.sum(w).over(
+            Window.partitionBy(F.lit(0))
+            .orderBy(*sort_columns(keys))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        return df.withColumn(out, F.coalesce(within, F.lit(0)).cast("bigint"))
+    tagged = df.withColumn("_bucket", _bucket_expression(keys, cuts)).withColumn("_w", w)
     totals = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_total"))
     # One row per bucket (at most max_buckets rows), so this window is small by construction.
     offsets = totals.select(

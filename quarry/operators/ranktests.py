@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.distributions import chi2_upper_tail
 from quarry.operators.ordering import ROWS_PER_BUCKET, Key, pin, prefix_sums
+from quarry.operators.scalars import row_scalar
 from quarry.operators.sizing import broadcast_if_small
 
 
@@ -33,7 +34,7 @@ def rank_sums(
     """
     if ties not in ("average", "min"):
         raise ValueError("ties must be 'average' or 'min'")
-    cells = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    cells, _ = pin(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
     ranks, distinct = _weighted_ranks(cells, value, descending, rows_per_bucket)
     rank_col = "rank_avg" if ties == "average" else "rank_min"
     lookup = ranks.select(F.col(value).alias("_rv"), F.col(rank_col).alias("_rank"))
@@ -82,12 +83,14 @@ def kruskal_wallis(
     """
     data = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
     sums, ranks = rank_sums(data, group, value, ties=ties, rows_per_bucket=rows_per_bucket)
-    tie_term = ranks.agg(
-        F.sum(F.pow(F.col("ties").cast("double"), 3) - F.col("ties").cast("double"))
-    ).scalar()
+    tie_term = row_scalar(
+        ranks.agg(
+            F.sum(F.pow(F.col("ties").cast("double"), 3) - F.col("ties").cast("double")).alias("t")
+        )
+    )["t"]
     r = F.col("sum_of_ranks").cast("double")
     m = F.col("group_size").cast("double")
-    total = sums.agg(F.sum("group_size").cast("double")).scalar()
+    total = row_scalar(sums.agg(F.sum("group_size").cast("double").alias("n")))["n"]
     mid = (total + 1) / 2.0
     per_group = sums.agg(
         F.sum(F.col("group_size")).alias("n"),

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.scalars import row_scalar
 from quarry.plans.airline import booking_days, daily_revenue, daily_tickets, legs_per_flight
 from quarry.sources.tables import load_table
 
@@ -38,8 +39,8 @@ def demand_forecast(tickets: DataFrame, bookings: DataFrame, horizon: int = 14)
         F.coalesce("total_amount", F.lit(0)).cast("decimal(22,2)").alias("total_amount"),
     )
     bounds = history.agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    first = bounds.select("first").scalar()
-    last = bounds.select("last").scalar()
+    span = row_scalar(bounds)
+    first, last = span["first"], span["last"]
     future = bounds.select(
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date")
     )

@@ -28,6 +28,7 @@ from quarry.operators.lexicon import lexicon_sentiment
 from quarry.operators.moments import composite_score, correlations
 from quarry.operators.ordering import exact_percentiles, pin
 from quarry.operators.ranktests import kruskal_wallis, rank_sums
+from quarry.operators.scalars import row_scalar
 from quarry.operators.sketches import approx_percentiles
 from quarry.sources.delimited import read_csv, write_csv
 from quarry.sources.staging import replace_table
@@ -90,7 +91,9 @@ def duration_rank_sums(videos: DataFrame) -> DataFrame:
     views last), group size, the count of videos up to 60 seconds, and R^2 / n."""
     data = videos.select(length_category().alias("video_length_category"), "video_view_count")
     sums, _ = rank_sums(data, "video_length_category", "video_view_count", ties="min")
-    up_to_minute = videos.agg(F.count_if(F.col("video_duration_sec") <= 60)).scalar()
+    up_to_minute = row_scalar(
+        videos.agg(F.count_if(F.col("video_duration_sec") <= 60).alias("n"))
+    )["n"]
     r = F.col("sum_of_ranks").cast("double")
     return sums.select(
         "video_length_category",
@@ -120,7 +123,7 @@ def approx_engagement_percentiles(videos: DataFrame, q: float = 0.75) -> DataFra
 
 def with_view_engagement(videos: DataFrame, q: float = 0.75) -> DataFrame:
     """Add ``view_engagement``: 'High' when views are strictly above their percentile."""
-    cut = exact_percentiles(videos, {"cut": "video_view_count"}, q).select("cut").scalar()
+    cut = row_scalar(exact_percentiles(videos, {"cut": "video_view_count"}, q))["cut"]
     high = F.col("video_view_count") > cut
     return videos.withColumn(
         "view_engagement", F.when(high, "High").otherwise("Low")
@@ -129,8 +132,8 @@ def with_view_engagement(videos: DataFrame, q: float = 0.75) -> DataFrame:
 
 def with_any_engagement(videos: DataFrame, q: float = 0.75) -> DataFrame:
     """Add ``any_engagement``: 'High' when any count is strictly above its percentile."""
-    cuts = exact_percentiles(videos, {c: c for c in METRIC_COLUMNS}, q)
-    above = [F.coalesce(F.col(c) > cuts.select(c).scalar(), F.lit(False)) for c in METRIC_COLUMNS]
+    cuts = row_scalar(exact_percentiles(videos, {c: c for c in METRIC_COLUMNS}, q))
+    above = [F.coalesce(F.col(c) > cuts[c], F.lit(False)) for c in METRIC_COLUMNS]
     any_high = above[0]
     for a in above[1:]:
         any_high = any_high | a
@@ -199,7 +202,7 @@ def high_performers(videos: DataFrame, q: float = 0.75) -> DataFrame:
         videos.select("video_id", *METRIC_COLUMNS, "sentiment"), METRIC_COLUMNS
     )
     scored, _ = pin(scored)
-    cut = exact_percentiles(scored, {"cut": "composite_score"}, q).select("cut").scalar()
+    cut = row_scalar(exact_percentiles(scored, {"cut": "composite_score"}, q))["cut"]
     flag = F.when(F.col("composite_score") >= cut, 1).otherwise(0).cast("int")
     return scored.withColumn("high_performing", flag).select(
         "video_id",
