@@ -2,8 +2,8 @@
 
 Cell counts are one partial-then-final aggregation, checkpointed once; everything after
 them reads that tiny table (one row per label pair). The grid of label pairs is completed
-with a pivot, whose number of distinct column labels Spark bounds
-(``spark.sql.pivotMaxValues``); margins are broadcast because they have one row per label.
+from the list of column labels, whose length is checked against ``MAX_LABELS``; margins are
+broadcast because they have one row per label.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from quarry.operators.distributions import chi2_upper_tail
 from quarry.operators.ordering import pin
 from quarry.operators.scalars import row_scalar
 
+# Largest number of distinct labels accepted on the column side of a contingency table.
+MAX_LABELS = 10_000
+
 
 def frequencies(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """Long frequency table ``(metric, value, count)``; NULL is a value of its own.
@@ -55,21 +58,21 @@ def cell_counts(df: DataFrame, row: str, col: str) -> DataFrame:
 def contingency(df: DataFrame, row: str, col: str, observed: str = "observed") -> DataFrame:
     """Counts per ``(row, col)`` label pair, pairs that never occur included as 0.
 
-    Rows with a NULL label on either side are dropped.
+    Rows with a NULL label on either side are dropped. The column labels are gathered into
+    one list (checked against ``MAX_LABELS``) and exploded next to each row label.
     """
     counts = cell_counts(df, row, col)
-    col_type = counts.schema[col].dataType
-    wide = counts.groupBy(row).pivot(col).agg(F.first("_n"))
-    labels = [c for c in wide.columns if c != row]
-    if not labels:
-        return counts.select(row, col, F.col("_n").alias(observed))
-    long = wide.unpivot(
-        [F.col(f"`{row}`")], [F.col(f"`{c}`") for c in labels], col, observed
-    )
-    return long.select(
-        row,
-        F.col(col).cast(col_type).alias(col),
-        F.coalesce(F.col(observed), F.lit(0)).cast("bigint").alias(observed),
+    gathered = counts.agg(F.collect_set(col).alias("labels"))
+    labels = row_scalar(
+        gathered.select(
+            F.when(F.size("labels") <= MAX_LABELS, F.col("labels"))
+            .otherwise(F.raise_error(F.lit(f"more than {MAX_LABELS} labels in {col}")))
+            .alias("labels")
+        )
+    )["labels"]
+    grid = counts.select(row).distinct().select(row, F.explode(labels).alias(col))
+    return grid.join(counts, [row, col], "left").select(
+        row, col, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(observed)
     )
 
 

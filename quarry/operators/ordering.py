@@ -21,6 +21,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,15 +101,22 @@ def _bucket_expression(keys: list[Key], cuts: list[tuple]) -> Column:
     return build(0, len(cuts))
 
 
-def pin(df: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise ``df`` in the reliable checkpoint folder and count it.
+def pin(df: DataFrame, *, reliable: bool = False) -> tuple[DataFrame, int]:
+    """Keep ``df`` for the later passes (sampling, the final query) and count it in one job.
 
-    Later passes (sampling, the final query) read the checkpoint instead of recomputing
-    the input, and the lineage is cut so a lost executor does not replay upstream stages.
+    By default the rows are persisted (memory, spilling to disk): a lost block is recomputed
+    from the short lineage and, for exact integer results, comes back identical. With
+    ``reliable`` the rows are also written to the checkpoint folder, which cuts the lineage;
+    use it when a recomputation could differ in its last bits, as floating-point sums can.
     """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not reliable:
+        return kept, kept.count()
     ensure_checkpoint_dir(df.sparkSession)
-    pinned = df.checkpoint(eager=True)
-    return pinned, pinned.count()
+    pinned = kept.checkpoint(eager=False)
+    n = pinned.count()
+    kept.unpersist()
+    return pinned, n
 
 
 def _cut_points(df: DataFrame, keys: list[Key], n: int, buckets: int) -> list[tuple]:

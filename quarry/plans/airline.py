@@ -19,7 +19,7 @@ from quarry.functions.columns import local_day, safe_ratio
 from quarry.operators.profiling import catalog_profile, null_profile
 from quarry.operators.sizing import bounded_broadcast
 from quarry.operators.sketches import approx_distinct
-from quarry.sources.staging import replace_table
+from quarry.sources.staging import replace_tables
 from quarry.sources.tables import AIRLINE_TABLES, load_table, load_tables
 from quarry.workspace import workspace
 
@@ -195,17 +195,21 @@ def operations_run(
     """The airline notebook end to end: audits, daily series and fares are written under
     ``target``; returns per-aircraft occupancy with projected turnover."""
     airline = {name: tables[name] for name in AIRLINE_TABLES}
-    replace_table(catalog_profile(spark, airline), f"{target}/catalog_profile")
-    replace_table(null_profile(airline), f"{target}/null_profile")
-    replace_table(large_aircraft(tables["seats"]), f"{target}/large_aircraft")
-    replace_table(daily_tickets(tables["tickets"], tables["bookings"]), f"{target}/daily_tickets")
-    replace_table(daily_revenue(tables["bookings"]), f"{target}/daily_revenue")
-    replace_table(
-        average_fare(tables["ticket_flights"], tables["flights"]), f"{target}/average_fare"
-    )
     rates = occupancy(tables["boarding_passes"], tables["flights"], tables["seats"])
     revenue = revenue_per_ticket(tables["ticket_flights"], tables["flights"])
-    return replace_table(occupancy_uplift(rates, revenue, factor), f"{target}/occupancy_uplift")
+    written = replace_tables(
+        {
+            "catalog_profile": catalog_profile(spark, airline),
+            "null_profile": null_profile(airline),
+            "large_aircraft": large_aircraft(tables["seats"]),
+            "daily_tickets": daily_tickets(tables["tickets"], tables["bookings"]),
+            "daily_revenue": daily_revenue(tables["bookings"]),
+            "average_fare": average_fare(tables["ticket_flights"], tables["flights"]),
+            "occupancy_uplift": occupancy_uplift(rates, revenue, factor),
+        },
+        target,
+    )
+    return written["occupancy_uplift"]
 
 
 def daily_distinct_passengers(tickets: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ inputs are small tables whatever the size of the ticket and leg tables.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,14 @@ from quarry.plans.airline import booking_days, daily_revenue, daily_tickets, leg
 from quarry.sources.tables import load_table
 
 
+WEEKDAY_COLUMNS = [f"_dow{i}" for i in range(2, 8)]
+
+
 def _design(daily: DataFrame, origin) -> DataFrame:
-    return daily.withColumn("_t", F.datediff("date", origin).cast("double")).withColumn(
-        "_dow", (F.dayofweek("date") - 1).cast("double")
+    """Trend (days since ``origin``) and weekday indicators (Sunday is the base level)."""
+    days = daily.withColumn("_t", F.datediff("date", origin).cast("double"))
+    return days.withColumns(
+        {name: (F.dayofweek("date") == int(name[4:])).cast("double") for name in WEEKDAY_COLUMNS}
     )
 
 
@@ -47,19 +52,17 @@ def demand_forecast(tickets: DataFrame, bookings: DataFrame, horizon: int = 14)
     train = _design(history, first).withColumn(
         "_revenue", F.col("total_amount").cast("double")
     ).withColumn("_tickets", F.col("ticket_count").cast("double"))
-    features = [
-        OneHotEncoder(inputCol="_dow", outputCol="_dow_vec", dropLast=True),
-        VectorAssembler(inputCols=["_t", "_dow_vec"], outputCol="_x"),
-    ]
+    assemble = VectorAssembler(inputCols=["_t", *WEEKDAY_COLUMNS], outputCol="_x")
+    # The normal-equation solver needs a single pass over the (one row per day) series.
     ticket_model = Pipeline(
-        stages=features + [LinearRegression(featuresCol="_x", labelCol="_tickets", predictionCol="_pt")]
+        stages=[assemble, LinearRegression(featuresCol="_x", labelCol="_tickets", predictionCol="_pt", solver="normal")]
     ).fit(train)
     revenue_model = Pipeline(
-        stages=features + [LinearRegression(featuresCol="_x", labelCol="_revenue", predictionCol="_pr")]
+        stages=[assemble, LinearRegression(featuresCol="_x", labelCol="_revenue", predictionCol="_pr", solver="normal")]
     ).fit(train)
     calendar = history.select("date").unionByName(future)
     designed = _design(calendar, first)
-    predicted = revenue_model.transform(ticket_model.transform(designed).drop("_dow_vec", "_x"))
+    predicted = revenue_model.transform(ticket_model.transform(designed).drop("_x"))
     result = predicted.select(
         "date",
         F.greatest(F.col("_pt"), F.lit(0.0)).alias("predicted_tickets"),

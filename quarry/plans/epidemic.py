@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.columns import parse_count, percentage
-from quarry.sources.staging import publish_view, replace_table, stage_table
+from quarry.sources.staging import publish_view, replace_tables, stage_table
 from quarry.sources.tables import load_table
 from quarry.workspace import workspace
 
@@ -254,8 +254,7 @@ def exploration_run(
         "continent_peak_deaths": continent_peak_deaths(cases),
         "global_totals": global_totals(cases),
     }
-    for name, df in results.items():
-        replace_table(df, f"{target}/{name}")
+    replace_tables(results, target)
     staged = stage_table(
         staged_vaccinations(cases, vaccinations),
         f"{target}/percent_population_vaccinated_staged",
@@ -270,10 +269,16 @@ def exploration_run(
 
 def dashboard_extract(cases: DataFrame, target: str) -> DataFrame:
     """Write the four dashboard tables under ``target`` and return the infection timeline."""
-    replace_table(continent_total_deaths(cases), f"{target}/continent_total_deaths")
-    replace_table(global_totals(cases), f"{target}/global_totals")
-    replace_table(peak_infection(cases), f"{target}/peak_infection")
-    return replace_table(infection_timeline(cases), f"{target}/infection_timeline")
+    written = replace_tables(
+        {
+            "continent_total_deaths": continent_total_deaths(cases),
+            "global_totals": global_totals(cases),
+            "peak_infection": peak_infection(cases),
+            "infection_timeline": infection_timeline(cases),
+        },
+        target,
+    )
+    return written["infection_timeline"]
 
 
 # Jobs over a folder of tables -------------------------------------------------------------

@@ -19,7 +19,7 @@ from quarry.operators.moments import correlations, zscores
 from quarry.operators.ordering import Key, global_rank, ntile
 from quarry.operators.ranktests import kruskal_wallis
 from quarry.operators.sketches import approx_percent_rank
-from quarry.sources.staging import replace_table
+from quarry.sources.staging import replace_tables
 from quarry.sources.tables import load_table
 from quarry.workspace import workspace
 
@@ -195,14 +195,18 @@ def bpm_outlier_report(tracks: DataFrame, threshold: float = 1.5) -> DataFrame:
 def bpm_study_run(tracks: DataFrame, target: str, threshold: float = 1.5) -> DataFrame:
     """The tempo study end to end: writes each intermediate result under ``target`` and
     returns the bpm outlier report."""
-    replace_table(streams_by_tempo(tracks), f"{target}/streams_by_tempo")
-    replace_table(feature_correlations(tracks), f"{target}/feature_correlations")
-    replace_table(quartile_profile(tracks), f"{target}/quartile_profile")
-    replace_table(artist_versatility(tracks), f"{target}/artist_versatility")
-    replace_table(feature_zscores(tracks), f"{target}/feature_zscores")
-    return replace_table(bpm_outlier_report(tracks, threshold), f"{target}/bpm_outliers").orderBy(
-        F.col("bpm").asc_nulls_last(), "track_id"
+    written = replace_tables(
+        {
+            "streams_by_tempo": streams_by_tempo(tracks),
+            "feature_correlations": feature_correlations(tracks),
+            "quartile_profile": quartile_profile(tracks),
+            "artist_versatility": artist_versatility(tracks),
+            "feature_zscores": feature_zscores(tracks),
+            "bpm_outliers": bpm_outlier_report(tracks, threshold),
+        },
+        target,
     )
+    return written["bpm_outliers"].orderBy(F.col("bpm").asc_nulls_last(), "track_id")
 
 
 def streams_kruskal_by_tempo(tracks: DataFrame) -> DataFrame:

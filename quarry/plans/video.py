@@ -31,7 +31,7 @@ from quarry.operators.ranktests import kruskal_wallis, rank_sums
 from quarry.operators.scalars import row_scalar
 from quarry.operators.sketches import approx_percentiles
 from quarry.sources.delimited import read_csv, write_csv
-from quarry.sources.staging import replace_table
+from quarry.sources.staging import replace_table, replace_tables
 from quarry.sources.tables import load_table
 from quarry.workspace import workspace
 
@@ -201,7 +201,7 @@ def high_performers(videos: DataFrame, q: float = 0.75) -> DataFrame:
     scored = composite_score(
         videos.select("video_id", *METRIC_COLUMNS, "sentiment"), METRIC_COLUMNS
     )
-    scored, _ = pin(scored)
+    scored, _ = pin(scored, reliable=True)
     cut = row_scalar(exact_percentiles(scored, {"cut": "composite_score"}, q))["cut"]
     flag = F.when(F.col("composite_score") >= cut, 1).otherwise(0).cast("int")
     return scored.withColumn("high_performing", flag).select(
@@ -248,9 +248,15 @@ def sentiment_study_run(
     videos, malformed = read_csv(spark, csv_path, VIDEO_SCHEMA)
     replace_table(malformed, f"{target}/malformed_lines")
     scored = replace_table(high_performers(videos, q), f"{target}/scored")
-    replace_table(scored.where(F.col("high_performing") == 1), f"{target}/high_performers")
-    replace_table(scored.where(F.col("high_performing") == 0), f"{target}/low_performers")
-    test = replace_table(sentiment_chi_square(scored), f"{target}/chi_square")
+    written = replace_tables(
+        {
+            "high_performers": scored.where(F.col("high_performing") == 1),
+            "low_performers": scored.where(F.col("high_performing") == 0),
+            "chi_square": sentiment_chi_square(scored),
+        },
+        target,
+    )
+    test = written["chi_square"]
     if test.first()["low_expected"]:
         log.warning("an expected count is below 5; the chi-square approximation may be poor")
     export = f"{target}/scored_csv/{spark.sparkContext.applicationId}-{id(scored):x}"
@@ -341,11 +347,22 @@ def transcript_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
 def engagement_study_run(videos: DataFrame, target: str) -> DataFrame:
     """The engagement script end to end: histograms, segments, rank sums and the rank test
     computed from them, ending in counts per verification status and view engagement."""
-    replace_table(metric_histograms(videos), f"{target}/metric_histograms")
-    replace_table(duration_segments(videos), f"{target}/duration_segments")
-    sums = replace_table(duration_rank_sums(videos), f"{target}/duration_rank_sums")
-    replace_table(kruskal_from_rank_sums(sums), f"{target}/duration_kruskal")
-    return replace_table(verified_engagement(videos), f"{target}/verified_engagement")
+    first = replace_tables(
+        {
+            "metric_histograms": metric_histograms(videos),
+            "duration_segments": duration_segments(videos),
+            "duration_rank_sums": duration_rank_sums(videos),
+        },
+        target,
+    )
+    second = replace_tables(
+        {
+            "duration_kruskal": kruskal_from_rank_sums(first["duration_rank_sums"]),
+            "verified_engagement": verified_engagement(videos),
+        },
+        target,
+    )
+    return second["verified_engagement"]
 
 
 def kruskal_from_rank_sums(sums: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,23 @@ def replace_table(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_tables(tables: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
+    """Replace several independent tables under ``location`` at once.
+
+    Each write is its own Spark job; submitting them from several driver threads lets the
+    scheduler run them side by side instead of one after another.
+    """
+    if not tables:
+        return {}
+    workers = min(len(tables), 8)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {
+            name: pool.submit(replace_table, df, f"{location.rstrip('/')}/{name}")
+            for name, df in tables.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
 def current_table(spark: SparkSession, location: str) -> DataFrame:
     """The newest complete version of the table at ``location``."""
     versions = spark.read.parquet(location)
