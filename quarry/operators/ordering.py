@@ -101,18 +101,17 @@ def _bucket_expression(keys: list[Key], cuts: list[tuple]) -> Column:
     return build(0, len(cuts))
 
 
-def pin(df: DataFrame, *, reliable: bool = False) -> tuple[DataFrame, int]:
-    """Keep ``df`` for the later passes (sampling, the final query) and count it in one job.
-
-    By default the rows are persisted (memory, spilling to disk): a lost block is recomputed
-    from the short lineage and, for exact integer results, comes back identical. With
-    ``reliable`` the rows are also written to the checkpoint folder, which cuts the lineage;
-    use it when a recomputation could differ in its last bits, as floating-point sums can.
+def pin(df: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise ``df`` in the reliable checkpoint folder and count it.
+
+    Later passes (sampling, the final query, scalar subqueries) read the checkpoint instead
+    of recomputing the input. The checkpoint also replaces the input's plan with a plain
+    scan, which keeps the plans of later steps small, and cuts the lineage so that a lost
+    executor does not replay upstream stages. The rows are persisted first, so writing the
+    checkpoint after the counting job reads them back instead of computing them again.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not reliable:
-        return kept, kept.count()
     ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     pinned = kept.checkpoint(eager=False)
     n = pinned.count()
     kept.unpersist()

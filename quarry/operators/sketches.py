@@ -54,7 +54,7 @@ def approx_percent_rank(
     value: str,
     *,
     out: str = "percent_rank",
-    points: int = 1000,
+    points: int = 200,
     accuracy: int = 100_000,
 ) -> DataFrame:
     """Rows with non-NULL ``value`` plus ``out``: the estimated fraction of non-NULL values

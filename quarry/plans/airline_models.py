@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import pin
 from quarry.operators.scalars import row_scalar
 from quarry.plans.airline import booking_days, daily_revenue, daily_tickets, legs_per_flight
 from quarry.sources.tables import load_table
@@ -43,6 +44,8 @@ def demand_forecast(tickets: DataFrame, bookings: DataFrame, horizon: int = 14)
         F.coalesce("ticket_count", F.lit(0)).cast("bigint").alias("ticket_count"),
         F.coalesce("total_amount", F.lit(0)).cast("decimal(22,2)").alias("total_amount"),
     )
+    # One row per day: kept for the several passes of fitting and prediction.
+    history, _ = pin(history)
     bounds = history.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     span = row_scalar(bounds)
     first, last = span["first"], span["last"]

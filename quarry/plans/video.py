@@ -196,12 +196,12 @@ def high_performers(videos: DataFrame, q: float = 0.75) -> DataFrame:
     """Per video: raw counts, population z-scores, composite score and the flag
     ``high_performing`` (1 at or above the ``q`` percentile of the score), and sentiment.
 
-    The scores are materialised once, so the cut and the flags see identical values.
+    The scores are checkpointed once, so the cut and the flags read identical values.
     """
     scored = composite_score(
         videos.select("video_id", *METRIC_COLUMNS, "sentiment"), METRIC_COLUMNS
     )
-    scored, _ = pin(scored, reliable=True)
+    scored, _ = pin(scored)
     cut = row_scalar(exact_percentiles(scored, {"cut": "composite_score"}, q))["cut"]
     flag = F.when(F.col("composite_score") >= cut, 1).otherwise(0).cast("int")
     return scored.withColumn("high_performing", flag).select(
