@@ -2,8 +2,8 @@
 
 Cell counts are one partial-then-final aggregation, checkpointed once; everything after
 them reads that tiny table (one row per label pair). The grid of label pairs is completed
-from the list of column labels, whose length is checked against ``MAX_LABELS``; margins are
-broadcast because they have one row per label.
+from the list of column labels, whose length is checked against ``MAX_LABELS``; the column
+margin is broadcast because its length is bounded by that check.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def expected_counts(
     n = row_scalar(cells.agg(F.sum("observed").alias("n")))["n"]
     expected = F.col("_row_total") * F.col("_col_total") / n.cast("double")
     return (
-        cells.join(F.broadcast(rows), row)
+        cells.join(rows, row)
         .join(F.broadcast(cols), col)
         .select(
             row,

@@ -252,11 +252,13 @@ def row_positions(
     out: str = "position",
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> tuple[DataFrame, int]:
-    """1-based position of every row in the total order (keys should be unique)."""
-    pinned, n = pin(df)
-    positioned = prefix_sums(
-        pinned, order, out="_before", count=n, rows_per_bucket=rows_per_bucket
-    )
+    """1-based position of every row in the total order (keys should be unique).
+
+    The input is counted and sampled where it stands rather than copied, so only the
+    columns the caller finally uses are read by the last pass.
+    """
+    n = df.count()
+    positioned = prefix_sums(df, order, out="_before", count=n, rows_per_bucket=rows_per_bucket)
     return positioned.withColumn(out, F.col("_before") + 1).drop("_before"), n
 
 

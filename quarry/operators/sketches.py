@@ -75,11 +75,13 @@ def approx_percent_rank(
     return rows.withColumn(out, below.cast("double") / float(points))
 
 
-def approx_distinct(col: Column | str, lg_k: int = 16) -> Column:
+def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
     """Aggregate: estimated distinct count (HyperLogLog, ``2^lg_k`` buckets).
 
     Small sets are kept as exact hash lists inside the sketch, so counts in the low hundreds
-    are exact in practice; the relative standard error is about ``1.04 / 2^(lg_k / 2)``.
+    are exact in practice; the relative standard error is about ``1.04 / 2^(lg_k / 2)``
+    (0.8% at the default). Each partial sketch holds at most ``2^lg_k`` bytes, which bounds
+    what a group adds to the shuffle per input partition.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))

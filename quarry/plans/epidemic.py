@@ -11,6 +11,8 @@ Plans:
   single partial-then-final aggregation and skip de-duplication.
 * Sums and running totals de-duplicate first; the running totals partition by location,
   whose row count is bounded by the number of days once copies are removed.
+* Copies agree in every column, so row filters are applied before de-duplication, where
+  they reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -56,13 +58,13 @@ def countries(panel: DataFrame) -> DataFrame:
 
 def country_rows(cases: DataFrame) -> DataFrame:
     """All columns of country rows, ordered by location then date."""
-    return countries(daily(cases)).orderBy("location", "date")
+    return daily(countries(cases)).orderBy("location", "date")
 
 
 def case_timeline(cases: DataFrame) -> DataFrame:
     """Per country and day: cases, new cases, parsed deaths and population."""
     return (
-        countries(daily(cases))
+        daily(countries(cases))
         .select(
             "location",
             "date",
@@ -78,7 +80,7 @@ def case_timeline(cases: DataFrame) -> DataFrame:
 def death_percentage(cases: DataFrame, pattern: str = "%states%") -> DataFrame:
     """Deaths as a percentage of cases for countries whose name matches ``pattern``
     (SQL LIKE, case ignored)."""
-    rows = countries(daily(cases)).where(F.col("location").ilike(pattern))
+    rows = daily(countries(cases).where(F.col("location").ilike(pattern)))
     deaths = parse_count("total_deaths")
     return rows.select(
         "location",
@@ -153,7 +155,7 @@ def continent_peak_deaths(cases: DataFrame) -> DataFrame:
 
 def global_totals(cases: DataFrame) -> DataFrame:
     """One row over country rows: summed new cases, summed new deaths and their ratio."""
-    totals = countries(daily(cases)).agg(
+    totals = daily(countries(cases)).agg(
         F.sum("new_cases").cast("bigint").alias("total_cases"),
         F.sum(parse_count("new_deaths")).cast("bigint").alias("total_deaths"),
     )
@@ -167,8 +169,8 @@ def global_totals(cases: DataFrame) -> DataFrame:
 def continent_total_deaths(cases: DataFrame) -> DataFrame:
     """Summed new deaths per stored aggregate location other than World, European Union
     and International, descending."""
-    aggregates = daily(cases).where(
-        F.col("continent").isNull() & ~F.col("location").isin(*NOT_CONTINENTS)
+    aggregates = daily(
+        cases.where(F.col("continent").isNull() & ~F.col("location").isin(*NOT_CONTINENTS))
     )
     return (
         aggregates.groupBy("location")
@@ -180,11 +182,11 @@ def continent_total_deaths(cases: DataFrame) -> DataFrame:
 def _joined_doses(cases: DataFrame, vaccinations: DataFrame, only_countries: bool) -> DataFrame:
     # Hash-partition both sides by location once: de-duplication, the join on
     # (location, date) and the per-location running window then need no further exchange.
-    left = cases.select("continent", "location", "date", "population").repartition("location")
-    right = vaccinations.select("location", "date", "new_vaccinations").repartition("location")
-    left = daily(left)
+    left = cases.select("continent", "location", "date", "population")
     if only_countries:
         left = countries(left)
+    left = daily(left.repartition("location"))
+    right = vaccinations.select("location", "date", "new_vaccinations").repartition("location")
     right = daily(right).select("location", "date", parse_count("new_vaccinations").alias("doses"))
     return left.join(right, KEY)
 
