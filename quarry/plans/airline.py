@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import local_day, safe_ratio
+from quarry.functions.columns import local_day, safe_ratio, strip_space
 from quarry.operators.profiling import catalog_profile, null_profile
 from quarry.operators.sizing import bounded_broadcast
 from quarry.operators.sketches import approx_distinct
@@ -167,6 +167,49 @@ def route_revenue(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
+def local_time(c: str) -> F.Column:
+    """Timestamp written in local-time text such as ``2017-07-05 00:12:00+03``; the offset
+    is ignored, so differences of two times at one airport are exact."""
+    return F.substring(strip_space(c), 1, 19).try_cast("timestamp_ntz")
+
+
+def flight_delays(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per directed route: flights, cancellations, departed flights, mean departure and
+    arrival delay in minutes (over flights with actual times) and the share of departed
+    flights that left more than ``late_minutes`` late."""
+    departure_delay = F.timestamp_diff(
+        "SECOND", local_time("scheduled_departure"), local_time("actual_departure")
+    ) / 60.0
+    arrival_delay = F.timestamp_diff(
+        "SECOND", local_time("scheduled_arrival"), local_time("actual_arrival")
+    ) / 60.0
+    timed = flights.select(
+        "departure_airport",
+        "arrival_airport",
+        "status",
+        departure_delay.alias("_dep"),
+        arrival_delay.alias("_arr"),
+    )
+    grouped = timed.groupBy("departure_airport", "arrival_airport").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("status") == "Cancelled").alias("cancelled"),
+        F.count("_dep").alias("departed"),
+        F.avg("_dep").alias("avg_departure_delay_min"),
+        F.avg("_arr").alias("avg_arrival_delay_min"),
+        F.count_if(F.col("_dep") > late_minutes).alias("_late"),
+    )
+    return grouped.select(
+        "departure_airport",
+        "arrival_airport",
+        "flights",
+        "cancelled",
+        "departed",
+        "avg_departure_delay_min",
+        "avg_arrival_delay_min",
+        safe_ratio("_late", "departed").alias("late_departure_share"),
+    )
+
+
 def occupancy_uplift(
     occupancy_rates: DataFrame, revenue: DataFrame, factor: float = 1.1
 ) -> DataFrame:
@@ -268,6 +311,10 @@ def operations_run_job(spark: SparkSession, folder: str) -> DataFrame:
     return operations_run(spark, tables, workspace(spark, "airline_operations", folder))
 
 
+def flight_delays_job(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_delays(_t(spark, folder, "flights"))
+
+
 def daily_distinct_passengers_job(spark: SparkSession, folder: str) -> DataFrame:
     return daily_distinct_passengers(_t(spark, folder, "tickets"), _t(spark, folder, "bookings"))
 
@@ -342,3 +389,24 @@ SELECT occ.aircraft_code, booked_seats, num_seats, occupancy_rate,
          AS inc_total_annual_turnover
 FROM occ JOIN rev ON occ.aircraft_code = rev.aircraft_code
 """
+
+_LOCAL_TIME = "TRY_CAST(substr(trim({c}), 1, 19) AS TIMESTAMP)"
+
+
+def _delay_sql(scheduled: str, actual: str) -> str:
+    return (
+        f"date_diff('second', {_LOCAL_TIME.format(c=scheduled)}, {_LOCAL_TIME.format(c=actual)}) / 60.0"
+    )
+
+
+FLIGHT_DELAYS_SQL = f"""
+WITH t AS (SELECT departure_airport, arrival_airport, status,
+                  {_delay_sql('scheduled_departure', 'actual_departure')} AS dep,
+                  {_delay_sql('scheduled_arrival', 'actual_arrival')} AS arr
+           FROM flights)
+SELECT departure_airport, arrival_airport, count(*) AS flights,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled, count(dep) AS departed,
+       avg(dep) AS avg_departure_delay_min, avg(arr) AS avg_arrival_delay_min,
+       CAST(count(*) FILTER (WHERE dep > 15) AS DOUBLE) / NULLIF(count(dep), 0) AS late_departure_share
+FROM t GROUP BY departure_airport, arrival_airport
+"""

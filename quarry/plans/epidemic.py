@@ -179,6 +179,22 @@ def continent_total_deaths(cases: DataFrame) -> DataFrame:
     )
 
 
+def testing_positivity(vaccinations: DataFrame) -> DataFrame:
+    """Per country and week (starting Monday): tests reported (parsed daily counts summed),
+    days with a report and the mean positive rate over days that have one."""
+    days = daily(countries(vaccinations)).select(
+        "location",
+        F.date_trunc("week", "date").cast("date").alias("week"),
+        parse_count("new_tests").alias("tests"),
+        "positive_rate",
+    )
+    return days.groupBy("location", "week").agg(
+        F.sum("tests").cast("bigint").alias("tests"),
+        F.count(F.lit(1)).alias("days_reported"),
+        F.avg("positive_rate").alias("avg_positive_rate"),
+    ).orderBy("location", "week")
+
+
 def _joined_doses(cases: DataFrame, vaccinations: DataFrame, only_countries: bool) -> DataFrame:
     # Hash-partition both sides by location once: de-duplication, the join on
     # (location, date) and the per-location running window then need no further exchange.
@@ -334,6 +350,10 @@ def continent_total_deaths_job(spark: SparkSession, folder: str) -> DataFrame:
     return continent_total_deaths(_cases(spark, folder))
 
 
+def testing_positivity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return testing_positivity(_vaccinations(spark, folder))
+
+
 def rolling_vaccinations_job(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_vaccinations(_cases(spark, folder), _vaccinations(spark, folder))
 
@@ -464,3 +484,11 @@ ORDER BY location, date
 """
 
 DASHBOARD_EXTRACT_SQL = INFECTION_TIMELINE_SQL
+
+TESTING_POSITIVITY_SQL = f"""
+SELECT location, CAST(date_trunc('week', date) AS DATE) AS week,
+       CAST(sum({_parse_sql('new_tests')}) AS BIGINT) AS tests, count(*) AS days_reported,
+       avg(positive_rate) AS avg_positive_rate
+FROM {_DAILY_VACC} WHERE continent IS NOT NULL
+GROUP BY location, week ORDER BY location, week
+"""

@@ -180,6 +180,19 @@ def claim_engagement_segments(videos: DataFrame) -> DataFrame:
     )
 
 
+def ban_status_engagement(videos: DataFrame) -> DataFrame:
+    """Video count and mean engagement per (author_ban_status, claim_status); NULL claim
+    status is a value of its own."""
+    return videos.groupBy("author_ban_status", "claim_status").agg(
+        F.count(F.lit(1)).alias("video_count"),
+        F.avg("video_view_count").alias("avg_views"),
+        F.avg("video_like_count").alias("avg_likes"),
+        F.avg("video_share_count").alias("avg_shares"),
+        F.avg("video_download_count").alias("avg_downloads"),
+        F.avg("video_comment_count").alias("avg_comments"),
+    )
+
+
 def engagement_correlations(videos: DataFrame) -> DataFrame:
     """One row: Pearson correlation of views with likes, shares and comments."""
     return correlations(
@@ -328,6 +341,10 @@ def claim_engagement_segments_job(spark: SparkSession, folder: str) -> DataFrame
     return claim_engagement_segments(_videos(spark, folder))
 
 
+def ban_status_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ban_status_engagement(_videos(spark, folder))
+
+
 def engagement_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     return engagement_correlations(_videos(spark, folder))
 
@@ -544,3 +561,10 @@ FROM rs CROSS JOIN cs LEFT JOIN obs ON obs.r = rs.r AND obs.c = cs.c
 """
 
 SENTIMENT_STUDY_RUN_SQL = SCORED_SQL
+
+BAN_STATUS_ENGAGEMENT_SQL = """
+SELECT author_ban_status, claim_status, count(*) AS video_count, avg(video_view_count) AS avg_views,
+       avg(video_like_count) AS avg_likes, avg(video_share_count) AS avg_shares,
+       avg(video_download_count) AS avg_downloads, avg(video_comment_count) AS avg_comments
+FROM videos GROUP BY author_ban_status, claim_status
+"""

@@ -8,6 +8,7 @@ from quarry.plans import audit
 from tests.compare import TABLES, assert_matches_sql
 
 CASES = [
+    (A.flight_delays_job, A.FLIGHT_DELAYS_SQL),
     (A.large_aircraft_job, A.LARGE_AIRCRAFT_SQL),
     (A.daily_tickets_job, A.DAILY_TICKETS_SQL),
     (A.daily_revenue_job, A.DAILY_REVENUE_SQL),

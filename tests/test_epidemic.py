@@ -4,6 +4,7 @@ from quarry.plans import epidemic as E
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (E.testing_positivity_job, E.TESTING_POSITIVITY_SQL),
     (E.country_rows_job, E.COUNTRY_ROWS_SQL),
     (E.case_timeline_job, E.CASE_TIMELINE_SQL),
     (E.death_percentage_job, E.DEATH_PERCENTAGE_SQL),

@@ -5,6 +5,7 @@ from quarry.plans import video as V
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (V.ban_status_engagement_job, V.BAN_STATUS_ENGAGEMENT_SQL),
     (V.metric_histograms_job, V.METRIC_HISTOGRAMS_SQL),
     (V.duration_segments_job, V.DURATION_SEGMENTS_SQL),
     (V.duration_rank_sums_job, V.DURATION_RANK_SUMS_SQL),
