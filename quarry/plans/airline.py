@@ -7,7 +7,8 @@ a booking is the calendar date written in it. Money is summed exactly in decimal
 Plans: a single flight can hold a tenth of all ticket legs, so legs and boarding passes are
 aggregated per flight (partial aggregation collapses the hot flight inside each task)
 before they meet ``flights``. After that, both join sides have at most one row per flight
-and fare class, and the join carries no skew.
+and fare class, and the join carries no skew. Joins to per-model seat counts are left to the
+planner, which broadcasts them from measured sizes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import local_day, safe_ratio, strip_space
 from quarry.operators.profiling import catalog_profile, null_profile
-from quarry.operators.sizing import bounded_broadcast
 from quarry.operators.sketches import approx_distinct
 from quarry.sources.staging import replace_tables
 from quarry.sources.tables import AIRLINE_TABLES, load_table, load_tables
@@ -117,7 +117,7 @@ def occupancy(boarding_passes: DataFrame, flights: DataFrame, seats: DataFrame)
     booked = per_flight.groupBy("aircraft_code").agg(
         F.avg("boarded").alias("booked_seats")
     )
-    return booked.join(bounded_broadcast(seat_counts(seats)), "aircraft_code").select(
+    return booked.join(seat_counts(seats), "aircraft_code").select(
         "aircraft_code",
         "booked_seats",
         "num_seats",
@@ -132,7 +132,7 @@ def flight_load_factors(
     boarded = boarded_per_flight(boarding_passes)
     joined = flights.select("flight_id", "aircraft_code", "status").join(
         boarded, "flight_id", "left"
-    ).join(bounded_broadcast(seat_counts(seats)), "aircraft_code", "left")
+    ).join(seat_counts(seats), "aircraft_code", "left")
     return joined.select(
         "flight_id",
         "aircraft_code",

@@ -207,12 +207,14 @@ def _joined_doses(cases: DataFrame, vaccinations: DataFrame, only_countries: boo
     return left.join(right, KEY)
 
 
-def _running(col: str) -> F.Column:
-    frame = (
-        Window.partitionBy("location")
-        .orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+def _running(col: str, *, by_range: bool = False) -> F.Column:
+    """Running sum per location by date: a ROWS frame, or with ``by_range`` the default SQL
+    RANGE frame in which rows of equal date share a total."""
+    ordered = Window.partitionBy("location").orderBy("date")
+    if by_range:
+        frame = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(col).over(frame)
 
 
@@ -248,7 +250,7 @@ def staged_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
         "date",
         "population",
         F.col("doses").alias("new_vaccinations"),
-        _running("doses").alias("rolling_people_vaccinated"),
+        _running("doses", by_range=True).alias("rolling_people_vaccinated"),
     )
 
 
