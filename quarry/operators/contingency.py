@@ -1,23 +1,28 @@
 """Frequency tables, contingency tables and Pearson's chi-square test.
 
-Cell counts are one partial-then-final aggregation, checkpointed once; everything after
-them reads that tiny table (one row per label pair). The grid of label pairs is completed
-from the list of column labels, whose length is checked against ``MAX_LABELS``; the column
-margin is broadcast because its length is bounded by that check.
+Cell counts are one partial-then-final aggregation of the input. The chi-square statistic
+needs only the observed cells: with ``E = row_total * col_total / n`` the cells that never
+occur contribute ``sum(E) = n - sum(E over observed cells)``, and the smallest expected count
+of the whole grid is ``min(row_total) * min(col_total) / n``. Row and column totals are
+windows partitioned by each label, so no step gathers the table in one task and no grid
+of label pairs is built for the test.
+
+The complete grid (for expected counts per pair) is built by exploding the column labels,
+gathered into one list whose length is checked against ``MAX_LABELS``, next to each row
+label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.distributions import chi2_upper_tail
-from quarry.operators.ordering import pin
 from quarry.operators.scalars import row_scalar
 
-# Largest number of distinct labels accepted on the column side of a contingency table.
+# Largest number of distinct labels accepted on the column side of a complete grid.
 MAX_LABELS = 10_000
 
 
@@ -41,39 +46,49 @@ def frequencies(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
 
 
 def cell_counts(df: DataFrame, row: str, col: str) -> DataFrame:
-    """Counts per observed ``(row, col)`` pair, NULL labels dropped, materialised once.
-
-    The table has one row per label pair, so it is tiny; checkpointing it lets the margins,
-    the grid and the statistics read it instead of re-scanning ``df``.
-    """
-    counts = (
+    """Counts ``_n`` per observed ``(row, col)`` pair; rows with a NULL label are dropped."""
+    return (
         df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
         .groupBy(row, col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    pinned, _ = pin(counts)
-    return pinned
+
+
+def _grid(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Every ``(row, col)`` label pair with ``_n`` (0 when absent), ``_row_total``,
+    ``_col_total`` and ``_total``."""
+    cells = cell_counts(df, row, col)
+    columns = cells.groupBy(col).agg(F.sum("_n").alias("_col_total"))
+    gathered = columns.agg(
+        F.collect_list(F.struct(F.col(col).alias("label"), "_col_total")).alias("labels"),
+        F.sum("_col_total").alias("total"),
+    )
+    checked = gathered.select(
+        F.when(F.size("labels") <= MAX_LABELS, F.col("labels"))
+        .otherwise(F.raise_error(F.lit(f"more than {MAX_LABELS} labels in {col}")))
+        .alias("labels"),
+        "total",
+    )
+    info = row_scalar(checked)
+    rows = cells.groupBy(row).agg(F.sum("_n").alias("_row_total"))
+    grid = rows.select(row, "_row_total", F.explode(info["labels"]).alias("_l")).select(
+        row,
+        F.col("_l.label").alias(col),
+        "_row_total",
+        F.col("_l._col_total").alias("_col_total"),
+        info["total"].alias("_total"),
+    )
+    return grid.join(cells, [row, col], "left").withColumn(
+        "_n", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    )
 
 
 def contingency(df: DataFrame, row: str, col: str, observed: str = "observed") -> DataFrame:
     """Counts per ``(row, col)`` label pair, pairs that never occur included as 0.
 
-    Rows with a NULL label on either side are dropped. The column labels are gathered into
-    one list (checked against ``MAX_LABELS``) and exploded next to each row label.
+    Rows with a NULL label on either side are dropped.
     """
-    counts = cell_counts(df, row, col)
-    gathered = counts.agg(F.collect_set(col).alias("labels"))
-    labels = row_scalar(
-        gathered.select(
-            F.when(F.size("labels") <= MAX_LABELS, F.col("labels"))
-            .otherwise(F.raise_error(F.lit(f"more than {MAX_LABELS} labels in {col}")))
-            .alias("labels")
-        )
-    )["labels"]
-    grid = counts.select(row).distinct().select(row, F.explode(labels).alias(col))
-    return grid.join(counts, [row, col], "left").select(
-        row, col, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(observed)
-    )
+    return _grid(df, row, col).select(row, col, F.col("_n").alias(observed))
 
 
 def expected_counts(
@@ -81,24 +96,22 @@ def expected_counts(
 ) -> DataFrame:
     """Every label pair with ``observed``, ``expected = row total * column total / n`` and
     ``below_minimum = expected < minimum``."""
-    cells = contingency(df, row, col)
-    rows = cells.groupBy(row).agg(F.sum("observed").alias("_row_total"))
-    cols = cells.groupBy(col).agg(F.sum("observed").alias("_col_total"))
-    n = row_scalar(cells.agg(F.sum("observed").alias("n")))["n"]
-    expected = F.col("_row_total") * F.col("_col_total") / n.cast("double")
-    return (
-        cells.join(rows, row)
-        .join(F.broadcast(cols), col)
-        .select(
-            row,
-            col,
-            "observed",
-            expected.alias("expected"),
-            (expected < minimum).alias("below_minimum"),
-        )
+    grid = _grid(df, row, col)
+    expected = F.col("_row_total") * F.col("_col_total") / F.col("_total").cast("double")
+    return grid.select(
+        row,
+        col,
+        F.col("_n").alias("observed"),
+        expected.alias("expected"),
+        (expected < minimum).alias("below_minimum"),
     )
 
 
+def _excess(diff: Column) -> Column:
+    """Yates-corrected distance: ``max(diff - 0.5, 0)``."""
+    return F.greatest(diff - 0.5, F.lit(0.0))
+
+
 def chi_square(
     df: DataFrame,
     row: str,
@@ -110,29 +123,72 @@ def chi_square(
     """Pearson's chi-square test of independence between two label columns.
 
     One row: ``chi2``, ``dof = (rows - 1)(columns - 1)``, ``p_value``, ``n`` and
-    ``low_expected`` (any expected count below ``minimum``). With ``correction`` and one
-    degree of freedom each ``|observed - expected|`` is reduced by 0.5, not below 0 (Yates).
-    At zero degrees of freedom chi2 is 0 and the p-value 1.
+    ``low_expected`` (any expected count of the complete grid below ``minimum``). With
+    ``correction`` and one degree of freedom each ``|observed - expected|`` is reduced by
+    0.5, not below 0 (Yates). At zero degrees of freedom chi2 is 0 and the p-value 1.
     """
-    cells = expected_counts(df, row, col, minimum=minimum)
-    shape = cells.agg(
-        ((F.count_distinct(row) - 1) * (F.count_distinct(col) - 1)).alias("dof")
+    cells = cell_counts(df, row, col)
+    n = row_scalar(cells.agg(F.sum("_n").alias("n")))["n"]
+    margins = cells.withColumns(
+        {
+            "_r": F.sum("_n").over(Window.partitionBy(row)),
+            "_c": F.sum("_n").over(Window.partitionBy(col)),
+        }
     )
-    dof = row_scalar(shape)["dof"]
-    diff = F.abs(F.col("observed") - F.col("expected"))
-    if correction:
-        diff = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    summary = cells.agg(
-        F.sum(diff * diff / F.col("expected")).alias("_chi2"),
-        F.sum("observed").cast("bigint").alias("n"),
-        F.coalesce(F.bool_or("below_minimum"), F.lit(False)).alias("low_expected"),
+    o = F.col("_n").cast("double")
+    e = F.col("_r") * F.col("_c") / n.cast("double")
+    rc = F.col("_r").cast("decimal(38,0)") * F.col("_c").cast("decimal(38,0)")
+    summary = margins.agg(
+        F.sum("_n").alias("n"),
+        F.count(F.lit(1)).alias("_cells"),
+        F.count_distinct(row).alias("_rows"),
+        F.count_distinct(col).alias("_cols"),
+        F.sum((o - e) * (o - e) / e).alias("_observed_terms"),
+        F.sum(rc).alias("_observed_rc"),
+        F.sum(_excess(F.abs(o - e)) ** 2 / e).alias("_yates_observed"),
+        F.sum(_excess(e) ** 2 / e).alias("_yates_if_empty"),
+        F.min("_r").alias("_r_lo"),
+        F.max("_r").alias("_r_hi"),
+        F.min("_c").alias("_c_lo"),
+        F.max("_c").alias("_c_hi"),
+    )
+    total = F.col("n").cast("double")
+    # Cells that never occur contribute their expected count: (n^2 - sum(r c)) / n, exact.
+    empty_terms = (
+        F.col("n").cast("decimal(38,0)") * F.col("n").cast("decimal(38,0)") - F.col("_observed_rc")
+    ).cast("double") / total
+    plain = F.col("_observed_terms") + empty_terms
+    dof = (F.greatest(F.col("_rows") - 1, F.lit(0)) * F.greatest(F.col("_cols") - 1, F.lit(0))).cast(
+        "int"
     )
-    dof_value = F.coalesce(dof, F.lit(0)).cast("int")
-    chi2 = F.when(dof_value > 0, F.col("_chi2")).otherwise(F.lit(0.0))
+    if correction:
+        # One degree of freedom means a 2 x 2 table, whose row and column totals are exactly
+        # the minimum and the maximum; the empty cells' corrected terms are the grid's terms
+        # minus those of the observed cells.
+        grid_terms = None
+        for r in ("_r_lo", "_r_hi"):
+            for c in ("_c_lo", "_c_hi"):
+                ex = F.col(r) * F.col(c) / total
+                term = _excess(ex) ** 2 / ex
+                grid_terms = term if grid_terms is None else grid_terms + term
+        empty_yates = F.when(F.col("_cells") == 4, F.lit(0.0)).otherwise(
+            grid_terms - F.col("_yates_if_empty")
+        )
+        yates = F.col("_yates_observed") + empty_yates
+        statistic = F.when(dof == 1, yates).otherwise(plain)
+    else:
+        statistic = plain
+    chi2 = F.when(dof > 0, statistic).otherwise(F.lit(0.0))
+    low = F.coalesce(F.col("_r_lo") * F.col("_c_lo") / total < minimum, F.lit(False))
     return summary.select(
         chi2.alias("chi2"),
-        dof_value.alias("dof"),
-        chi2_upper_tail(chi2, dof_value).alias("p_value"),
+        dof.alias("dof"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        low.alias("low_expected"),
+    ).select(
+        "chi2",
+        "dof",
+        chi2_upper_tail(F.col("chi2"), F.col("dof")).alias("p_value"),
+        "n",
         "low_expected",
     )
