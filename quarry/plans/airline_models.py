@@ -6,9 +6,7 @@ inputs are small tables whatever the size of the ticket and leg tables.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +27,44 @@ def _design(daily: DataFrame, origin) -> DataFrame:
     )
 
 
+def least_squares(train: DataFrame, features: list[str], labels: list[str]) -> dict[str, list[float]]:
+    """Ordinary least-squares coefficients ``[intercept, *features]`` for each label.
+
+    The cross-product sums ``X'X`` and ``X'y`` of all labels are one distributed aggregate
+    whose single row has a fixed size, ``(k + 1)(k + 2) / 2 + (k + 1) * labels`` numbers for
+    ``k`` features, whatever the number of rows. Solving that small system is a local step;
+    a rank-deficient design (for example a weekday that never occurs) gets the minimum-norm
+    solution. Rows with a NULL feature or label are left out.
+    """
+    cols = ["_one", *features]
+    complete = train.withColumn("_one", F.lit(1.0)).dropna(subset=[*features, *labels])
+    k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    aggs = [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"_xx{i}_{j}") for i, j in pairs]
+    aggs += [
+        F.sum(F.col(cols[i]) * F.col(y).cast("double")).alias(f"_xy{i}_{m}")
+        for m, y in enumerate(labels)
+        for i in range(k)
+    ]
+    sums = complete.agg(*aggs).first()
+    xtx = np.zeros((k, k))
+    for i, j in pairs:
+        xtx[i, j] = xtx[j, i] = sums[f"_xx{i}_{j}"] or 0.0
+    result = {}
+    for m, y in enumerate(labels):
+        xty = np.array([sums[f"_xy{i}_{m}"] or 0.0 for i in range(k)])
+        coef, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
+        result[y] = [float(c) for c in coef]
+    return result
+
+
+def _linear(coef: list[float], features: list[str]) -> F.Column:
+    value = F.lit(coef[0])
+    for c, name in zip(coef[1:], features):
+        value = value + F.lit(c) * F.col(name)
+    return value
+
+
 def demand_forecast(tickets: DataFrame, bookings: DataFrame, horizon: int = 14) -> DataFrame:
     """Daily tickets and revenue, with a forecast for ``horizon`` days after the last
     booking day.
@@ -36,7 +72,7 @@ def demand_forecast(tickets: DataFrame, bookings: DataFrame, horizon: int = 14)
     Each series is fitted by least squares on a linear trend and day-of-week effects.
     Columns: ``date``, ``is_forecast``, ``ticket_count`` and ``total_amount`` (actuals,
     NULL on forecast days), ``predicted_tickets`` and ``predicted_revenue`` (fitted values
-    on history, forecasts afterwards).
+    on history, forecasts afterwards, never below zero).
     """
     history = daily_tickets(tickets, bookings).join(daily_revenue(bookings), "date", "full")
     history = history.select(
@@ -52,26 +88,15 @@ def demand_forecast(tickets: DataFrame, bookings: DataFrame, horizon: int = 14)
     future = bounds.select(
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date")
     )
-    train = _design(history, first).withColumn(
-        "_revenue", F.col("total_amount").cast("double")
-    ).withColumn("_tickets", F.col("ticket_count").cast("double"))
-    assemble = VectorAssembler(inputCols=["_t", *WEEKDAY_COLUMNS], outputCol="_x")
-    # The normal-equation solver needs a single pass over the (one row per day) series.
-    ticket_model = Pipeline(
-        stages=[assemble, LinearRegression(featuresCol="_x", labelCol="_tickets", predictionCol="_pt", solver="normal")]
-    ).fit(train)
-    revenue_model = Pipeline(
-        stages=[assemble, LinearRegression(featuresCol="_x", labelCol="_revenue", predictionCol="_pr", solver="normal")]
-    ).fit(train)
-    calendar = history.select("date").unionByName(future)
-    designed = _design(calendar, first)
-    predicted = revenue_model.transform(ticket_model.transform(designed).drop("_x"))
-    result = predicted.select(
+    features = ["_t", *WEEKDAY_COLUMNS]
+    coef = least_squares(_design(history, first), features, ["ticket_count", "total_amount"])
+    calendar = _design(history.select("date").unionByName(future), first)
+    predicted = calendar.select(
         "date",
-        F.greatest(F.col("_pt"), F.lit(0.0)).alias("predicted_tickets"),
-        F.greatest(F.col("_pr"), F.lit(0.0)).alias("predicted_revenue"),
+        F.greatest(_linear(coef["ticket_count"], features), F.lit(0.0)).alias("predicted_tickets"),
+        F.greatest(_linear(coef["total_amount"], features), F.lit(0.0)).alias("predicted_revenue"),
     ).join(history, "date", "left")
-    return result.select(
+    return predicted.select(
         "date",
         (F.col("date") > last).alias("is_forecast"),
         "ticket_count",
