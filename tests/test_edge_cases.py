@@ -182,3 +182,15 @@ def test_occupancy_skips_flights_without_boardings(spark):
     assert math.isclose(uplift[0].inc_total_annual_turnover, 110.0)
     loads = {r.flight_id: (r.boarded, r.load_factor) for r in airline.flight_load_factors(flights, passes, seats).collect()}
     assert loads == {1: (2, 1.0), 2: (0, 0.0), 3: (0, 0.0)}
+
+
+def test_profiles_keep_empty_tables(spark):
+    from quarry.operators.profiling import catalog_profile, null_profile
+
+    full = spark.createDataFrame([(1, None), (2, "b"), (3, None)], "id long, tag string")
+    empty = spark.createDataFrame([], "code string")
+    tables = {"full": full, "empty": empty}
+    catalog = [(r.table_name, r.column_name, r.row_count) for r in catalog_profile(spark, tables).collect()]
+    assert catalog == [("full", "id", 3), ("full", "tag", 3), ("empty", "code", 0)]
+    nulls = {(r.table_name, r.column_name): r.null_count for r in null_profile(tables).collect()}
+    assert nulls == {("full", "id"): 0, ("full", "tag"): 2, ("empty", "code"): 0}
