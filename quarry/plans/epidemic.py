@@ -195,6 +195,31 @@ def testing_positivity(vaccinations: DataFrame) -> DataFrame:
     ).orderBy("location", "week")
 
 
+def reproduction_by_continent(cases: DataFrame) -> DataFrame:
+    """Per continent and week (starting Monday), over country rows: countries reporting a
+    reproduction rate, country-days with one, and the mean, lowest and highest rate.
+
+    Copies of a (location, date) row count once. Weeks where no country of the continent
+    reports a rate keep their row with a count of 0 and NULL statistics.
+    """
+    rate = F.col("reproduction_rate")
+    days = daily(
+        countries(cases).select("continent", "location", "date", "reproduction_rate")
+    ).select(
+        "continent",
+        "location",
+        F.date_trunc("week", "date").cast("date").alias("week"),
+        "reproduction_rate",
+    )
+    return days.groupBy("continent", "week").agg(
+        F.count_distinct(F.when(rate.isNotNull(), F.col("location"))).alias("countries_reporting"),
+        F.count(rate).alias("country_days"),
+        F.avg(rate).alias("avg_reproduction_rate"),
+        F.min(rate).alias("min_reproduction_rate"),
+        F.max(rate).alias("max_reproduction_rate"),
+    ).orderBy("continent", "week")
+
+
 def _joined_doses(cases: DataFrame, vaccinations: DataFrame, only_countries: bool) -> DataFrame:
     # Hash-partition both sides by location once: de-duplication, the join on
     # (location, date) and the per-location running window then need no further exchange.
@@ -364,6 +389,10 @@ def vaccinated_percentage_job(spark: SparkSession, folder: str) -> DataFrame:
     return vaccinated_percentage(_cases(spark, folder), _vaccinations(spark, folder))
 
 
+def reproduction_by_continent_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reproduction_by_continent(_cases(spark, folder))
+
+
 def exploration_run_job(spark: SparkSession, folder: str) -> DataFrame:
     target = workspace(spark, "epidemic_exploration", folder)
     return exploration_run(spark, _cases(spark, folder), _vaccinations(spark, folder), target)
@@ -494,3 +523,14 @@ SELECT location, CAST(date_trunc('week', date) AS DATE) AS week,
 FROM {_DAILY_VACC} WHERE continent IS NOT NULL
 GROUP BY location, week ORDER BY location, week
 """
+
+REPRODUCTION_BY_CONTINENT_SQL = f"""
+SELECT continent, CAST(date_trunc('week', date) AS DATE) AS week,
+       count(DISTINCT CASE WHEN reproduction_rate IS NOT NULL THEN location END) AS countries_reporting,
+       count(reproduction_rate) AS country_days,
+       avg(reproduction_rate) AS avg_reproduction_rate,
+       min(reproduction_rate) AS min_reproduction_rate,
+       max(reproduction_rate) AS max_reproduction_rate
+FROM {_DAILY_CASES} WHERE continent IS NOT NULL
+GROUP BY continent, week ORDER BY continent, week
+"""

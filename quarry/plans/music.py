@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import band_order, range_bucket
+from quarry.functions.columns import band_order, percentage, range_bucket
 from quarry.operators.moments import correlations, zscores
 from quarry.operators.ordering import Key, global_rank, ntile
 from quarry.operators.ranktests import kruskal_wallis
+from quarry.operators.scalars import row_scalar
 from quarry.operators.sketches import approx_percent_rank
 from quarry.sources.staging import replace_tables
 from quarry.sources.tables import load_table
@@ -240,10 +241,37 @@ def approx_track_stream_rank(tracks: DataFrame) -> DataFrame:
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
+def release_year_profile(tracks: DataFrame) -> DataFrame:
+    """Per release year: chart entries, mean and total streams, and the year's share of all
+    streams in percent.
+
+    Every row counts as stored (a song charting under several ids counts each time); NULL
+    streams are left out of the mean and the sums. Totals are exact decimals. The share's
+    denominator is summed from the per-year totals, one row per year, not from the tracks.
+    """
+    per_year = tracks.groupBy("released_year").agg(
+        F.count(F.lit(1)).alias("track_count"),
+        F.avg("streams").alias("avg_streams"),
+        F.sum(F.col("streams").cast("decimal(38,0)")).alias("total_streams"),
+    )
+    everything = row_scalar(per_year.agg(F.sum("total_streams").alias("all")))["all"]
+    return per_year.select(
+        "released_year",
+        "track_count",
+        "avg_streams",
+        "total_streams",
+        percentage(F.col("total_streams"), everything).alias("stream_share_pct"),
+    ).orderBy("released_year")
+
+
 def _tracks(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "tracks")
 
 
+def release_year_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return release_year_profile(_tracks(spark, folder))
+
+
 def streams_by_tempo_job(spark: SparkSession, folder: str) -> DataFrame:
     return streams_by_tempo(_tracks(spark, folder))
 
@@ -413,3 +441,15 @@ SELECT track_id, streams,
          + (count(*) OVER (PARTITION BY streams) - 1) / 2.0 AS stream_avg_rank
 FROM tracks
 """
+
+RELEASE_YEAR_PROFILE_SQL = """
+WITH per_year AS (
+    SELECT released_year, count(*) AS track_count, avg(streams) AS avg_streams,
+           CAST(sum(streams) AS DECIMAL(38,0)) AS total_streams
+    FROM tracks GROUP BY released_year
+)
+SELECT released_year, track_count, avg_streams, total_streams,
+       CAST(total_streams AS DOUBLE) / NULLIF(CAST((SELECT sum(total_streams) FROM per_year) AS DOUBLE), 0) * 100
+           AS stream_share_pct
+FROM per_year ORDER BY released_year
+"""
