@@ -128,15 +128,16 @@ def chi_square(
     0.5, not below 0 (Yates). At zero degrees of freedom chi2 is 0 and the p-value 1.
     """
     cells = cell_counts(df, row, col)
+    # The total is attached once as a column, so its scalar subquery appears once.
     n = row_scalar(cells.agg(F.sum("_n").alias("n")))["n"]
     margins = cells.withColumns(
         {
             "_r": F.sum("_n").over(Window.partitionBy(row)),
             "_c": F.sum("_n").over(Window.partitionBy(col)),
         }
-    )
+    ).withColumn("_total", n.cast("double"))
     o = F.col("_n").cast("double")
-    e = F.col("_r") * F.col("_c") / n.cast("double")
+    e = F.col("_r") * F.col("_c") / F.col("_total")
     rc = F.col("_r").cast("decimal(38,0)") * F.col("_c").cast("decimal(38,0)")
     summary = margins.agg(
         F.sum("_n").alias("n"),
