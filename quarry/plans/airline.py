@@ -13,7 +13,7 @@ planner, which broadcasts them from measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import local_day, safe_ratio, strip_space
@@ -167,6 +167,34 @@ def route_revenue(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
+def fare_class_mix(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per directed route and fare class: leg rows, exact revenue, and the class's share of
+    the route's legs and revenue.
+
+    Legs are counted per flight and class before the join (a hot flight collapses inside
+    each task), and the shares are windows partitioned by route, each holding at most one row
+    per fare class. A route whose revenue is 0 or unknown has NULL revenue shares.
+    """
+    legs = legs_per_flight(ticket_flights, "fare_conditions")
+    joined = legs.join(
+        flights.select("flight_id", "departure_airport", "arrival_airport"), "flight_id"
+    )
+    route = ["departure_airport", "arrival_airport"]
+    grouped = joined.groupBy(*route, "fare_conditions").agg(
+        F.sum("legs").cast("bigint").alias("leg_count"),
+        F.sum("fare_sum").cast(MONEY).alias("total_revenue"),
+    )
+    per_route = Window.partitionBy(*route)
+    return grouped.select(
+        *route,
+        "fare_conditions",
+        "leg_count",
+        "total_revenue",
+        safe_ratio("leg_count", F.sum("leg_count").over(per_route)).alias("leg_share"),
+        safe_ratio("total_revenue", F.sum("total_revenue").over(per_route)).alias("revenue_share"),
+    ).orderBy(*route, "fare_conditions")
+
+
 def local_time(c: str) -> F.Column:
     """Timestamp written in local-time text such as ``2017-07-05 00:12:00+03``; the offset
     is ignored, so differences of two times at one airport are exact."""
@@ -302,6 +330,10 @@ def flight_load_factors_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fare_class_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fare_class_mix(_t(spark, folder, "ticket_flights"), _t(spark, folder, "flights"))
+
+
 def route_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return route_revenue(_t(spark, folder, "ticket_flights"), _t(spark, folder, "flights"))
 
@@ -410,3 +442,19 @@ SELECT departure_airport, arrival_airport, count(*) AS flights,
        CAST(count(*) FILTER (WHERE dep > 15) AS DOUBLE) / NULLIF(count(dep), 0) AS late_departure_share
 FROM t GROUP BY departure_airport, arrival_airport
 """
+
+FARE_CLASS_MIX_SQL = """
+WITH g AS (
+    SELECT f.departure_airport, f.arrival_airport, tf.fare_conditions, count(*) AS leg_count,
+           CAST(sum(tf.amount) AS DECIMAL(22,2)) AS total_revenue
+    FROM ticket_flights tf JOIN flights f ON tf.flight_id = f.flight_id
+    GROUP BY f.departure_airport, f.arrival_airport, tf.fare_conditions
+)
+SELECT departure_airport, arrival_airport, fare_conditions, leg_count, total_revenue,
+       CAST(leg_count AS DOUBLE)
+           / NULLIF(sum(leg_count) OVER (PARTITION BY departure_airport, arrival_airport), 0) AS leg_share,
+       CAST(total_revenue AS DOUBLE)
+           / NULLIF(CAST(sum(total_revenue) OVER (PARTITION BY departure_airport, arrival_airport) AS DOUBLE), 0)
+           AS revenue_share
+FROM g ORDER BY departure_airport, arrival_airport, fare_conditions
+"""

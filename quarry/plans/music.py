@@ -241,6 +241,18 @@ def approx_track_stream_rank(tracks: DataFrame) -> DataFrame:
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
+def key_mode_profile(tracks: DataFrame) -> DataFrame:
+    """Per musical key and mode (NULL key is a group of its own): chart entries and the means
+    of streams, danceability, energy and valence over non-NULL values."""
+    return tracks.groupBy("musical_key", "mode").agg(
+        F.count(F.lit(1)).alias("track_count"),
+        F.avg("streams").alias("avg_streams"),
+        F.avg("danceability_percent").alias("avg_danceability"),
+        F.avg("energy_percent").alias("avg_energy"),
+        F.avg("valence_percent").alias("avg_valence"),
+    ).orderBy(F.col("musical_key").asc_nulls_last(), "mode")
+
+
 def release_year_profile(tracks: DataFrame) -> DataFrame:
     """Per release year: chart entries, mean and total streams, and the year's share of all
     streams in percent.
@@ -268,6 +280,10 @@ def _tracks(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "tracks")
 
 
+def key_mode_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return key_mode_profile(_tracks(spark, folder))
+
+
 def release_year_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return release_year_profile(_tracks(spark, folder))
 
@@ -453,3 +469,10 @@ SELECT released_year, track_count, avg_streams, total_streams,
            AS stream_share_pct
 FROM per_year ORDER BY released_year
 """
+
+KEY_MODE_PROFILE_SQL = """
+SELECT musical_key, mode, count(*) AS track_count, avg(streams) AS avg_streams,
+       avg(danceability_percent) AS avg_danceability, avg(energy_percent) AS avg_energy,
+       avg(valence_percent) AS avg_valence
+FROM tracks GROUP BY musical_key, mode ORDER BY musical_key NULLS LAST, mode
+"""

@@ -9,6 +9,7 @@ from tests.compare import TABLES, assert_matches_sql
 
 CASES = [
     (A.flight_delays_job, A.FLIGHT_DELAYS_SQL),
+    (A.fare_class_mix_job, A.FARE_CLASS_MIX_SQL),
     (A.large_aircraft_job, A.LARGE_AIRCRAFT_SQL),
     (A.daily_tickets_job, A.DAILY_TICKETS_SQL),
     (A.daily_revenue_job, A.DAILY_REVENUE_SQL),
