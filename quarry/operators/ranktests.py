@@ -83,14 +83,16 @@ def kruskal_wallis(
     """
     data = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
     sums, ranks = rank_sums(data, group, value, ties=ties, rows_per_bucket=rows_per_bucket)
-    tie_term = row_scalar(
+    # One row from the per-value table: the tie term and N (every row holds one value).
+    stats = row_scalar(
         ranks.agg(
-            F.sum(F.pow(F.col("ties").cast("double"), 3) - F.col("ties").cast("double")).alias("t")
+            F.sum(F.pow(F.col("ties").cast("double"), 3) - F.col("ties").cast("double")).alias("t"),
+            F.sum("ties").cast("double").alias("n"),
         )
-    )["t"]
+    )
+    tie_term, total = stats["t"], stats["n"]
     r = F.col("sum_of_ranks").cast("double")
     m = F.col("group_size").cast("double")
-    total = row_scalar(sums.agg(F.sum("group_size").cast("double").alias("n")))["n"]
     mid = (total + 1) / 2.0
     per_group = sums.agg(
         F.sum(F.col("group_size")).alias("n"),
