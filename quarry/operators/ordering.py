@@ -3,20 +3,21 @@
 Spark evaluates ``rank().over(Window.orderBy(x))`` by moving every row into one task. The
 operators here reach the same answers with work spread over many tasks:
 
-1. Rows are assigned to range buckets by literal cut points taken from a bounded sample.
-   The cuts only affect balance, never the answer, and being literals they give the same
-   bucket on every re-evaluation of the plan (for example after an executor is lost).
-2. Per-bucket totals (one row per bucket) are prefix-summed and broadcast back.
-3. A window partitioned by bucket finishes the running total inside each bucket.
-
-Ranks work on one row per distinct value, so a value held by a third of all rows is a
-single row there; joining ranks back to the rows is an equi-join that adaptive execution
-splits when a value is hot.
+1. Up to ``rows_per_bucket`` rows, one window task computes the running totals directly.
+2. Above that, Spark's range partitioner splits the rows into ordered buckets (bounds come
+   from its own sample, for any number of buckets). The bucketed rows are pinned, so every
+   row keeps its bucket: a new evaluation would sample again and could move the bounds.
+3. Per-bucket totals (one row per bucket) are prefix-summed and broadcast back, and a window
+   partitioned by bucket finishes the running total inside each bucket.
+
+Callers pass orderings that are unique per row: ranks work on one row per distinct value
+(so a value held by a third of all rows is a single row there) and tiles add a unique
+tie-breaker, so no bucket receives a pile of equal keys. Joining ranks back to the rows is
+an equi-join that adaptive execution splits when a value is hot.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,8 +30,8 @@ from quarry.operators.sizing import broadcast_if_small
 from quarry.workspace import ensure_checkpoint_dir
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 40
+# Upper bound on range buckets; the broadcast offsets table has one row per bucket.
+MAX_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -53,54 +54,6 @@ def sort_columns(order: Sequence[Key | str]) -> list[Column]:
     ]
 
 
-def _python_order(keys: list[Key]):
-    def compare(a, b):
-        for key, x, y in zip(keys, a, b):
-            if x is None and y is None:
-                continue
-            if x is None:
-                return 1
-            if y is None:
-                return -1
-            if x == y:
-                continue
-            result = -1 if x < y else 1
-            return -result if key.descending else result
-        return 0
-
-    return functools.cmp_to_key(compare)
-
-
-def _at_or_after(keys: list[Key], cut: tuple) -> Column:
-    """True when the row sorts at or after the cut tuple (lexicographic, NULLs last)."""
-    expr = F.lit(True)
-    for key, value in reversed(list(zip(keys, cut))):
-        col = F.col(key.name)
-        if value is None:
-            after = F.lit(False)
-            equal = col.isNull()
-        else:
-            beyond = col < F.lit(value) if key.descending else col > F.lit(value)
-            after = col.isNull() | F.coalesce(beyond, F.lit(False))
-            equal = F.coalesce(col == F.lit(value), F.lit(False))
-        expr = after | (equal & expr)
-    return expr
-
-
-def _bucket_expression(keys: list[Key], cuts: list[tuple]) -> Column:
-    """Number of cuts at or before the row, found by a balanced binary search."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(keys, cuts[mid - 1]), build(mid, hi)).otherwise(
-            build(lo, mid - 1)
-        )
-
-    return build(0, len(cuts))
-
-
 def pin(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialise ``df`` in the reliable checkpoint folder and count it.
 
@@ -118,23 +71,6 @@ def pin(df: DataFrame) -> tuple[DataFrame, int]:
     return pinned, n
 
 
-def _cut_points(df: DataFrame, keys: list[Key], n: int, buckets: int) -> list[tuple]:
-    names = [k.name for k in keys]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n, 1))
-    sample = [tuple(r) for r in df.select(*names).sample(fraction=fraction, seed=7).collect()]
-    if not sample:
-        return []
-    sample.sort(key=_python_order(keys))
-    cuts: list[tuple] = []
-    for i in range(1, buckets):
-        cut = sample[i * len(sample) // buckets]
-        if not cuts or cut != cuts[-1]:
-            cuts.append(cut)
-    if cuts and cuts[0] == sample[0]:
-        cuts = cuts[1:]
-    return cuts
-
-
 def prefix_sums(
     df: DataFrame,
     order: Sequence[Key | str],
@@ -153,21 +89,23 @@ def prefix_sums(
     keys = _keys(order)
     if count is None:
         df, count = pin(df)
-    buckets = max(1, min(max_buckets, math.ceil(count / max(rows_per_bucket, 1))))
-    cuts = _cut_points(df, keys, count, buckets) if buckets > 1 else []
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
 
-    if not cuts:
-        # One bucket holds at most rows_per_bucket rows, so one task takes them all and the
-        # running total is the whole answer; no offsets are needed.
+    if count <= rows_per_bucket:
+        # At most rows_per_bucket rows: one task takes them all and the running total is
+        # the whole answer; no offsets are needed.
         within = F.sum(w).over(
             Window.partitionBy(F.lit(0))
             .orderBy(*sort_columns(keys))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         return df.withColumn(out, F.coalesce(within, F.lit(0)).cast("bigint"))
-    tagged = df.withColumn("_bucket", _bucket_expression(keys, cuts)).withColumn("_w", w)
-    totals = tagged.groupBy("_bucket").agg(F.sum("_w").alias("_total"))
+    buckets = max(2, min(max_buckets, math.ceil(count / max(rows_per_bucket, 1))))
+    ranged = df.repartitionByRange(buckets, *sort_columns(keys)).withColumns(
+        {"_bucket": F.spark_partition_id(), "_w": w}
+    )
+    ranged, _ = pin(ranged)
+    totals = ranged.groupBy("_bucket").agg(F.sum("_w").alias("_total"))
     # One row per bucket (at most max_buckets rows), so this window is small by construction.
     offsets = totals.select(
         "_bucket",
@@ -184,7 +122,7 @@ def prefix_sums(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        tagged.withColumn("_within", F.coalesce(within, F.lit(0)))
+        ranged.withColumn("_within", F.coalesce(within, F.lit(0)))
         .join(F.broadcast(offsets), "_bucket")
         .withColumn(out, (F.col("_offset") + F.col("_within")).cast("bigint"))
         .drop("_bucket", "_w", "_within", "_offset")
@@ -254,8 +192,8 @@ def row_positions(
 ) -> tuple[DataFrame, int]:
     """1-based position of every row in the total order (keys should be unique).
 
-    The input is counted and sampled where it stands rather than copied, so only the
-    columns the caller finally uses are read by the last pass.
+    The input is counted where it stands rather than copied; up to ``rows_per_bucket`` rows,
+    the last pass reads only the columns the caller finally uses.
     """
     n = df.count()
     positioned = prefix_sums(df, order, out="_before", count=n, rows_per_bucket=rows_per_bucket)

@@ -46,3 +46,19 @@ def test_percentile_matches_builtin(spark, vals, q, per_bucket):
             assert ours[name] is None
         else:
             assert abs(ours[name] - ref[name]) < 1e-9
+
+
+def test_thousands_of_buckets_match_windows(spark):
+    # 30,000 rows in buckets of 20 rows: 1,500 range buckets, with many tied values.
+    df = spark.range(30_000).select(
+        F.col("id"), (F.col("id") * 7919 % 1201).alias("v")
+    )
+    tiles = ntile(df, 4, [Key("v", descending=True), Key("id")], rows_per_bucket=20)
+    ref = df.select(
+        "id", F.ntile(4).over(Window.orderBy(F.col("v").desc_nulls_last(), "id")).alias("ref")
+    )
+    mismatched = tiles.join(ref, "id").where(F.col("tile") != F.col("ref")).count()
+    assert mismatched == 0
+    ranks = global_rank(df, "v", rows_per_bucket=1)
+    ref_rank = df.select("id", F.rank().over(Window.orderBy("v")).alias("ref"))
+    assert ranks.join(ref_rank, "id").where(F.col("rank") != F.col("ref")).count() == 0
