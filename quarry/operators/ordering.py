@@ -226,6 +226,7 @@ def exact_percentiles(
     columns: dict[str, str],
     q: float = 0.75,
     *,
+    rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """One row; for each ``out_name: column`` the exact percentile of non-NULL values.
@@ -233,6 +234,10 @@ def exact_percentiles(
     Linear interpolation at position ``q(n-1)`` of the sorted values, as SQL
     ``percentile_cont``. The answer comes from per-value counts and their global prefix
     sums, so no task ever holds every distinct value. NULL when a column has no values.
+
+    ``rows``, the row count of ``df`` when the caller knows it, bounds the per-value table
+    by ``rows`` times the number of columns; when that bound fits one bucket the counts are
+    not materialised first.
     """
     names = list(columns.items())
     long = df.select(
@@ -248,7 +253,10 @@ def exact_percentiles(
     counts = long.where(F.col("_x").isNotNull()).groupBy("_m", "_x").agg(
         F.count(F.lit(1)).alias("_t")
     )
-    counts, distinct = pin(counts)
+    if rows is not None and rows * len(names) <= rows_per_bucket:
+        distinct = rows * len(names)
+    else:
+        counts, distinct = pin(counts)
     # One row per metric: its value count and the number of values of earlier metrics,
     # which the global prefix sum over (metric, value) includes.
     sizes = counts.groupBy("_m").agg(F.sum("_t").alias("_n"))

@@ -214,8 +214,8 @@ def high_performers(videos: DataFrame, q: float = 0.75) -> DataFrame:
     scored = composite_score(
         videos.select("video_id", *METRIC_COLUMNS, "sentiment"), METRIC_COLUMNS
     )
-    scored, _ = pin(scored)
-    cut = row_scalar(exact_percentiles(scored, {"cut": "composite_score"}, q))["cut"]
+    scored, n = pin(scored)
+    cut = row_scalar(exact_percentiles(scored, {"cut": "composite_score"}, q, rows=n))["cut"]
     flag = F.when(F.col("composite_score") >= cut, 1).otherwise(0).cast("int")
     return scored.withColumn("high_performing", flag).select(
         "video_id",

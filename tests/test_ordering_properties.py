@@ -39,13 +39,17 @@ def test_ntile_matches_window(spark, vals, tiles, per_bucket):
 @given(values, st.sampled_from([0.0, 0.25, 0.5, 0.75, 1.0]), st.integers(1, 7))
 def test_percentile_matches_builtin(spark, vals, q, per_bucket):
     df = spark.createDataFrame([(v, None if v is None else v * 3) for v in vals], "a long, b long")
-    ours = exact_percentiles(df, {"pa": "a", "pb": "b"}, q, rows_per_bucket=per_bucket).first()
     ref = df.agg(F.percentile("a", q).alias("pa"), F.percentile("b", q).alias("pb")).first()
-    for name in ("pa", "pb"):
-        if ref[name] is None:
-            assert ours[name] is None
-        else:
-            assert abs(ours[name] - ref[name]) < 1e-9
+    # Without a row count, and with one (which lets small inputs skip materialising counts).
+    for rows in (None, len(vals)):
+        ours = exact_percentiles(
+            df, {"pa": "a", "pb": "b"}, q, rows=rows, rows_per_bucket=per_bucket
+        ).first()
+        for name in ("pa", "pb"):
+            if ref[name] is None:
+                assert ours[name] is None
+            else:
+                assert abs(ours[name] - ref[name]) < 1e-9
 
 
 def test_thousands_of_buckets_match_windows(spark):
