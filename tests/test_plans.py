@@ -2,6 +2,7 @@
 filters and pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import airline, epidemic, music, video
 
@@ -38,3 +39,26 @@ def test_legs_are_aggregated_before_the_join(spark, small_dir):
     assert join_at > 0
     below = plan[join_at:]
     assert "partial_sum" in below and "ticket_flights" in below
+
+
+def test_ordering_buckets_come_from_range_partitioning(spark):
+    from quarry.operators.ordering import Key, ntile
+
+    df = spark.range(500).select("id", (F.col("id") % 37).alias("v"))
+    many = _plan(ntile(df, 4, [Key("v"), Key("id")], rows_per_bucket=50))
+    one = _plan(ntile(df, 4, [Key("v"), Key("id")]))
+    # One bucket: a single window, no bucket column and no offsets.
+    assert "_bucket" not in one and "BroadcastExchange" not in one
+    # Many buckets: the range-partitioned rows are pinned (read back as an existing RDD), the
+    # running sums are a window partitioned by bucket, and the offsets are broadcast.
+    assert "Scan ExistingRDD" in many and "hashpartitioning(_bucket" in many
+    assert "BroadcastExchange" in many
+
+
+def test_chi_square_builds_no_grid(spark):
+    from quarry.operators.contingency import chi_square
+
+    df = spark.range(1000).select((F.col("id") % 3).alias("r"), (F.col("id") % 4).alias("c"))
+    plan = _plan(chi_square(df, "r", "c"))
+    assert "Generate" not in plan and "Join" not in plan
+    assert not [name for name in BANNED if name in plan]
