@@ -34,8 +34,8 @@ def rank_sums(
     """
     if ties not in ("average", "min"):
         raise ValueError("ties must be 'average' or 'min'")
-    cells, _ = pin(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
-    ranks, distinct = _weighted_ranks(cells, value, descending, rows_per_bucket)
+    cells, cell_count = pin(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
+    ranks, distinct = _weighted_ranks(cells, cell_count, value, descending, rows_per_bucket)
     rank_col = "rank_avg" if ties == "average" else "rank_min"
     lookup = ranks.select(F.col(value).alias("_rv"), F.col(rank_col).alias("_rank"))
     lookup = broadcast_if_small(lookup, distinct)
@@ -49,10 +49,19 @@ def rank_sums(
     return sums, ranks
 
 
-def _weighted_ranks(cells: DataFrame, value: str, descending: bool, rows_per_bucket: int):
-    """Value ranks where each (group, value) cell contributes its count."""
+def _weighted_ranks(
+    cells: DataFrame, cell_count: int, value: str, descending: bool, rows_per_bucket: int
+):
+    """Value ranks where each (group, value) cell contributes its count.
+
+    Also returns an upper bound on the number of distinct values: the cell count when that
+    fits one bucket (the per-value table is then not materialised), else the exact count.
+    """
     per_value = cells.groupBy(value).agg(F.sum("_c").alias("ties"))
-    per_value, distinct = pin(per_value)
+    if cell_count <= rows_per_bucket:
+        distinct = cell_count
+    else:
+        per_value, distinct = pin(per_value)
     ranked = prefix_sums(
         per_value,
         [Key(value, descending)],

@@ -66,3 +66,26 @@ def test_thousands_of_buckets_match_windows(spark):
     ranks = global_rank(df, "v", rows_per_bucket=1)
     ref_rank = df.select("id", F.rank().over(Window.orderBy("v")).alias("ref"))
     assert ranks.join(ref_rank, "id").where(F.col("rank") != F.col("ref")).count() == 0
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 12)), min_size=1, max_size=50),
+    st.integers(1, 5),
+)
+def test_rank_sums_match_brute_force(spark, rows, per_bucket):
+    from quarry.operators.ranktests import rank_sums
+
+    df = spark.createDataFrame(rows, "g string, v long")
+    values = sorted(v for _, v in rows)
+    avg_rank = {}
+    for v in set(values):
+        first = values.index(v) + 1
+        avg_rank[v] = first + (values.count(v) - 1) / 2
+    want = {}
+    for g, v in rows:
+        total, size = want.get(g, (0.0, 0))
+        want[g] = (total + avg_rank[v], size + 1)
+    sums, _ = rank_sums(df, "g", "v", ties="average", rows_per_bucket=per_bucket)
+    got = {r.g: (float(r.sum_of_ranks), r.group_size) for r in sums.collect()}
+    assert got == want
