@@ -119,7 +119,8 @@ def dynamic_pricing(
     same route and class (``demand_index``), and how early they were booked
     (``avg_lead_days``, booking day to scheduled departure day). The base fare is the mean
     fare of the route and class; ``dynamic_fare = base_fare * (1 + sensitivity *
-    (demand_index - 1))``, never below zero. Routes are directed airport pairs.
+    (demand_index - 1))``, never below zero, and NULL when the route and class have no known
+    fare. Routes are directed airport pairs.
     """
     booked = tickets.select("ticket_no", "book_ref").join(booking_days(bookings), "book_ref")
     legs = ticket_flights.join(booked.select("ticket_no", "date"), "ticket_no", "left")
@@ -156,7 +157,8 @@ def dynamic_pricing(
         (F.col("_departure_day") - F.col("_book_day")).alias("avg_lead_days"),
         demand.alias("demand_index"),
         "base_fare",
-        F.greatest(fare, F.lit(0.0)).alias("dynamic_fare"),
+        # NULL when the route and class have no known fare (greatest would skip the NULL).
+        F.when(fare.isNotNull(), F.greatest(fare, F.lit(0.0))).alias("dynamic_fare"),
     )
 
 
