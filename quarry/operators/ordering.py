@@ -57,11 +57,12 @@ def sort_columns(order: Sequence[Key | str]) -> list[Column]:
 def pin(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialise ``df`` in the reliable checkpoint folder and count it.
 
-    Later passes (sampling, the final query, scalar subqueries) read the checkpoint instead
-    of recomputing the input. The checkpoint also replaces the input's plan with a plain
-    scan, which keeps the plans of later steps small, and cuts the lineage so that a lost
-    executor does not replay upstream stages. The rows are persisted first, so writing the
-    checkpoint after the counting job reads them back instead of computing them again.
+    Later passes (range partitioning, the final query, scalar subqueries) read the
+    checkpoint instead of recomputing the input. The checkpoint also replaces the input's
+    plan with a plain scan, which keeps the plans of later steps small, and cuts the lineage
+    so that a lost executor does not replay upstream stages. The rows are persisted first,
+    so writing the checkpoint after the counting job reads them back instead of computing
+    them again.
     """
     ensure_checkpoint_dir(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
