@@ -220,6 +220,33 @@ def reproduction_by_continent(cases: DataFrame) -> DataFrame:
     ).orderBy("continent", "week")
 
 
+def case_waves(cases: DataFrame, days: int = 7) -> DataFrame:
+    """Per country and reported day: new cases, their mean over the trailing ``days``
+    calendar days (NULL counts and missing days left out), and ``is_peak`` when that mean is
+    above the means of both the previous and the next reported day of the country.
+
+    Copies of a (location, date) row count once. Every window is partitioned by location,
+    whose rows are bounded by the number of days once copies are removed.
+    """
+    daily_rows = daily(countries(cases).select("location", "date", "new_cases"))
+    trailing = (
+        Window.partitionBy("location")
+        .orderBy(F.unix_date("date"))
+        .rangeBetween(-(days - 1), Window.currentRow)
+    )
+    ordered = Window.partitionBy("location").orderBy("date")
+    smoothed = daily_rows.withColumn("avg_new_cases_7d", F.avg("new_cases").over(trailing))
+    mean = F.col("avg_new_cases_7d")
+    peak = (mean > F.lag(mean).over(ordered)) & (mean > F.lead(mean).over(ordered))
+    return smoothed.select(
+        "location",
+        "date",
+        "new_cases",
+        "avg_new_cases_7d",
+        F.coalesce(peak, F.lit(False)).alias("is_peak"),
+    ).orderBy("location", "date")
+
+
 def _joined_doses(cases: DataFrame, vaccinations: DataFrame, only_countries: bool) -> DataFrame:
     # Hash-partition both sides by location once: de-duplication, the join on
     # (location, date) and the per-location running window then need no further exchange.
@@ -393,6 +420,10 @@ def reproduction_by_continent_job(spark: SparkSession, folder: str) -> DataFrame
     return reproduction_by_continent(_cases(spark, folder))
 
 
+def case_waves_job(spark: SparkSession, folder: str) -> DataFrame:
+    return case_waves(_cases(spark, folder))
+
+
 def exploration_run_job(spark: SparkSession, folder: str) -> DataFrame:
     target = workspace(spark, "epidemic_exploration", folder)
     return exploration_run(spark, _cases(spark, folder), _vaccinations(spark, folder), target)
@@ -534,3 +565,17 @@ SELECT continent, CAST(date_trunc('week', date) AS DATE) AS week,
 FROM {_DAILY_CASES} WHERE continent IS NOT NULL
 GROUP BY continent, week ORDER BY continent, week
 """
+
+CASE_WAVES_SQL = f"""
+WITH s AS (
+    SELECT location, date, new_cases,
+           avg(new_cases) OVER (PARTITION BY location ORDER BY date
+                                RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS avg_new_cases_7d
+    FROM {_DAILY_CASES} WHERE continent IS NOT NULL
+)
+SELECT location, date, new_cases, avg_new_cases_7d,
+       coalesce(avg_new_cases_7d > lag(avg_new_cases_7d) OVER w
+                AND avg_new_cases_7d > lead(avg_new_cases_7d) OVER w, false) AS is_peak
+FROM s WINDOW w AS (PARTITION BY location ORDER BY date)
+ORDER BY location, date
+"""

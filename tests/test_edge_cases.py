@@ -194,3 +194,16 @@ def test_profiles_keep_empty_tables(spark):
     assert catalog == [("full", "id", 3), ("full", "tag", 3), ("empty", "code", 0)]
     nulls = {(r.table_name, r.column_name): r.null_count for r in null_profile(tables).collect()}
     assert nulls == {("full", "id"): 0, ("full", "tag"): 2, ("empty", "code"): 0}
+
+
+def test_case_waves_use_calendar_days(spark):
+    rows = [("Europe", "Aland", dt.date(2021, 1, d), n) for d, n in
+            [(1, 10), (2, 30), (3, None), (5, 50), (5, 50), (9, 5), (10, 1)]]
+    cases = spark.createDataFrame(rows, "continent string, location string, date date, new_cases long")
+    got = {r.date.day: (r.avg_new_cases_7d, r.is_peak) for r in epidemic.case_waves(cases).collect()}
+    # Day 9 looks back to day 3: only day 5 (once, copies count once) and day 9 have counts.
+    assert got[9] == (27.5, False)
+    assert got[5] == (30.0, True)
+    assert got[3] == (20.0, False) and got[1] == (10.0, False)
+    # Day 10 looks back to day 4: days 5, 9 and 10.
+    assert got[10][0] == pytest.approx(56 / 3) and got[10][1] is False

@@ -6,6 +6,7 @@ from tests.compare import assert_matches_sql
 CASES = [
     (E.testing_positivity_job, E.TESTING_POSITIVITY_SQL),
     (E.reproduction_by_continent_job, E.REPRODUCTION_BY_CONTINENT_SQL),
+    (E.case_waves_job, E.CASE_WAVES_SQL),
     (E.country_rows_job, E.COUNTRY_ROWS_SQL),
     (E.case_timeline_job, E.CASE_TIMELINE_SQL),
     (E.death_percentage_job, E.DEATH_PERCENTAGE_SQL),
