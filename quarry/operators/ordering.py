@@ -290,3 +290,45 @@ def exact_percentiles(
             for i, (out, _) in enumerate(names)
         ]
     )
+
+
+def grouped_percentile(
+    df: DataFrame,
+    group: str,
+    value: str,
+    q: float = 0.5,
+    *,
+    out: str = "percentile",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """``(group, out)``: the exact ``q`` percentile of non-NULL ``value`` within each group.
+
+    Interpolated at position ``q(n-1)`` of the group's sorted values, as SQL
+    ``percentile_cont``; a NULL group is a group of its own, and groups without values are
+    absent. Counts per (group, value) get one global prefix sum, and each group's offset is
+    the prefix sum of the group sizes, so neither a hot group nor a large number of groups is
+    gathered into one task.
+    """
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(F.col(group).alias("_g"), F.col(value).cast("double").alias("_x"))
+        .agg(F.count(F.lit(1)).alias("_t"))
+    )
+    counts, distinct = pin(counts)
+    sizes, groups = pin(counts.groupBy("_g").agg(F.sum("_t").alias("_n")))
+    offsets = prefix_sums(sizes, ["_g"], weight="_n", out="_base", count=groups)
+    offsets = broadcast_if_small(offsets.select(F.col("_g").alias("_og"), "_n", "_base"), groups)
+    cum = prefix_sums(counts, ["_g", "_x"], weight="_t", count=distinct, rows_per_bucket=rows_per_bucket)
+    cum = cum.join(offsets, cum["_g"].eqNullSafe(offsets["_og"])).drop("_og")
+    position = F.lit(q) * (F.col("_n") - 1)
+    low = F.floor(position)
+    high = F.least(low + 1, F.col("_n") - 1)
+    start = F.col("cum_before") - F.col("_base")
+    stop = start + F.col("_t")
+    picked = cum.groupBy("_g").agg(
+        F.max(F.when((start <= low) & (low < stop), F.col("_x"))).alias("_lo"),
+        F.max(F.when((start <= high) & (high < stop), F.col("_x"))).alias("_hi"),
+        F.first(position - low).alias("_frac"),
+    )
+    interpolated = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
+    return picked.select(F.col("_g").alias(group), interpolated.alias(out))

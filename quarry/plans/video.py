@@ -26,7 +26,7 @@ from quarry.functions.columns import canonical_label, range_bucket
 from quarry.operators.contingency import chi_square, expected_counts, frequencies
 from quarry.operators.lexicon import lexicon_sentiment
 from quarry.operators.moments import composite_score, correlations
-from quarry.operators.ordering import exact_percentiles, pin
+from quarry.operators.ordering import exact_percentiles, grouped_percentile, pin
 from quarry.operators.ranktests import kruskal_wallis, rank_sums
 from quarry.operators.scalars import row_scalar
 from quarry.operators.sketches import approx_percentiles
@@ -193,6 +193,29 @@ def ban_status_engagement(videos: DataFrame) -> DataFrame:
     )
 
 
+def engagement_rate_by_length(videos: DataFrame) -> DataFrame:
+    """Per length category (NULL included): videos with views and a like count, and the mean
+    and exact median of likes per view among them."""
+    rated = videos.where(
+        (F.col("video_view_count") > 0) & F.col("video_like_count").isNotNull()
+    ).select(
+        length_category().alias("video_length_category"),
+        (F.col("video_like_count").cast("double") / F.col("video_view_count")).alias("_rate"),
+    )
+    stats = rated.groupBy("video_length_category").agg(
+        F.count(F.lit(1)).alias("videos"), F.avg("_rate").alias("avg_likes_per_view")
+    )
+    medians = grouped_percentile(
+        rated, "video_length_category", "_rate", 0.5, out="median_likes_per_view"
+    ).withColumnRenamed("video_length_category", "_category")
+    joined = stats.join(
+        medians, stats["video_length_category"].eqNullSafe(medians["_category"])
+    )
+    return joined.select(
+        "video_length_category", "videos", "avg_likes_per_view", "median_likes_per_view"
+    ).orderBy(F.col("video_length_category").asc_nulls_last())
+
+
 def engagement_correlations(videos: DataFrame) -> DataFrame:
     """One row: Pearson correlation of views with likes, shares and comments."""
     return correlations(
@@ -345,6 +368,10 @@ def ban_status_engagement_job(spark: SparkSession, folder: str) -> DataFrame:
     return ban_status_engagement(_videos(spark, folder))
 
 
+def engagement_rate_by_length_job(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement_rate_by_length(_videos(spark, folder))
+
+
 def engagement_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     return engagement_correlations(_videos(spark, folder))
 
@@ -568,3 +595,12 @@ SELECT author_ban_status, claim_status, count(*) AS video_count, avg(video_view_
        avg(video_download_count) AS avg_downloads, avg(video_comment_count) AS avg_comments
 FROM videos GROUP BY author_ban_status, claim_status
 """
+
+ENGAGEMENT_RATE_BY_LENGTH_SQL = f"""
+SELECT video_length_category, count(*) AS videos, avg(rate) AS avg_likes_per_view,
+       quantile_cont(rate, 0.5) AS median_likes_per_view
+FROM (SELECT {_CATEGORY_SQL} AS video_length_category,
+             CAST(video_like_count AS DOUBLE) / video_view_count AS rate
+      FROM videos WHERE video_view_count > 0 AND video_like_count IS NOT NULL) r
+GROUP BY video_length_category ORDER BY video_length_category NULLS LAST
+"""

@@ -89,3 +89,26 @@ def test_rank_sums_match_brute_force(spark, rows, per_bucket):
     sums, _ = rank_sums(df, "g", "v", ties="average", rows_per_bucket=per_bucket)
     got = {r.g: (float(r.sum_of_ranks), r.group_size) for r in sums.collect()}
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.one_of(st.none(), st.integers(-5, 20))),
+        min_size=1,
+        max_size=60,
+    ),
+    st.sampled_from([0.0, 0.5, 0.75, 1.0]),
+    st.integers(1, 6),
+)
+def test_grouped_percentile_matches_builtin(spark, rows, q, per_bucket):
+    from quarry.operators.ordering import grouped_percentile
+
+    df = spark.createDataFrame(rows, "g string, v long")
+    ours = grouped_percentile(df, "g", "v", q, out="p", rows_per_bucket=per_bucket)
+    ref = df.where(F.col("v").isNotNull()).groupBy("g").agg(F.percentile("v", q).alias("p"))
+    got = {r.g: r.p for r in ours.collect()}
+    want = {r.g: r.p for r in ref.collect()}
+    assert set(got) == set(want)
+    for g, p in want.items():
+        assert abs(got[g] - p) < 1e-9

@@ -18,6 +18,7 @@ CASES = [
     (V.claim_verified_chi_square_job, V.CLAIM_VERIFIED_CHI_SQUARE_SQL),
     (V.claim_engagement_segments_job, V.CLAIM_ENGAGEMENT_SEGMENTS_SQL),
     (V.engagement_correlations_job, V.ENGAGEMENT_CORRELATIONS_SQL),
+    (V.engagement_rate_by_length_job, V.ENGAGEMENT_RATE_BY_LENGTH_SQL),
     (V.sentiment_chi_square_job, V.SENTIMENT_CHI_SQUARE_SQL),
     (V.sentiment_expected_counts_job, V.SENTIMENT_EXPECTED_COUNTS_SQL),
 ]
