@@ -13,6 +13,8 @@ JOBS = [
     video.views_kruskal_job, video.verified_any_engagement_job, video.sentiment_chi_square_job,
     video.transcript_sentiment_job, video.engagement_percentiles_job, airline.average_fare_job,
     airline.occupancy_job, airline.route_revenue_job, airline.flight_load_factors_job,
+    airline.fare_class_mix_job, epidemic.case_waves_job, epidemic.reproduction_by_continent_job,
+    music.release_year_profile_job, video.engagement_rate_by_length_job,
 ]
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
