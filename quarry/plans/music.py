@@ -241,6 +241,31 @@ def approx_track_stream_rank(tracks: DataFrame) -> DataFrame:
 # Jobs over a folder of tables -------------------------------------------------------------
 
 
+def repeated_entries(tracks: DataFrame) -> DataFrame:
+    """Songs that chart under more than one entry: per title and artist compared after
+    trimming spaces and ignoring case, the number of entries, the lowest track id, exact total
+    streams and the spread between the highest and lowest streams (NULL streams left out).
+
+    One aggregation keyed by the normalised pair, partial per task, so an artist with many
+    entries is collapsed before the shuffle; no list of ids is gathered per song.
+    """
+    keyed = tracks.select(
+        F.lower(F.trim("track_name")).alias("title_key"),
+        F.lower(F.trim("artist_name")).alias("artist_key"),
+        "track_id",
+        "streams",
+    )
+    grouped = keyed.groupBy("title_key", "artist_key").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min("track_id").alias("first_track_id"),
+        F.sum(F.col("streams").cast("decimal(38,0)")).alias("total_streams"),
+        (F.max("streams") - F.min("streams")).alias("stream_spread"),
+    )
+    return grouped.where(F.col("entries") > 1).orderBy(
+        F.col("entries").desc(), "title_key", "artist_key"
+    )
+
+
 def key_mode_profile(tracks: DataFrame) -> DataFrame:
     """Per musical key and mode (NULL key is a group of its own): chart entries and the means
     of streams, danceability, energy and valence over non-NULL values."""
@@ -280,6 +305,10 @@ def _tracks(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "tracks")
 
 
+def repeated_entries_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repeated_entries(_tracks(spark, folder))
+
+
 def key_mode_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return key_mode_profile(_tracks(spark, folder))
 
@@ -476,3 +505,12 @@ SELECT musical_key, mode, count(*) AS track_count, avg(streams) AS avg_streams,
        avg(valence_percent) AS avg_valence
 FROM tracks GROUP BY musical_key, mode ORDER BY musical_key NULLS LAST, mode
 """
+
+REPEATED_ENTRIES_SQL = """
+SELECT lower(trim(track_name)) AS title_key, lower(trim(artist_name)) AS artist_key,
+       count(*) AS entries, min(track_id) AS first_track_id,
+       CAST(sum(streams) AS DECIMAL(38,0)) AS total_streams,
+       max(streams) - min(streams) AS stream_spread
+FROM tracks GROUP BY title_key, artist_key HAVING count(*) > 1
+ORDER BY entries DESC, title_key, artist_key
+"""

@@ -8,6 +8,7 @@ CASES = [
     (M.streams_by_tempo_job, M.STREAMS_BY_TEMPO_SQL),
     (M.release_year_profile_job, M.RELEASE_YEAR_PROFILE_SQL),
     (M.key_mode_profile_job, M.KEY_MODE_PROFILE_SQL),
+    (M.repeated_entries_job, M.REPEATED_ENTRIES_SQL),
     (M.feature_correlations_job, M.FEATURE_CORRELATIONS_SQL),
     (M.quartile_profile_job, M.QUARTILE_PROFILE_SQL),
     (M.artist_versatility_job, M.ARTIST_VERSATILITY_SQL),
