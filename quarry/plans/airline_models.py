@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import pin
 from quarry.operators.scalars import row_scalar
-from quarry.plans.airline import booking_days, daily_revenue, daily_tickets, legs_per_flight
+from quarry.plans.airline import booking_days, daily_revenue, daily_tickets
 from quarry.sources.tables import load_table
 
 
