@@ -1,7 +1,6 @@
 """Least-squares fitting and the daily demand forecast against numpy on the same rows."""
 
 import datetime as dt
-import os
 
 import numpy as np
 import pytest

@@ -1,5 +1,4 @@
 import math
-import re
 
 from pyspark.sql import functions as F
 

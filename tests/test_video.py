@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import video as V
 from tests.compare import assert_matches_sql
