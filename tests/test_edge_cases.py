@@ -207,3 +207,19 @@ def test_case_waves_use_calendar_days(spark):
     assert got[3] == (20.0, False) and got[1] == (10.0, False)
     # Day 10 looks back to day 4: days 5, 9 and 10.
     assert got[10][0] == pytest.approx(56 / 3) and got[10][1] is False
+
+
+def test_reproduction_by_continent_weeks(spark):
+    rows = [
+        ("Asia", "A", dt.date(2021, 1, 4), 1.0),   # Monday of the week of 4 January
+        ("Asia", "A", dt.date(2021, 1, 4), 1.0),   # exact copy, counts once
+        ("Asia", "B", dt.date(2021, 1, 10), 2.0),  # Sunday, same week
+        ("Asia", "B", dt.date(2021, 1, 11), None),  # next week: no rate reported
+        (None, "Asia", dt.date(2021, 1, 5), 9.0),  # stored aggregate, left out
+    ]
+    cases = spark.createDataFrame(rows, "continent string, location string, date date, reproduction_rate double")
+    got = [tuple(r) for r in epidemic.reproduction_by_continent(cases).collect()]
+    assert got == [
+        ("Asia", dt.date(2021, 1, 4), 2, 2, 1.5, 1.0, 2.0),
+        ("Asia", dt.date(2021, 1, 11), 0, 0, None, None, None),
+    ]
