@@ -223,3 +223,34 @@ def test_reproduction_by_continent_weeks(spark):
         ("Asia", dt.date(2021, 1, 4), 2, 2, 1.5, 1.0, 2.0),
         ("Asia", dt.date(2021, 1, 11), 0, 0, None, None, None),
     ]
+
+
+def test_fare_class_mix_shares(spark):
+    flights = spark.createDataFrame(
+        [(1, "AAA", "BBB"), (2, "AAA", "BBB"), (3, "CCC", "DDD")],
+        "flight_id long, departure_airport string, arrival_airport string",
+    )
+    legs = spark.createDataFrame(
+        [("t1", 1, "Economy", 100.0), ("t2", 1, "Economy", 100.0), ("t3", 2, "Business", 300.0),
+         ("t4", 3, "Economy", None), ("t5", 9, "Economy", 50.0)],  # flight 9 is unknown
+        "ticket_no string, flight_id long, fare_conditions string, amount double",
+    ).withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+    got = {(r.departure_airport, r.fare_conditions): (r.leg_count, r.leg_share, r.revenue_share)
+           for r in airline.fare_class_mix(legs, flights).collect()}
+    assert got[("AAA", "Economy")] == (2, pytest.approx(2 / 3), pytest.approx(0.4))
+    assert got[("AAA", "Business")] == (1, pytest.approx(1 / 3), pytest.approx(0.6))
+    assert got[("CCC", "Economy")] == (1, 1.0, None)
+    assert len(got) == 3
+
+
+def test_release_year_profile_with_missing_streams(spark):
+    from quarry.plans import music
+
+    tracks = spark.createDataFrame(
+        [(2020, 10), (2020, None), (2021, 30), (2022, None)], "released_year int, streams long"
+    )
+    got = {r.released_year: (r.track_count, r.avg_streams, r.total_streams, r.stream_share_pct)
+           for r in music.release_year_profile(tracks).collect()}
+    assert got[2020][:2] == (2, 10.0) and float(got[2020][2]) == 10 and got[2020][3] == 25.0
+    assert got[2021][3] == 75.0
+    assert got[2022] == (1, None, None, None)
