@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import broadcast_if_small
+from quarry.operators.sizing import BROADCAST_ROWS, broadcast_if_small
 from quarry.workspace import ensure_checkpoint_dir
 
 ROWS_PER_BUCKET = 2_000_000
@@ -315,8 +315,16 @@ def grouped_percentile(
         .agg(F.count(F.lit(1)).alias("_t"))
     )
     counts, distinct = pin(counts)
-    sizes, groups = pin(counts.groupBy("_g").agg(F.sum("_t").alias("_n")))
-    offsets = prefix_sums(sizes, ["_g"], weight="_n", out="_base", count=groups)
+    sizes = counts.groupBy("_g").agg(F.sum("_t").alias("_n"))
+    # There are no more groups than (group, value) counts; that bound serves for the
+    # bucket and broadcast decisions unless it is too large for either.
+    if distinct <= min(rows_per_bucket, BROADCAST_ROWS):
+        groups = distinct
+    else:
+        sizes, groups = pin(sizes)
+    offsets = prefix_sums(
+        sizes, ["_g"], weight="_n", out="_base", count=groups, rows_per_bucket=rows_per_bucket
+    )
     offsets = broadcast_if_small(offsets.select(F.col("_g").alias("_og"), "_n", "_base"), groups)
     cum = prefix_sums(counts, ["_g", "_x"], weight="_t", count=distinct, rows_per_bucket=rows_per_bucket)
     cum = cum.join(offsets, cum["_g"].eqNullSafe(offsets["_og"])).drop("_og")
