@@ -339,7 +339,8 @@ def route_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operations_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    tables = load_tables(spark, folder, AIRLINE_TABLES)
+    # The run starts with an import audit, which reports the schema stored in the files.
+    tables = load_tables(spark, folder, AIRLINE_TABLES, declared=False)
     return operations_run(spark, tables, workspace(spark, "airline_operations", folder))
 
 
