@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.bpe import decode_documents, encode_documents
 from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.jaccard_join import Join, jaccard_components
+from quarry.llm.packing import pack_documents
 from quarry.llm.secret_scan import scan_documents
+from quarry.llm.tables import new_folder
+from quarry.llm.token_store import read_token_store, write_token_store
 from quarry.llm.url_filter import Rule, judge_urls
 from quarry.sources import load_table
 
@@ -17,6 +23,12 @@ URL_RULES = (
 )
 
 
+def tokenizer_definition(name: str) -> str:
+    """The JSON text of a tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked when their sets of three-word shingles have a Jaccard similarity of 0.9 or more."""
     return jaccard_components(load_table(spark, folder, "documents"), Join(words=3, top=90, bottom=100))
@@ -43,3 +55,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return scan_documents(load_table(spark, folder, "documents")).select(
         "doc_id", *(n.alias(name) for name, n in kinds.items()), F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token ids and read back: where each one starts, its length and checksum."""
+    docs = load_table(spark, folder, "documents")
+    store = new_folder(docs, "token_store")
+    write_token_store(docs, tokenizer_definition("word_bpe_49k.json"), 1, store)
+    return read_token_store(spark, store).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens: the place and checksum of every piece."""
+    pieces = pack_documents(load_table(spark, folder, "documents"), tokenizer_definition("word_bpe_49k.json"), 2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded and decoded again: token counts and digests of the ids and of the text."""
+    definition = tokenizer_definition("byte_bpe_50k.json")
+    coded = decode_documents(encode_documents(load_table(spark, folder, "documents"), definition), definition)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
