@@ -7,38 +7,61 @@ from pyspark.sql import functions as F
 
 from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.jaccard_join import Join, jaccard_components
+from quarry.llm.packing import pack_documents
+from quarry.llm.quality import keep_good
+from quarry.llm.queries import tokenizer_definition
 from quarry.llm.secret_scan import redact_documents
 from quarry.llm.tables import stored
-from quarry.sources import table_path
+from quarry.sources import load_table
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return docs.join(exact_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that fail the base rules or that the classifier finds bad."""
+    return keep_good(docs, load_table(spark, folder, "labels"))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that five-word shingles link, the one with the smallest id."""
-    return docs.join(
-        jaccard_components(docs, Join(words=5, top=80, bottom=100)).where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi"
-    )
+def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of equal texts: the longest, then the one with the smallest id."""
+    rows = _numbered(docs)
+    groups = exact_groups(rows, row="_row").where("kept")
+    return rows.join(groups.select(F.col("row").alias("_row")), "_row", "left_semi").drop("_row")
 
 
-def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group that is linked by four fifths of its five-word shingles."""
+    rows = _numbered(docs)
+    groups = jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text"), Join(words=5, top=80, bottom=100))
+    firsts = groups.where("component_id = doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").drop("_row")
+
+
+def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with a mark in place of each credential."""
     return redact_documents(docs)
 
 
+def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids in sequences of 4,096, one row for each piece of a document."""
+    return pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), 2)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows with a number each that stays the same when they are read again."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline/rows")
+
+
 STAGES = [
-    ("exact_dedup", drop_copies),
-    ("near_duplicates", drop_near_copies),
-    ("secret_scan", hide_secrets),
+    ("quality_rules", quality_rules),
+    ("exact_dedup", exact_dedup),
+    ("near_duplicates", near_duplicates),
+    ("secret_scan", secret_scan),
+    ("packing", packing),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; each one reads what the one before it stored."""
-    docs = spark.read.parquet(table_path(folder, "documents"))
+    docs = load_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"pipeline/{name}")
     return docs

@@ -43,11 +43,11 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = [hashlib.sha256(x) for x in bodies]
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0), pa.array([len(x) for x in texts], pa.int64()), pa.array(bodies, pa.binary()),
+                batch.column(0), batch.column(2), pa.array([len(x) for x in texts], pa.int64()), pa.array(bodies, pa.binary()),
                 pa.array([len(x) for x in bodies], pa.int64()), pa.array([x.hexdigest() for x in digests], pa.string()),
                 pa.array([int.from_bytes(x.digest()[:8], "big", signed=True) for x in digests], pa.int64()),
             ],
-            names=["doc_id", "n_points", "body", "n_bytes", "text_sha256", "key"],
+            names=["doc_id", "row", "n_points", "body", "n_bytes", "text_sha256", "key"],
         )
 
 
@@ -132,7 +132,7 @@ def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(found, GROUP)
 
 
-def exact_groups(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def exact_groups(docs: DataFrame, capacity: int = CAPACITY, row: str | None = None) -> DataFrame:
     """One row for every row of ``docs`` (``doc_id``, ``text``), with the group of equal texts it is in.
 
     Texts are equal when they are identical without spaces, tabs, line ends, vertical tabs and form
@@ -140,11 +140,13 @@ def exact_groups(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     smallest ``doc_id`` (null last), then any one of the repeated rows. Columns: ``doc_id``,
     ``keep_id``, ``group_size``, ``kept``, ``text_sha256``. Other columns are not read; an empty
     table gives an empty result. ``capacity`` is the size of a bucket in bytes.
+    ``row`` names a bigint column that tells apart rows with the same id; it is returned as ``row``.
     """
+    number = F.col(row) if row else F.monotonically_increasing_id()
     entries = stored(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-            _entries, "doc_id bigint, n_points bigint, body binary, n_bytes bigint, text_sha256 string, key bigint"
-        ).withColumns({"row": F.monotonically_increasing_id(), "copies": F.lit(1).cast("bigint")}),
+        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", number.alias("row")).mapInArrow(
+            _entries, "doc_id bigint, row bigint, n_points bigint, body binary, n_bytes bigint, text_sha256 string, key bigint"
+        ).withColumn("copies", F.lit(1).cast("bigint")),
         "exact_dedup/entries",
     )
     sizes = entries.groupBy("key").agg(F.max("n_bytes").alias("n_bytes"))
@@ -164,5 +166,5 @@ def exact_groups(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "exact_dedup/groups",
     )
     return entries.select("doc_id", "row", "key", "text_sha256").join(groups, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", *(["row"] if row else [])
     )

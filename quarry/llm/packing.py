@@ -126,7 +126,6 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, capacity: int
         rest = packed.where("sequence_id is null")
         tasks = math.ceil((rest.agg(F.sum("length")).first()[0] or 0) / IDS_PER_TASK)
         round_number, last = round_number + 1, tasks <= 1
-        dealt = rest.repartition(max(tasks, 1), F.xxhash64("doc_id", "start")) if not last else rest.coalesce(1)
-        packed = stored(dealt.mapInArrow(again(round_number, last), PIECE_DDL), "packing")
+        packed = stored(rest.repartition(max(tasks, 1)).mapInArrow(again(round_number, last), PIECE_DDL), "packing")
         done = done.unionByName(packed.where("sequence_id is not null"))
     return done

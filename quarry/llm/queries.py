@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from quarry.llm.bpe import decode_documents, encode_documents
 from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.jaccard_join import Join, jaccard_components
+from quarry.llm.language_id import identify_languages
 from quarry.llm.packing import pack_documents
+from quarry.llm.quality import judge_documents
 from quarry.llm.secret_scan import scan_documents
 from quarry.llm.tables import new_folder
 from quarry.llm.token_store import read_token_store, write_token_store
@@ -81,3 +83,13 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document judged by the quality rules, with the counts they rest on."""
+    return judge_documents(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, from its text, markup and address."""
+    return identify_languages(load_table(spark, folder, "pages"), load_table(spark, folder, "documents"))
