@@ -25,11 +25,12 @@ KEYS_PER_BUCKET = 3
 TRIES = 64
 
 SHARD = pa.schema([
-    ("shard", pa.int64()), ("keys", pa.list_(pa.int64())), ("copies", pa.list_(pa.int32())), ("n_ids", pa.int64()),
-    ("seeds", pa.binary()), ("places", pa.binary()), ("fingerprints", pa.binary()), ("payload", pa.binary()),
+    ("shard", pa.int64()), ("keys", pa.list_(pa.int64())), ("copies", pa.list_(pa.int32())), ("before", pa.int64()),
+    ("n_ids", pa.int64()), ("seeds", pa.binary()), ("places", pa.binary()), ("fingerprints", pa.binary()), ("payload", pa.binary()),
 ])
 SHARD_DDL = (
-    "shard bigint, keys array<bigint>, copies array<int>, n_ids bigint, seeds binary, places binary, fingerprints binary, payload binary"
+    "shard bigint, keys array<bigint>, copies array<int>, before bigint, n_ids bigint, "
+    "seeds binary, places binary, fingerprints binary, payload binary"
 )
 
 
@@ -75,7 +76,8 @@ def find_slots(hashes: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
     return np.where(seed < 0, -1 - seed, _slots(hashes, np.maximum(seed, 0), n))
 
 
-def _shard(number: int, keys: list[int | None], documents: list[np.ndarray]) -> dict:
+def _shard(number: int, before: int, keys: list[int | None], documents: list[np.ndarray]) -> dict:
+    """A row; the upper half of ``number`` is the task, ``before`` the ids in that task's earlier shards."""
     seen: dict[int | None, int] = {}
     copies = []
     for key in keys:
@@ -89,7 +91,7 @@ def _shard(number: int, keys: list[int | None], documents: list[np.ndarray]) ->
     places[slots, 0], places[slots, 1] = ends - [len(x) for x in documents], ends
     fingerprints[slots] = hashes >> np.uint64(32)
     return {
-        "shard": number, "keys": keys, "copies": copies, "n_ids": int(ends[-1]), "seeds": seeds.astype("<i4").tobytes(),
+        "shard": number, "keys": keys, "copies": copies, "before": before, "n_ids": int(ends[-1]), "seeds": seeds.astype("<i4").tobytes(),
         "places": places.tobytes(), "fingerprints": fingerprints.tobytes(), "payload": np.concatenate(documents).astype("<u4").tobytes(),
     }
 
@@ -103,17 +105,17 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, folder: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        keys, documents, size = [], [], 0
+        before, keys, documents, size = 0, [], [], 0
         for batch in batches:
             for key, ids in zip(batch.column(0).to_pylist(), document_ids(batch.column(1), definition, end_id), strict=True):
                 if documents and size + len(ids) > IDS_PER_SHARD:
-                    yield pa.RecordBatch.from_pylist([_shard(number, keys, documents)], SHARD)
-                    number, keys, documents, size = number + 1, [], [], 0
+                    yield pa.RecordBatch.from_pylist([_shard(number, before, keys, documents)], SHARD)
+                    number, before, keys, documents, size = number + 1, before + size, [], [], 0
                 keys.append(key)
                 documents.append(ids)
                 size += len(ids)
         if documents:
-            yield pa.RecordBatch.from_pylist([_shard(number, keys, documents)], SHARD)
+            yield pa.RecordBatch.from_pylist([_shard(number, before, keys, documents)], SHARD)
 
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, SHARD_DDL).write.parquet(folder)
@@ -149,11 +151,13 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                     raise ValueError(f"shard {batch.column('shard')[k]} of {folder} is damaged")
                 spans = places.reshape(-1, 2)[slots].astype(np.int64)
                 ids = [payload.slice(4 * a, 4 * (b - a)).to_pybytes() for a, b in spans.tolist()]
-                starts = pa.array(spans[:, 0] + batch.column("before")[k].as_py())
+                starts = pa.array(spans[:, 0] + batch.column("before")[k].as_py() + batch.column("earlier")[k].as_py())
                 yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), starts, pa.array(ids, pa.binary())], names=["doc_id", "start", "ids"])
 
-    shards = spark.read.schema(SHARD_DDL).parquet(folder)
-    # One small row for each shard.
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    before = shards.select("shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return shards.join(before, "shard").mapInArrow(run, "doc_id bigint, start bigint, ids binary")
+    shards = spark.read.schema(SHARD_DDL).parquet(folder).withColumn("task", F.shiftright("shard", 32))
+    # One small row for each task that wrote, so it can be sent to all.
+    totals = shards.groupBy("task").agg(F.sum("n_ids").alias("n_ids"))
+    earlier = F.coalesce(F.sum("n_ids").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return shards.join(F.broadcast(totals.select("task", earlier.alias("earlier"))), "task").mapInArrow(
+        run, "doc_id bigint, start bigint, ids binary"
+    )
