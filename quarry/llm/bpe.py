@@ -27,6 +27,9 @@ WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
+# A worker forgets which tokens are compatible when it knows more pairs than this.
+MOST_PAIRS = 500_000
+
 
 def _byte_of_letter() -> dict[str, int]:
     """Vocabularies write printable bytes as themselves and the others as letters from U+0100 on."""
@@ -35,19 +38,32 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class BytePairs:
-    """Encoder and decoder for a byte-level vocabulary in the JSON form of the tokenizers library."""
+class TokenTexts:
+    """Decoder for a byte-level vocabulary in the JSON form of the tokenizers library."""
 
-    def __init__(self, definition: str):
-        stated = json.loads(definition)
+    def __init__(self, stated: dict):
         letters = _byte_of_letter()
         self.special = {x["content"]: x["id"] for x in stated["added_tokens"]}
-        ids = {text: i for text, i in stated["model"]["vocab"].items() if text not in self.special}
+        ids = self._ids(stated)
         self.texts = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
         for text, i in ids.items():
             self.texts[i] = bytes(letters[x] for x in text)
         for text, i in self.special.items():
             self.texts[i] = text.encode()
+
+    def _ids(self, stated: dict) -> dict[str, int]:
+        return {text: i for text, i in stated["model"]["vocab"].items() if text not in self.special}
+
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class BytePairs(TokenTexts):
+    """Encoder for such a vocabulary."""
+
+    def __init__(self, stated: dict):
+        super().__init__(stated)
+        ids = self._ids(stated)
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(stated["model"]["merges"]):
@@ -59,7 +75,7 @@ class BytePairs:
         for i in ids.values():
             self.automaton.add_word(self.texts[i].decode("latin-1"), (i, len(self.texts[i])))
         self.automaton.make_automaton()
-        self.known: dict[tuple[int, int], bool] = {}
+        self.known: dict[int, bool] = {}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def compatible(self, left: int, right: int) -> bool:
@@ -88,12 +104,12 @@ class BytePairs:
             start = end + 1 - length
             if last[end + 1] is None:
                 if start:
-                    pair = last[start][0], token
+                    pair = last[start][0] << 32 | token
                     fits = self.known.get(pair)
                     if fits is None:
-                        if len(self.known) > 2_000_000:
+                        if len(self.known) > MOST_PAIRS:
                             self.known.clear()
-                        fits = self.known[pair] = self.compatible(*pair)
+                        fits = self.known[pair] = self.compatible(last[start][0], token)
                     if not fits:
                         continue
                 last[end + 1] = token, start
@@ -113,14 +129,16 @@ class BytePairs:
                     found += self.encode_word(word.encode())
         return found
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
+
+@lru_cache(2)
+def _encoder(definition: str) -> WordCache:
+    pairs = BytePairs(json.loads(definition))
+    return WordCache(lambda words: [pairs.encode(x) for x in words])
 
 
 @lru_cache(2)
-def _pairs(definition: str) -> tuple[BytePairs, WordCache]:
-    pairs = BytePairs(definition)
-    return pairs, WordCache(lambda words: [pairs.encode(x) for x in words])
+def _decoder(definition: str) -> TokenTexts:
+    return TokenTexts(json.loads(definition))
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
@@ -133,7 +151,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for ids, offsets in encoded(batch.column("text"), _pairs(definition)[1], keep_space=True, any_case=False):
+            for ids, offsets in encoded(batch.column("text"), _encoder(definition), keep_space=True, any_case=False):
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(lists)), lists], names=["doc_id", "ids"])
                 row += len(lists)
@@ -145,12 +163,12 @@ def decode_documents(encoded_docs: DataFrame, definition: str) -> DataFrame:
     """Add ``text``, what ``ids`` stand for, to a table with ``doc_id`` and ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _pairs(definition)[0]
+        tokens = _decoder(definition)
         for batch in batches:
-            flat, edges = batch.column("ids").flatten().to_numpy().tolist(), [0]
+            flat, edges = batch.column("ids").flatten().to_numpy(), [0]
             for n in batch.column("ids").value_lengths().fill_null(0).to_pylist():
                 edges.append(edges[-1] + n)
-            texts = [pairs.decode(flat[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            texts = [tokens.decode(flat[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     kept = encoded_docs.select("doc_id", "ids")

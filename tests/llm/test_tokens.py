@@ -1,5 +1,6 @@
 """Token operators against the tokenizers library, on texts made up for the test."""
 
+import json
 import os
 import random
 import zlib
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm.bpe import BytePairs, decode_documents, encode_documents
+from quarry.llm.bpe import TokenTexts, decode_documents, encode_documents
 from quarry.llm.packing import pack_documents, piece_lengths
 from quarry.llm.token_store import build_seeds, find_document, find_slots, read_token_store, write_token_store
 from quarry.llm.wordhash import mix
@@ -47,10 +48,10 @@ def test_byte_pairs(spark, rows):
 
 def test_broken_characters_decode_like_the_library():
     stated = definition("byte_bpe_50k.json")
-    pairs, library, rng = BytePairs(stated), Tokenizer.from_str(stated), random.Random(1)
+    tokens, library, rng = TokenTexts(json.loads(stated)), Tokenizer.from_str(stated), random.Random(1)
     for _ in range(200):
         ids = rng.choices(range(300), k=12)
-        assert pairs.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert tokens.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_token_store(spark, rows, tmp_path):
