@@ -141,11 +141,18 @@ def _decoder(definition: str) -> TokenTexts:
     return TokenTexts(json.loads(definition))
 
 
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
+def _with_text(batch: pa.RecordBatch, definition: str) -> pa.RecordBatch:
+    tokens, flat = _decoder(definition), batch.column("ids").flatten().to_numpy()
+    ends = np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy()).tolist()
+    texts = [tokens.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends, strict=False)]
+    return batch.append_column("text", pa.array(texts, pa.string()))
+
+
+def encode_documents(docs: DataFrame, definition: str, *, round_trip: bool = False) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs`` (``doc_id``, ``text``); ``ids`` is an array of integers.
 
     ``definition`` is the JSON text of a tokenizer. A null or empty text has no ids. Repeated rows are
-    encoded each; other columns are not read.
+    encoded each; other columns are not read. With ``round_trip``, ``text`` is added, what the ids stand for.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,23 +160,19 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
             row = 0
             for ids, offsets in encoded(batch.column("text"), _encoder(definition), keep_space=True, any_case=False):
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(lists)), lists], names=["doc_id", "ids"])
+                part = pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(lists)), lists], names=["doc_id", "ids"])
+                yield _with_text(part, definition) if round_trip else part
                 row += len(lists)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>{', text string' * round_trip}")
 
 
 def decode_documents(encoded_docs: DataFrame, definition: str) -> DataFrame:
     """Add ``text``, what ``ids`` stand for, to a table with ``doc_id`` and ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _decoder(definition)
         for batch in batches:
-            flat, edges = batch.column("ids").flatten().to_numpy(), [0]
-            for n in batch.column("ids").value_lengths().fill_null(0).to_pylist():
-                edges.append(edges[-1] + n)
-            texts = [tokens.decode(flat[a:b].tolist()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
+            yield _with_text(batch, definition)
 
     kept = encoded_docs.select("doc_id", "ids")
     return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

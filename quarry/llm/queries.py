@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import decode_documents, encode_documents
+from quarry.llm.bpe import encode_documents
 from quarry.llm.exact_dedup import exact_groups
 from quarry.llm.jaccard_join import Join, jaccard_components
 from quarry.llm.language_id import identify_languages
@@ -77,8 +77,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded and decoded again: token counts and digests of the ids and of the text."""
-    definition = tokenizer_definition("byte_bpe_50k.json")
-    coded = decode_documents(encode_documents(load_table(spark, folder, "documents"), definition), definition)
+    coded = encode_documents(load_table(spark, folder, "documents"), tokenizer_definition("byte_bpe_50k.json"), round_trip=True)
     return coded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),

@@ -37,8 +37,10 @@ def rows():
 def test_byte_pairs(spark, rows):
     stated = definition("byte_bpe_50k.json")
     library = Tokenizer.from_str(stated)
-    found = decode_documents(encode_documents(spark.createDataFrame(rows, SCHEMA), stated), stated).collect()
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = encode_documents(table, stated, round_trip=True).collect()
     assert len(found) == len(rows)
+    assert sorted(decode_documents(encode_documents(table, stated), stated).collect()) == sorted(found)
     texts = {doc: text or "" for doc, text, _ in rows}
     for row in found:
         ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
