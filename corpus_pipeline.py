@@ -46,7 +46,10 @@ def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows with a number each that stays the same when they are read again."""
+    """Rows with a number each that stays the same when they are read again: the id, if no two share one."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("_row", F.col("doc_id"))
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline/rows")
 
 

@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -35,6 +35,8 @@ from quarry.llm.wordhash import LOWER_CASE, mix, slices, span_hashes, text_bytes
 
 BLOCK = 256
 BAND_GROWTH = 1.6
+# Share of a set's shingles that an unrelated set is taken to have too, for the cost model.
+COMMON = 0.001
 
 
 @dataclass(frozen=True)
@@ -62,22 +64,24 @@ def bands(largest: int) -> list[int]:
 
 
 def allocate(join: Join, sets: int, low: int, high: int) -> tuple[int, int]:
-    """``(exact, deletion)``: how many segments a band of sizes ``low``..``high`` is indexed with.
+    """``(exact, deletion)``: how many segments a band of sizes ``low``..``high`` is cut into.
 
-    The cost is the rows of the index plus the expected pairs among ``sets`` unrelated sets that
-    meet by chance: where both have nothing in an exact segment, or one shingle at most in a segment
+    The cost is the rows of the index plus the expected pairs among ``sets`` unrelated sets that meet
+    by chance: on a common shingle alone in its segment, or with one more on either side in a segment
     with its neighbourhood. Larger collections get fewer, larger segments.
     """
     need = join.difference(high + join.largest_partner(high)) + 1
     size, best = (low + high) / 2, None
     for deletion in sorted({round(need / 2 * k / 16) for k in range(17)}):
-        exact = need - 2 * deletion
-        if exact < 0:
-            continue
+        exact = max(need - 2 * deletion, 0)
+        for _ in range(8):  # segments with too few shingles to tell sets apart have to be made up for
+            each = high / max(exact + deletion, 1)
+            empty = math.exp(-each) * (exact + 2 * deletion * (1 + each))
+            exact = max(need - 2 * deletion + math.ceil(empty), 0)
         each = size / (exact + deletion)
         rows = exact + deletion * (1 + each)
         chance = exact * math.exp(-2 * each) + deletion * (math.exp(-each) * (1 + each)) ** 2
-        cost = rows + sets / 2 * chance
+        cost = rows + sets / 2 * chance * each * COMMON
         if best is None or cost < best[0]:
             best = cost, exact, deletion
     return best[1], best[2]
@@ -117,30 +121,42 @@ def _folded(bitmaps: list[np.ndarray]) -> np.ndarray:
 
 
 def index_keys(shingles: np.ndarray, starts: list[int], plan: list[tuple[int, int]], join: Join) -> np.ndarray:
-    """The keys under which a set is indexed; linked sets always share one."""
+    """The keys under which a set is indexed; linked sets always share one.
+
+    A set is indexed by the first segments that together need more differences to all disagree than it
+    can have with a linked set. A segment without shingles says nothing and is passed over; only a set
+    that has too few others is indexed by all segments, the empty ones included.
+    """
     size, found = len(shingles), []
     own = int(np.searchsorted(starts, size, "right")) - 1
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)))))
+    need = join.difference(size + join.largest_partner(size)) + 1
     for band in (own, own - 1):
         # A set also joins the band below if that band can hold a partner for it.
         if band < 0 or (band < own and size > join.largest_partner(starts[band + 1] - 1)):
             continue
         exact, deletion = plan[band]
         count = exact + deletion
-        ends = np.searchsorted((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), np.arange(count + 1, dtype=np.uint64))
-        segment = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
-        sums = total[ends[1:]] - total[ends[:-1]]
-        found.append(mix(sums + mix(segment)))
+        segments = (shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
+        ends = np.searchsorted(segments, np.arange(count + 1, dtype=np.uint64))
+        filled = np.diff(ends)
+        weight = np.cumsum(np.concatenate((2 * (filled[:deletion] > 1), filled[deletion:] > 0)))
+        thin = weight[-1] < need
+        used = count if thin else int(np.searchsorted(weight, need)) + 1
+        names = mix(np.arange(used, dtype=np.uint64) + np.uint64(band << 40))
+        sums = total[ends[1 : used + 1]] - total[ends[:used]]
+        found.append(mix(sums + names)[thin | (filled[:used] > 0)])
         if deletion:
-            spread = np.repeat(np.arange(deletion), np.diff(ends[: deletion + 1]))
-            one = mix(shingles[: len(spread)] + np.uint64(1))
-            found.append(mix(sums[spread] - one + mix(segment[spread])))
+            near = min(deletion, used)
+            of = np.repeat(np.arange(near), filled[:near])
+            left = sums[of] - mix(shingles[: len(of)] + np.uint64(1))
+            found.append(mix(left + names[of])[thin | (filled[of] > 1)])
     return np.unique(np.concatenate(found)).view(np.int64)
 
 
 def _described(join: Join, sets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, plan = [1], []
+        starts, plan, seen = [1], [], set()
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch.column(1), join.words):
@@ -148,11 +164,11 @@ def _described(join: Join, sets: int):
                     starts = bands(len(shingles))
                     plan = [allocate(join, sets, a, b - 1) for a, b in zip(starts, starts[1:], strict=False)]
                 spread = mix(shingles)
-                keys = index_keys(shingles, starts, plan, join) if len(shingles) else None
-                rows.append((
-                    len(shingles), int(spread.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(spread).view(np.int64)),
-                    keys, _parity(shingles).tobytes(),
-                ))
+                same = int(spread.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(spread).view(np.int64))
+                # Of equal sets, a task indexes one.
+                keys = index_keys(shingles, starts, plan, join) if len(shingles) and same not in seen else None
+                seen.add(same)
+                rows.append((len(shingles), *same, keys, _parity(shingles).tobytes()))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -283,23 +299,23 @@ def jaccard_components(docs: DataFrame, join: Join = Join()) -> DataFrame:
         "jaccard_join/nodes",
     )
 
-    own = sets.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    keys = own.select(F.explode("keys").alias("key"), "node")
-    shared = (
-        keys.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
-        .where("members > 1")
-    )
+    known = sets.select("row", "doc", *same).join(nodes, same)
+    keys = sets.select(F.explode("keys").alias("key"), "row")
+    # Rows of two numbers, so that one task can sort even a key that many near copies share.
+    holders = Window.partitionBy("key")
+    shared = keys.select(
+        F.count(F.lit(1)).over(holders).alias("members"), F.bit_xor(F.xxhash64("row")).over(holders).alias("who"), "row"
+    ).where("members > 1")
     # Near copies share many keys with the same members; those count as one group.
-    groups = keys.join(shared, "key").select("who", "members", "node").distinct()
+    groups = shared.distinct().join(known.select("row", "node"), "row").select("who", "members", "node").distinct()
     candidates = _in_blocks(groups, "who", "members").select("pair", "node")
-    near = _by_pair(candidates.join(own.select("node", "n_shingles", "bitmap"), "node"))
+    near = _by_pair(candidates.join(sets.select(F.col("row").alias("node"), "n_shingles", "bitmap"), "node"))
     families = connected_components(near.mapInArrow(_families(join), "node bigint, parent bigint"))
 
     members = families.unionByName(families.select(F.col("parent").alias("node"), "parent").distinct())
     sized = members.join(members.groupBy("parent").agg(F.count(F.lit(1)).alias("members")), "parent")
     blocks = _in_blocks(sized, "parent", "members")
-    known = nodes.join(sets.select(F.col("row").alias("node"), "doc"), "node").select("node", "doc", "sum", "copies")
-    texts = members.select("node").join(known, "node").join(docs.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
+    texts = members.select("node").join(known.where("row = node").select("node", "doc", "sum", "copies"), "node").join(docs.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
     compared = _by_pair(blocks.select("pair", "node", "block").join(texts.drop("doc", "_doc"), "node"))
     links = stored(compared.mapInArrow(_links(join), "node bigint, parent bigint, links bigint"), "jaccard_join/links")
 
