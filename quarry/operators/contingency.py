@@ -7,9 +7,8 @@ of the whole grid is ``min(row_total) * min(col_total) / n``. Row and column tot
 windows partitioned by each label, so no step gathers the table in one task and no grid
 of label pairs is built for the test.
 
-The complete grid (for expected counts per pair) is built by exploding the column labels,
-gathered into one list whose length is checked against ``MAX_LABELS``, next to each row
-label.
+The complete grid (for expected counts per pair) is the product of the two margins, which have
+one row for each label; its size is that of the answer.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from pyspark.sql import functions as F
 from quarry.operators.distributions import chi2_upper_tail
 from quarry.operators.scalars import row_scalar
 
-# Largest number of distinct labels accepted on the column side of a complete grid.
-MAX_LABELS = 10_000
-
 
 def frequencies(df: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """Long frequency table ``(metric, value, count)``; NULL is a value of its own.
@@ -59,25 +55,9 @@ def _grid(df: DataFrame, row: str, col: str) -> DataFrame:
     ``_col_total`` and ``_total``."""
     cells = cell_counts(df, row, col)
     columns = cells.groupBy(col).agg(F.sum("_n").alias("_col_total"))
-    gathered = columns.agg(
-        F.collect_list(F.struct(F.col(col).alias("label"), "_col_total")).alias("labels"),
-        F.sum("_col_total").alias("total"),
-    )
-    checked = gathered.select(
-        F.when(F.size("labels") <= MAX_LABELS, F.col("labels"))
-        .otherwise(F.raise_error(F.lit(f"more than {MAX_LABELS} labels in {col}")))
-        .alias("labels"),
-        "total",
-    )
-    info = row_scalar(checked)
     rows = cells.groupBy(row).agg(F.sum("_n").alias("_row_total"))
-    grid = rows.select(row, "_row_total", F.explode(info["labels"]).alias("_l")).select(
-        row,
-        F.col("_l.label").alias(col),
-        "_row_total",
-        F.col("_l._col_total").alias("_col_total"),
-        info["total"].alias("_total"),
-    )
+    total = row_scalar(cells.agg(F.sum("_n").alias("n")))["n"]
+    grid = rows.crossJoin(columns).withColumn("_total", total)
     return grid.join(cells, [row, col], "left").withColumn(
         "_n", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     )
@@ -97,7 +77,7 @@ def expected_counts(
     """Every label pair with ``observed``, ``expected = row total * column total / n`` and
     ``below_minimum = expected < minimum``."""
     grid = _grid(df, row, col)
-    expected = F.col("_row_total") * F.col("_col_total") / F.col("_total").cast("double")
+    expected = F.col("_row_total").cast("double") * F.col("_col_total") / F.col("_total")
     return grid.select(
         row,
         col,
@@ -137,7 +117,7 @@ def chi_square(
         }
     ).withColumn("_total", n.cast("double"))
     o = F.col("_n").cast("double")
-    e = F.col("_r") * F.col("_c") / F.col("_total")
+    e = F.col("_r").cast("double") * F.col("_c") / F.col("_total")
     rc = F.col("_r").cast("decimal(38,0)") * F.col("_c").cast("decimal(38,0)")
     summary = margins.agg(
         F.sum("_n").alias("n"),
@@ -169,7 +149,7 @@ def chi_square(
         grid_terms = None
         for r in ("_r_lo", "_r_hi"):
             for c in ("_c_lo", "_c_hi"):
-                ex = F.col(r) * F.col(c) / total
+                ex = F.col(r).cast("double") * F.col(c) / total
                 term = _excess(ex) ** 2 / ex
                 grid_terms = term if grid_terms is None else grid_terms + term
         empty_yates = F.when(F.col("_cells") == 4, F.lit(0.0)).otherwise(
@@ -180,7 +160,7 @@ def chi_square(
     else:
         statistic = plain
     chi2 = F.when(dof > 0, statistic).otherwise(F.lit(0.0))
-    low = F.coalesce(F.col("_r_lo") * F.col("_c_lo") / total < minimum, F.lit(False))
+    low = F.coalesce(F.col("_r_lo").cast("double") * F.col("_c_lo") / total < minimum, F.lit(False))
     return summary.select(
         chi2.alias("chi2"),
         dof.alias("dof"),

@@ -3,11 +3,10 @@
 Spark evaluates ``rank().over(Window.orderBy(x))`` by moving every row into one task. The
 operators here reach the same answers with work spread over many tasks:
 
-1. Up to ``rows_per_bucket`` rows, one window task computes the running totals directly.
-2. Above that, Spark's range partitioner splits the rows into ordered buckets (bounds come
-   from its own sample, for any number of buckets). The bucketed rows are pinned, so every
-   row keeps its bucket: a new evaluation would sample again and could move the bounds.
-3. Per-bucket totals (one row per bucket) are prefix-summed and broadcast back, and a window
+1. Spark's range partitioner splits the rows into ordered buckets (bounds come from its own
+   sample, for any number of buckets). The bucketed rows are pinned, so every row keeps its
+   bucket: a new evaluation would sample again and could move the bounds.
+2. Per-bucket totals (one row per bucket) are prefix-summed and broadcast back, and a window
    partitioned by bucket finishes the running total inside each bucket.
 
 Callers pass orderings that are unique per row: ranks work on one row per distinct value
@@ -26,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.sizing import BROADCAST_ROWS, broadcast_if_small
+from quarry.operators.sizing import broadcast_if_small
 from quarry.workspace import ensure_checkpoint_dir
 
 ROWS_PER_BUCKET = 2_000_000
@@ -92,15 +91,6 @@ def prefix_sums(
         df, count = pin(df)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
 
-    if count <= rows_per_bucket:
-        # At most rows_per_bucket rows: one task takes them all and the running total is
-        # the whole answer; no offsets are needed.
-        within = F.sum(w).over(
-            Window.partitionBy(F.lit(0))
-            .orderBy(*sort_columns(keys))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return df.withColumn(out, F.coalesce(within, F.lit(0)).cast("bigint"))
     buckets = max(2, min(max_buckets, math.ceil(count / max(rows_per_bucket, 1))))
     ranged = df.repartitionByRange(buckets, *sort_columns(keys)).withColumns(
         {"_bucket": F.spark_partition_id(), "_w": w}
@@ -193,8 +183,7 @@ def row_positions(
 ) -> tuple[DataFrame, int]:
     """1-based position of every row in the total order (keys should be unique).
 
-    The input is counted where it stands rather than copied; up to ``rows_per_bucket`` rows,
-    the last pass reads only the columns the caller finally uses.
+    All columns of ``df`` are moved and stored once, so callers select what they need first.
     """
     n = df.count()
     positioned = prefix_sums(df, order, out="_before", count=n, rows_per_bucket=rows_per_bucket)
@@ -237,8 +226,7 @@ def exact_percentiles(
     sums, so no task ever holds every distinct value. NULL when a column has no values.
 
     ``rows``, the row count of ``df`` when the caller knows it, bounds the per-value table
-    by ``rows`` times the number of columns; when that bound fits one bucket the counts are
-    not materialised first.
+    by ``rows`` times the number of columns, and the counts need not be materialised first.
     """
     names = list(columns.items())
     long = df.select(
@@ -254,7 +242,7 @@ def exact_percentiles(
     counts = long.where(F.col("_x").isNotNull()).groupBy("_m", "_x").agg(
         F.count(F.lit(1)).alias("_t")
     )
-    if rows is not None and rows * len(names) <= rows_per_bucket:
+    if rows is not None:
         distinct = rows * len(names)
     else:
         counts, distinct = pin(counts)
@@ -316,16 +304,11 @@ def grouped_percentile(
     )
     counts, distinct = pin(counts)
     sizes = counts.groupBy("_g").agg(F.sum("_t").alias("_n"))
-    # There are no more groups than (group, value) counts; that bound serves for the
-    # bucket and broadcast decisions unless it is too large for either.
-    if distinct <= min(rows_per_bucket, BROADCAST_ROWS):
-        groups = distinct
-    else:
-        sizes, groups = pin(sizes)
+    # There are no more groups than (group, value) counts.
     offsets = prefix_sums(
-        sizes, ["_g"], weight="_n", out="_base", count=groups, rows_per_bucket=rows_per_bucket
+        sizes, ["_g"], weight="_n", out="_base", count=distinct, rows_per_bucket=rows_per_bucket
     )
-    offsets = broadcast_if_small(offsets.select(F.col("_g").alias("_og"), "_n", "_base"), groups)
+    offsets = broadcast_if_small(offsets.select(F.col("_g").alias("_og"), "_n", "_base"), distinct)
     cum = prefix_sums(counts, ["_g", "_x"], weight="_t", count=distinct, rows_per_bucket=rows_per_bucket)
     cum = cum.join(offsets, cum["_g"].eqNullSafe(offsets["_og"])).drop("_og")
     position = F.lit(q) * (F.col("_n") - 1)

@@ -54,25 +54,20 @@ def _weighted_ranks(
 ):
     """Value ranks where each (group, value) cell contributes its count.
 
-    Also returns an upper bound on the number of distinct values: the cell count when that
-    fits one bucket (the per-value table is then not materialised), else the exact count.
+    Also returns an upper bound on the number of distinct values, the cell count.
     """
     per_value = cells.groupBy(value).agg(F.sum("_c").alias("ties"))
-    if cell_count <= rows_per_bucket:
-        distinct = cell_count
-    else:
-        per_value, distinct = pin(per_value)
     ranked = prefix_sums(
         per_value,
         [Key(value, descending)],
         weight="ties",
-        count=distinct,
+        count=cell_count,
         rows_per_bucket=rows_per_bucket,
     )
     ranked = ranked.withColumn("rank_min", F.col("cum_before") + 1).withColumn(
         "rank_avg", F.col("cum_before") + (F.col("ties") + 1) / 2.0
     )
-    return ranked, distinct
+    return ranked, cell_count
 
 
 def kruskal_wallis(

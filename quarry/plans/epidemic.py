@@ -325,6 +325,8 @@ def exploration_run(
         "deaths_by_country": deaths_by_country(cases),
         "continent_peak_deaths": continent_peak_deaths(cases),
         "global_totals": global_totals(cases),
+        "rolling_vaccinations": rolling_vaccinations(cases, vaccinations),
+        "vaccinated_percentage": vaccinated_percentage(cases, vaccinations),
     }
     replace_tables(results, target)
     staged = stage_table(
@@ -350,7 +352,10 @@ def dashboard_extract(cases: DataFrame, target: str) -> DataFrame:
         },
         target,
     )
-    return written["infection_timeline"]
+    # Several files have no order among them, so the rows are sorted as they are read.
+    return written["infection_timeline"].orderBy(
+        F.col("percent_population_infected").desc_nulls_last(), "location", "date"
+    )
 
 
 # Jobs over a folder of tables -------------------------------------------------------------

@@ -37,6 +37,7 @@ TEMPO_LABELS = [label for _, _, label in TEMPO_BANDS]
 CATCH_ALL = "160+ bpm"
 
 # Quartile labels for tiles 1 to 4 of streams in descending order.
+QUARTILE_PERCENTS = ("energy", "danceability", "valence", "acousticness", "liveness", "instrumentalness")
 QUARTILE_LABELS = [
     "Upper Quartile",
     "Second Interquartile Range",
@@ -92,7 +93,7 @@ def feature_correlations(tracks: DataFrame) -> DataFrame:
 def quartile_profile(tracks: DataFrame, **ordering) -> DataFrame:
     """Mean features and streams per quartile of streams (descending, ties by track_id)."""
     tiled = ntile(
-        tracks,
+        tracks.select("track_id", "streams", "bpm", *[f"{name}_percent" for name in QUARTILE_PERCENTS]),
         4,
         [Key("streams", descending=True), Key("track_id")],
         out="tile",

@@ -11,6 +11,7 @@ attached as scalar subqueries, so no stage gathers all rows in one task.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -281,8 +282,10 @@ def sentiment_study_run(
     low performers and the chi-square result under ``target``, warns when an expected count
     is below 5, exports the scored rows as CSV, and returns the scored rows.
     """
-    videos, malformed = read_csv(spark, csv_path, VIDEO_SCHEMA)
+    rows, malformed = read_csv(spark, csv_path, VIDEO_SCHEMA)
     replace_table(malformed, f"{target}/malformed_lines")
+    # Stored first: a later step that reads a few columns of a line cannot see that another is bad.
+    videos = replace_table(rows, f"{target}/videos")
     scored = replace_table(high_performers(videos, q), f"{target}/scored")
     written = replace_tables(
         {
@@ -295,7 +298,7 @@ def sentiment_study_run(
     test = written["chi_square"]
     if test.first()["low_expected"]:
         log.warning("an expected count is below 5; the chi-square approximation may be poor")
-    export = f"{target}/scored_csv/{spark.sparkContext.applicationId}-{id(scored):x}"
+    export = f"{target}/scored_csv/{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
     write_csv(scored, export)
     return scored
 
@@ -396,12 +399,16 @@ def engagement_study_run(videos: DataFrame, target: str) -> DataFrame:
             "metric_histograms": metric_histograms(videos),
             "duration_segments": duration_segments(videos),
             "duration_rank_sums": duration_rank_sums(videos),
+            # The test ranks only videos that have both a length category and views.
+            "tested_rank_sums": duration_rank_sums(
+                videos.where(length_category().isNotNull() & F.col("video_view_count").isNotNull())
+            ),
         },
         target,
     )
     second = replace_tables(
         {
-            "duration_kruskal": kruskal_from_rank_sums(first["duration_rank_sums"]),
+            "duration_kruskal": kruskal_from_rank_sums(first["tested_rank_sums"]),
             "verified_engagement": verified_engagement(videos),
         },
         target,

@@ -8,6 +8,7 @@ Old versions stay until the owner of the folder removes them.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -46,10 +47,13 @@ def replace_tables(tables: dict[str, DataFrame], location: str) -> dict[str, Dat
 
 
 def current_table(spark: SparkSession, location: str) -> DataFrame:
-    """The newest complete version of the table at ``location``."""
-    versions = spark.read.parquet(location)
-    latest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).drop("version")
+    """The newest version of the table at ``location``, also when that has no rows.
+
+    A plain read of ``location`` would return the rows of all versions together.
+    """
+    files = spark.read.parquet(location).inputFiles()
+    latest = max(re.search(r"/version=([^/]+)/[^/]*$", file)[1] for file in files)
+    return spark.read.parquet(f"{location.rstrip('/')}/version={latest}")
 
 
 def stage_table(df: DataFrame, location: str, schema: StructType) -> DataFrame:

@@ -1,9 +1,8 @@
 """Named Parquet tables in a folder, one ``<name>.parquet`` per table.
 
-The study tables are read under declared schemas: no job is spent inferring a schema from
-the files, and a table whose stored columns drift from what the studies expect fails at the
-scan instead of deep inside a query. The import audits read the stored schema instead, since
-reporting it is their purpose.
+The study tables are read under declared schemas. A table that lacks a column which the studies
+expect fails when it is first loaded, where Spark alone would read the column as NULL. The import
+audits read the stored schema instead, since reporting it is their purpose.
 """
 
 from __future__ import annotations
@@ -51,6 +50,10 @@ DECLARED_SCHEMAS = {
 }
 
 
+# Tables whose stored columns were compared with the declared ones.
+_complete: set[str] = set()
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -62,10 +65,16 @@ def load_table(spark: SparkSession, folder: str, name: str, *, declared: bool =
     Study tables are read under their declared schema unless ``declared`` is false; other
     names are read with the schema stored in the files.
     """
-    reader = spark.read
-    if declared and name in DECLARED_SCHEMAS:
-        reader = reader.schema(DECLARED_SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if not declared or name not in DECLARED_SCHEMAS:
+        return spark.read.parquet(path)
+    table = spark.read.schema(DECLARED_SCHEMAS[name]).parquet(path)
+    if path not in _complete:
+        missing = set(table.columns) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+        _complete.add(path)
+    return table
 
 
 def load_tables(

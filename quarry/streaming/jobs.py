@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 from quarry.functions.columns import is_malformed_count, local_day, parse_count
 from quarry.plans.video import METRICS, VIDEO_SCHEMA
 from quarry.streaming.changelog import latest_rows, read_log, write_batch
+from quarry.sources.tables import table_path
 from quarry.workspace import workspace
 
 CASES_SCHEMA = StructType(
@@ -274,7 +275,7 @@ def case_reports_ingest(
 def _stream_job(fn, name: str, job: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
         target = workspace(spark, job, f"{folder}/{name}")
-        return fn(spark, folder, target, pattern=f"{name}.parquet")
+        return fn(spark, table_path(folder, name), target)
 
     run.__name__ = f"{job}_job"
     run.__doc__ = f"{fn.__doc__}\n\nReads ``{name}.parquet`` of ``folder`` as a stream."

@@ -48,9 +48,9 @@ def test_ordering_buckets_come_from_range_partitioning(spark):
 
     df = spark.range(500).select("id", (F.col("id") % 37).alias("v"))
     many = _plan(ntile(df, 4, [Key("v"), Key("id")], rows_per_bucket=50))
-    one = _plan(ntile(df, 4, [Key("v"), Key("id")]))
-    # One bucket: a single window, no bucket column and no offsets.
-    assert "_bucket" not in one and "BroadcastExchange" not in one
+    few = _plan(ntile(df, 4, [Key("v"), Key("id")]))
+    # Small tables take the same steps as large ones.
+    assert "_bucket" in few and "BroadcastExchange" in few
     # Many buckets: the range-partitioned rows are pinned (read back as an existing RDD), the
     # running sums are a window partitioned by bucket, and the offsets are broadcast.
     assert "Scan ExistingRDD" in many and "hashpartitioning(_bucket" in many
