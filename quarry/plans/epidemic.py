@@ -306,6 +306,27 @@ def staged_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
+def vaccination_coverage(vaccinations: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per country: people vaccinated at least once and fully, also as a percentage of population."""
+    population = (
+        cases.where(F.col("continent").isNotNull()).groupBy("location").agg(F.max("population").alias("population"))
+    )
+    reached = vaccinations.where(F.col("continent").isNotNull()).groupBy("location").agg(
+        F.max("people_vaccinated").alias("people_vaccinated"),
+        F.max("people_fully_vaccinated").alias("people_fully_vaccinated"),
+        F.min(F.when(F.col("people_vaccinated") > 0, F.col("date"))).alias("first_vaccination_date"),
+    )
+    return (
+        reached.join(population, "location", "left")
+        .select(
+            "location", "population", "people_vaccinated", "people_fully_vaccinated", "first_vaccination_date",
+            percentage("people_vaccinated", "population").alias("vaccinated_percentage"),
+            percentage("people_fully_vaccinated", "population").alias("fully_vaccinated_percentage"),
+        )
+        .orderBy(F.col("vaccinated_percentage").desc_nulls_last(), "location")
+    )
+
+
 def exploration_run(
     spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, target: str
 ) -> DataFrame:
@@ -369,6 +390,10 @@ def _vaccinations(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "epi_vaccinations")
 
 
+def vaccination_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return vaccination_coverage(_vaccinations(spark, folder), _cases(spark, folder))
+
+
 def country_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return country_rows(_cases(spark, folder))
 
@@ -584,3 +609,15 @@ SELECT location, date, new_cases, avg_new_cases_7d,
 FROM s WINDOW w AS (PARTITION BY location ORDER BY date)
 ORDER BY location, date
 """
+
+VACCINATION_COVERAGE_SQL = """
+SELECT v.location, p.population, v.people_vaccinated, v.people_fully_vaccinated, v.first_vaccination_date,
+       CAST(v.people_vaccinated AS DOUBLE) / nullif(p.population, 0) * 100 AS vaccinated_percentage,
+       CAST(v.people_fully_vaccinated AS DOUBLE) / nullif(p.population, 0) * 100 AS fully_vaccinated_percentage
+FROM (SELECT location, max(people_vaccinated) AS people_vaccinated,
+             max(people_fully_vaccinated) AS people_fully_vaccinated,
+             min(CASE WHEN people_vaccinated > 0 THEN date END) AS first_vaccination_date
+      FROM epi_vaccinations WHERE continent IS NOT NULL GROUP BY location) v
+LEFT JOIN (SELECT location, max(population) AS population FROM epi_cases
+           WHERE continent IS NOT NULL GROUP BY location) p ON v.location = p.location
+"""

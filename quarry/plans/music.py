@@ -11,7 +11,9 @@ so an artist with very many entries is collapsed before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import band_order, percentage, range_bucket
@@ -173,8 +175,24 @@ def feature_outliers(tracks: DataFrame, threshold: float = 1.5) -> DataFrame:
 def bpm_outlier_report(tracks: DataFrame, threshold: float = 1.5) -> DataFrame:
     """Tracks whose bpm z-score (sample, over all rows) exceeds ``threshold`` in absolute
     value, with the artist's tempo band count and signed z-scores of streams and bpm."""
+    return _tempo_report(tracks, F.abs(F.col("z_score_bpm")) > threshold)
+
+
+# Titles that the tempo study looks up by default.
+NAMED_TITLES = (
+    "Sugar", "Lemon", "Winter", "Cherry", "Midnight", "Ocean", "Gold", "Echo", "Paper", "Arrow", "Storm"
+)
+
+
+def named_tracks(tracks: DataFrame, titles: Sequence[str] = NAMED_TITLES) -> DataFrame:
+    """Tracks with one of the exact ``titles``, with the columns of the outlier report."""
+    return _tempo_report(tracks, F.col("track_name").isin(*titles))
+
+
+def _tempo_report(tracks: DataFrame, chosen: Column) -> DataFrame:
+    """Chosen tracks by bpm; z-scores are taken over all tracks."""
     scored = zscores(tracks, {"z_score_streams": "streams", "z_score_bpm": "bpm"})
-    outliers = scored.where(F.abs(F.col("z_score_bpm")) > threshold).select(
+    outliers = scored.where(chosen).select(
         "track_id", "artist_name", "track_name", "bpm", "streams", "z_score_streams", "z_score_bpm"
     )
     bands = artist_band_counts(tracks).select("artist_name", "bpm_bucket_count")
@@ -318,6 +336,10 @@ def release_year_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return release_year_profile(_tracks(spark, folder))
 
 
+def named_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return named_tracks(load_table(spark, folder, "tracks"))
+
+
 def streams_by_tempo_job(spark: SparkSession, folder: str) -> DataFrame:
     return streams_by_tempo(_tracks(spark, folder))
 
