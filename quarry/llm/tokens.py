@@ -18,7 +18,9 @@ import pyarrow as pa
 from quarry.llm.wordhash import IS_SPACE, LOWER_CASE, slices, span_hashes, text_bytes
 
 # A worker forgets its words when it has seen more than this.
-MOST_WORDS = 2_000_000
+MOST_WORDS = 1_000_000
+# The tokenizers library keeps much about each word until a call ends, so a call gets this many.
+WORDS_PER_CALL = 4_096
 # White space other than the six ASCII characters, in UTF-8.
 RARE_SPACE = re.compile(
     b"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
@@ -127,7 +129,12 @@ def word_tokenizer(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return WordCache(lambda words: [x.ids for x in tokenizer.encode_batch(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        parts = (words[k : k + WORDS_PER_CALL] for k in range(0, len(words), WORDS_PER_CALL))
+        return [x.ids for part in parts for x in tokenizer.encode_batch(part, add_special_tokens=False)]
+
+    return WordCache(encode)
 
 
 def document_ids(column: pa.Array, definition: str, end_id: int) -> Iterator[np.ndarray]:
