@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from quarry.llm.tokens import document_ids
 from quarry.llm.wordhash import mix
 
-IDS_PER_SHARD = 1 << 20
+# Small enough that the JVM does not treat a shard as a huge object.
+IDS_PER_SHARD = 1 << 16
 KEYS_PER_BUCKET = 3
 TRIES = 64
 
