@@ -23,11 +23,12 @@ TABLES = (
     "aircraft_models",
     "seats",
 )
+JOURNEY_TABLES = ("journey_flights", "journey_legs")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLES + JOURNEY_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
