@@ -144,7 +144,7 @@ def boarding_counts(
     )
     changes = f"{target}/changes"
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, changes, batch_id)
+        lambda df, batch_id: write_batch(df, changes, batch_id, ["flight_id"])
     )
     _run(writer, f"{target}/checkpoint")
     return latest_rows(spark, changes, ["flight_id"], BOARDED_RESULT)
@@ -164,7 +164,7 @@ def booking_revenue(
     )
     changes = f"{target}/changes"
     writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, changes, batch_id)
+        lambda df, batch_id: write_batch(df, changes, batch_id, ["date"])
     )
     _run(writer, f"{target}/checkpoint")
     return latest_rows(spark, changes, ["date"], REVENUE_RESULT)
@@ -188,23 +188,26 @@ def video_histograms(
     counts = tagged.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("count"))
     changes = f"{target}/changes"
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, changes, batch_id)
+        lambda df, batch_id: write_batch(df, changes, batch_id, ["metric", "value"])
     )
     _run(writer, f"{target}/checkpoint")
     return latest_rows(spark, changes, ["metric", "value"], HISTOGRAM_RESULT)
 
 
 def _refresh_running_totals(batch: DataFrame, batch_id: int, daily: str, totals: str) -> None:
-    """Log the batch's new days, then recompute running totals of the locations it touched."""
-    spark = batch.sparkSession
-    write_batch(batch, daily, batch_id)
-    touched = batch.select("location").distinct()
+    """Log the batch's new days, then the running totals that they change.
+
+    These are the totals of the same locations from their earliest new day on.
+    """
+    key = ["location", "date"]
+    touched = write_batch(batch, daily, batch_id, key).groupBy("location").agg(
+        F.min("date").alias("_from")
+    )
     history = (
-        read_log(spark, daily, DAILY_DOSES)
-        .where(F.col("batch") <= batch_id)
+        read_log(batch.sparkSession, daily, DAILY_DOSES, batch_id)
         .drop("batch")
-        .join(touched, "location", "left_semi")
-        .dropDuplicates(["location", "date"])
+        .join(touched, "location")
+        .dropDuplicates(key)
     )
     frame = (
         Window.partitionBy("location")
@@ -215,7 +218,8 @@ def _refresh_running_totals(batch: DataFrame, batch_id: int, daily: str, totals:
         "rolling_vaccinations",
         F.coalesce(F.sum("new_vaccinations").over(frame), F.lit(0)).cast("bigint"),
     )
-    write_batch(rolled, totals, batch_id)
+    changed = rolled.where((F.col("date") >= F.col("_from")) | F.col("date").isNull()).drop("_from")
+    write_batch(changed, totals, batch_id, key)
 
 
 def rolling_vaccinations(
@@ -273,12 +277,15 @@ def case_reports_ingest(
 
 
 def _stream_job(fn, name: str, job: str):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        target = workspace(spark, job, f"{folder}/{name}")
+    def run(spark: SparkSession, folder: str, state: str = "") -> DataFrame:
+        target = workspace(spark, job, f"{folder}/{name}" + (f"#{state}" if state else ""))
         return fn(spark, table_path(folder, name), target)
 
     run.__name__ = f"{job}_job"
-    run.__doc__ = f"{fn.__doc__}\n\nReads ``{name}.parquet`` of ``folder`` as a stream."
+    run.__doc__ = (
+        f"{fn.__doc__}\n\nReads ``{name}.parquet`` of ``folder`` as a stream, "
+        "going on from earlier runs with the same ``state`` name."
+    )
     return run
 
 

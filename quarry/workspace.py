@@ -19,7 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
-            return current.rstrip("/")
+            # Spark adds a folder of its own for each session; streams need the same one again.
+            return current.rstrip("/").rsplit("/", 1)[0]
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(

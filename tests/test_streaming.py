@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import local_day, parse_count
 from quarry.plans import airline as A
 from quarry.plans import video as V
+from quarry.streaming import changelog
 from quarry.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -130,3 +131,38 @@ def test_table_jobs_read_table_files(spark, small_dir):
     result = S.boarding_counts_job(spark, small_dir)
     expected = A.boarded_per_flight(spark.read.parquet(f"{small_dir}/boarding_passes.parquet"))
     assert result.count() == expected.count()
+
+
+def test_log_is_read_from_its_last_whole_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FULL_EVERY", 4)
+    log, schema = str(tmp_path / "log"), S.BOARDED_RESULT
+    expected = {}
+    for batch in range(10):
+        rows = [(flight, batch * 10 + flight, 1) for flight in (0, batch % 3 + 1)]
+        expected |= {flight: boarded for flight, boarded, _ in rows}
+        written = spark.createDataFrame(rows, schema).coalesce(1)
+        changelog.write_batch(written, log, batch, ["flight_id"])
+        if batch == 7:  # the same batch again, as after a crash
+            changelog.write_batch(written, log, batch, ["flight_id"])
+    result = changelog.latest_rows(spark, log, ["flight_id"], schema)
+    assert {r.flight_id: r.boarded for r in result.collect()} == expected
+    assert changelog.read_log(spark, log, schema).agg(F.min("batch")).first()[0] == 7
+    assert changelog.read_log(spark, log, schema, 6).agg(F.min("batch"), F.max("batch")).first() == (3, 6)
+
+
+def test_daily_reports_rewrite_only_later_days(spark, tmp_path):
+    """Made-up reports, one day at a time: stored totals grow with the days, not with their square."""
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    for day in range(1, 5):
+        rows = spark.sql(f"SELECT 'Here' AS location, DATE '2021-01-0{day}' AS date, '5' AS new_vaccinations")
+        _land(rows, source, f"day{day}")
+        result = S.rolling_vaccinations(spark, source, target)
+    assert sorted(r.rolling_vaccinations for r in result.collect()) == [5, 10, 15, 20]
+    assert spark.read.parquet(f"{target}/totals").count() == 4
+
+
+def test_another_state_name_starts_afresh(spark, tiny_dir):
+    first = S.booking_revenue_job(spark, tiny_dir, "one")
+    second = S.booking_revenue_job(spark, tiny_dir, "two")
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert first.count() == second.count() > 0
