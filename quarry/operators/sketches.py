@@ -7,8 +7,10 @@ sketches are shuffled.
 from __future__ import annotations
 
 import bisect
+import math
 from collections.abc import Mapping
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +38,6 @@ def approx_percentiles(
     ).select("_s.metric", "_s.value")
 
 
-def _count_below(value: Column, cuts: list, counts: list[int]) -> Column:
-    """Binary search: ``counts[i]`` for the largest ``cuts[i] < value``, else 0."""
-
-    def search(lo: int, hi: int) -> Column:
-        # Invariant: the answer index lies in [lo - 1, hi].
-        if lo > hi:
-            return F.lit(counts[hi] if hi >= 0 else 0)
-        mid = (lo + hi) // 2
-        return F.when(value > F.lit(cuts[mid]), search(mid + 1, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(cuts) - 1)
-
-
 def approx_percent_rank(
     df: DataFrame,
     value: str,
@@ -61,18 +50,21 @@ def approx_percent_rank(
     strictly below it, within ``1 / points + 1 / accuracy``, and monotone in the value.
 
     ``points`` quantiles from one sketch are brought to the driver (a bounded list) and
-    turned into a literal binary search, evaluated per row with no join and no shuffle.
+    searched for each row, with no join and no shuffle. Values are compared as doubles.
     """
     probabilities = [j / points for j in range(1, points + 1)]
     quantiles = df.agg(F.percentile_approx(F.col(value), probabilities, accuracy)).first()[0]
     rows = df.where(F.col(value).isNotNull())
     if not quantiles:
         return rows.withColumn(out, F.lit(None).cast("double"))
-    distinct = sorted(set(quantiles))
-    ordered = sorted(quantiles)
-    at_or_below = [bisect.bisect_right(ordered, d) for d in distinct]
-    below = _count_below(F.col(value), distinct, at_or_below)
-    return rows.withColumn(out, below.cast("double") / float(points))
+    ordered = sorted(map(float, quantiles))
+    distinct = sorted(set(ordered))
+    at_or_below = [0, *[bisect.bisect_right(ordered, d) / points for d in distinct]]
+    # A bucket includes its lower edge, so edges lie just above the quantiles.
+    edges = [math.nextafter(d, math.inf) for d in distinct]
+    buckets = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_value", outputCol="_bucket")
+    placed = buckets.transform(rows.withColumn("_value", F.col(value).cast("double")))
+    return placed.withColumn(out, F.get(F.lit(at_or_below), F.col("_bucket").cast("int"))).drop("_value", "_bucket")
 
 
 def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import local_day, safe_ratio, strip_space
+from quarry.operators.ordering import pin
 from quarry.operators.profiling import catalog_profile, null_profile
 from quarry.operators.sketches import approx_distinct
 from quarry.sources.staging import replace_tables
@@ -75,25 +76,22 @@ def legs_per_flight(ticket_flights: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def average_fare(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
-    """Mean leg fare per (aircraft_code, fare_conditions)."""
+def fares_by_model(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Leg rows, exact fare sum and non-NULL fare count per (aircraft_code, fare_conditions)."""
     legs = legs_per_flight(ticket_flights, "fare_conditions")
     joined = legs.join(flights.select("flight_id", "aircraft_code"), "flight_id")
-    grouped = joined.groupBy("aircraft_code", "fare_conditions").agg(
-        F.sum("fare_sum").alias("_sum"), F.sum("fares").alias("_n")
-    )
-    return grouped.select(
-        "aircraft_code",
-        "fare_conditions",
-        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).cast("double").alias("avg_amount"),
+    return joined.groupBy("aircraft_code", "fare_conditions").agg(
+        *[F.sum(c).alias(c) for c in ("legs", "fare_sum", "fares")]
     )
 
 
-def revenue_per_ticket(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
-    """Per aircraft code: leg count, exact revenue and revenue per leg."""
-    legs = legs_per_flight(ticket_flights)
-    joined = legs.join(flights.select("flight_id", "aircraft_code"), "flight_id")
-    grouped = joined.groupBy("aircraft_code").agg(
+def _mean_fares(totals: DataFrame) -> DataFrame:
+    mean = F.when(F.col("fares") > 0, F.col("fare_sum") / F.col("fares")).cast("double")
+    return totals.select("aircraft_code", "fare_conditions", mean.alias("avg_amount"))
+
+
+def _model_revenue(totals: DataFrame) -> DataFrame:
+    grouped = totals.groupBy("aircraft_code").agg(
         F.sum("legs").cast("bigint").alias("ticket_count"),
         F.sum("fare_sum").cast(MONEY).alias("total_revenue"),
     )
@@ -102,6 +100,16 @@ def revenue_per_ticket(ticket_flights: DataFrame, flights: DataFrame) -> DataFra
     )
 
 
+def average_fare(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Mean leg fare per (aircraft_code, fare_conditions)."""
+    return _mean_fares(fares_by_model(ticket_flights, flights))
+
+
+def revenue_per_ticket(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per aircraft code: leg count, exact revenue and revenue per leg."""
+    return _model_revenue(fares_by_model(ticket_flights, flights))
+
+
 def boarded_per_flight(boarding_passes: DataFrame) -> DataFrame:
     """Distinct boarding rows per flight (exact rescans count once)."""
     return boarding_passes.distinct().groupBy("flight_id").agg(
@@ -267,7 +275,8 @@ def operations_run(
     ``target``; returns per-aircraft occupancy with projected turnover."""
     airline = {name: tables[name] for name in AIRLINE_TABLES}
     rates = occupancy(tables["boarding_passes"], tables["flights"], tables["seats"])
-    revenue = revenue_per_ticket(tables["ticket_flights"], tables["flights"])
+    # Fares and revenue come from the same few rows, so the legs are read once for both.
+    fares, _ = pin(fares_by_model(tables["ticket_flights"], tables["flights"]))
     written = replace_tables(
         {
             "catalog_profile": catalog_profile(spark, airline),
@@ -275,8 +284,8 @@ def operations_run(
             "large_aircraft": large_aircraft(tables["seats"]),
             "daily_tickets": daily_tickets(tables["tickets"], tables["bookings"]),
             "daily_revenue": daily_revenue(tables["bookings"]),
-            "average_fare": average_fare(tables["ticket_flights"], tables["flights"]),
-            "occupancy_uplift": occupancy_uplift(rates, revenue, factor),
+            "average_fare": _mean_fares(fares),
+            "occupancy_uplift": occupancy_uplift(rates, _model_revenue(fares), factor),
         },
         target,
     )

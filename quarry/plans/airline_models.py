@@ -112,15 +112,18 @@ def dynamic_pricing(
     tickets: DataFrame,
     bookings: DataFrame,
     sensitivity: float = 0.25,
+    lead_sensitivity: float = 0.1,
 ) -> DataFrame:
     """Fares that follow demand, per flight and fare class.
 
     Demand on a flight is its legs sold in the class relative to the mean of flights on the
     same route and class (``demand_index``), and how early they were booked
-    (``avg_lead_days``, booking day to scheduled departure day). The base fare is the mean
-    fare of the route and class; ``dynamic_fare = base_fare * (1 + sensitivity *
-    (demand_index - 1))``, never below zero, and NULL when the route and class have no known
-    fare. Routes are directed airport pairs.
+    (``avg_lead_days``, booking day to scheduled departure day) relative to the same flights'
+    mean. The base fare is the mean fare of the route and class; ``dynamic_fare = base_fare *
+    (1 + sensitivity * (demand_index - 1) + lead_sensitivity * (lead days / mean lead days -
+    1))``, never below zero, and NULL when the route and class have no known fare. Unknown
+    lead days, or a mean that is not positive, leave the fare to the legs sold. Routes are
+    directed airport pairs.
     """
     booked = tickets.select("ticket_no", "book_ref").join(booking_days(bookings), "book_ref")
     legs = ticket_flights.join(booked.select("ticket_no", "date"), "ticket_no", "left")
@@ -136,15 +139,20 @@ def dynamic_pricing(
         "arrival_airport",
         F.unix_date(F.col("scheduled_departure").try_cast("date")).alias("_departure_day"),
     )
-    joined = per_flight.join(route, "flight_id")
+    joined = per_flight.join(route, "flight_id").withColumn(
+        "avg_lead_days", F.col("_departure_day") - F.col("_book_day")
+    )
     keys = ["departure_airport", "arrival_airport", "fare_conditions"]
     per_route = joined.groupBy(*keys).agg(
         F.avg("legs").alias("_mean_legs"),
+        F.avg("avg_lead_days").alias("_mean_lead"),
         (F.sum("fare_sum") / F.sum("fares")).cast("double").alias("base_fare"),
     )
     priced = joined.join(per_route, keys)
     demand = F.col("legs") / F.col("_mean_legs")
-    fare = F.col("base_fare") * (1 + sensitivity * (demand - 1))
+    early = F.when(F.col("_mean_lead") > 0, F.col("avg_lead_days") / F.col("_mean_lead") - 1)
+    change = sensitivity * (demand - 1) + lead_sensitivity * F.coalesce(early, F.lit(0.0))
+    fare = F.col("base_fare") * (1 + change)
     return priced.select(
         "flight_id",
         "departure_airport",
@@ -154,7 +162,7 @@ def dynamic_pricing(
         F.when(F.col("fares") > 0, F.col("fare_sum") / F.col("fares")).cast("double").alias(
             "avg_fare"
         ),
-        (F.col("_departure_day") - F.col("_book_day")).alias("avg_lead_days"),
+        "avg_lead_days",
         demand.alias("demand_index"),
         "base_fare",
         # NULL when the route and class have no known fare (greatest would skip the NULL).

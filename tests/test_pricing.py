@@ -27,6 +27,7 @@ joined AS (
 ),
 routes AS (
     SELECT departure_airport, arrival_airport, fare_conditions, avg(legs) AS mean_legs,
+           avg(departure_day - book_day) AS mean_lead,
            CAST(sum(fare_sum) AS DOUBLE) / NULLIF(sum(fares), 0) AS base_fare
     FROM joined GROUP BY departure_airport, arrival_airport, fare_conditions
 )
@@ -35,7 +36,9 @@ SELECT j.flight_id, j.fare_conditions, j.legs,
        j.departure_day - j.book_day AS avg_lead_days,
        j.legs / r.mean_legs AS demand_index, r.base_fare,
        CASE WHEN r.base_fare IS NOT NULL
-            THEN greatest(r.base_fare * (1 + 0.25 * (j.legs / r.mean_legs - 1)), 0.0) END AS dynamic_fare
+            THEN greatest(r.base_fare * (1 + 0.25 * (j.legs / r.mean_legs - 1) + 0.1 * coalesce(
+                CASE WHEN r.mean_lead > 0 THEN (j.departure_day - j.book_day) / r.mean_lead - 1 END, 0)), 0.0)
+            END AS dynamic_fare
 FROM joined j JOIN routes r USING (departure_airport, arrival_airport, fare_conditions)
 """
 
