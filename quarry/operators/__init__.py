@@ -1,5 +1,5 @@
 """Reusable DataFrame operators: ordering statistics, moments, contingency tables,
-rank tests, sketches, lexicon sentiment and profiling."""
+rank tests, regression, sketches, lexicon sentiment and profiling."""
 
 from quarry.operators.contingency import chi_square, contingency, expected_counts, frequencies
 from quarry.operators.distributions import chi2_upper_tail
@@ -16,6 +16,7 @@ from quarry.operators.ordering import (
 )
 from quarry.operators.profiling import catalog_profile, null_profile
 from quarry.operators.ranktests import kruskal_wallis, rank_sums
+from quarry.operators.regression import linear_regression
 from quarry.operators.sizing import bounded_broadcast, broadcast_if_small
 from quarry.operators.sketches import approx_distinct, approx_percent_rank, approx_percentiles
 
@@ -38,6 +39,7 @@ __all__ = [
     "global_rank",
     "kruskal_wallis",
     "lexicon_sentiment",
+    "linear_regression",
     "moments",
     "ntile",
     "null_profile",

@@ -327,6 +327,44 @@ def vaccination_coverage(vaccinations: DataFrame, cases: DataFrame) -> DataFrame
     )
 
 
+def panel_audit(cases: DataFrame) -> DataFrame:
+    """Per location, what to look at before the panel is published.
+
+    Days without a report, repeated rows, days with negative new cases (corrections), and days
+    whose total differs from the day before by something else than their new cases.
+    """
+    days = cases.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("total_cases").alias("_total"),
+        F.first("new_cases").alias("_new"),
+    )
+    by_day = Window.partitionBy("location").orderBy("date")
+    follows = F.lag("date").over(by_day) == F.date_sub("date", 1)
+    growth = F.when(follows, F.col("_total") - F.lag("_total").over(by_day))
+    return (
+        days.withColumn("_growth", growth)
+        .groupBy("location")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count(F.lit(1)).alias("reported_days"),
+            F.sum(F.col("_rows") - 1).alias("repeated_rows"),
+            F.count_if(F.col("_new") < 0).alias("corrections"),
+            F.count_if(F.col("_growth") != F.col("_new")).alias("total_breaks"),
+        )
+        .select(
+            "location",
+            "first_date",
+            "last_date",
+            "reported_days",
+            (F.datediff("last_date", "first_date") + 1 - F.col("reported_days")).alias("missing_days"),
+            "repeated_rows",
+            "corrections",
+            "total_breaks",
+        )
+    )
+
+
 def exploration_run(
     spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, target: str
 ) -> DataFrame:
@@ -394,6 +432,10 @@ def vaccination_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return vaccination_coverage(_vaccinations(spark, folder), _cases(spark, folder))
 
 
+def panel_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return panel_audit(load_table(spark, folder, "epi_cases"))
+
+
 def country_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return country_rows(_cases(spark, folder))
 
@@ -621,3 +663,16 @@ FROM (SELECT location, max(people_vaccinated) AS people_vaccinated,
 LEFT JOIN (SELECT location, max(population) AS population FROM epi_cases
            WHERE continent IS NOT NULL GROUP BY location) p ON v.location = p.location
 """
+
+PANEL_AUDIT_SQL = """
+WITH days AS (
+    SELECT location, date, count(*) AS copies, any_value(total_cases) AS total, any_value(new_cases) AS new
+    FROM epi_cases GROUP BY location, date
+)
+SELECT d.location, min(d.date) AS first_date, max(d.date) AS last_date, count(*) AS reported_days,
+       date_diff('day', min(d.date), max(d.date)) + 1 - count(*) AS missing_days,
+       sum(d.copies - 1) AS repeated_rows, count(*) FILTER (WHERE d.new < 0) AS corrections,
+       count(*) FILTER (WHERE d.total - before.total <> d.new) AS total_breaks
+FROM days d LEFT JOIN days before ON d.location = before.location AND before.date = d.date - 1
+GROUP BY d.location
+"""

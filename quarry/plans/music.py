@@ -20,6 +20,7 @@ from quarry.functions.columns import band_order, percentage, range_bucket
 from quarry.operators.moments import correlations, zscores
 from quarry.operators.ordering import Key, global_rank, ntile
 from quarry.operators.ranktests import kruskal_wallis
+from quarry.operators.regression import linear_regression
 from quarry.operators.scalars import row_scalar
 from quarry.operators.sketches import approx_percent_rank
 from quarry.sources.staging import replace_tables
@@ -92,6 +93,11 @@ def feature_correlations(tracks: DataFrame) -> DataFrame:
     return correlations(tracks, {out: ("streams", col) for out, col in FEATURES.items()})
 
 
+def stream_regression(tracks: DataFrame) -> DataFrame:
+    """How streams go with tempo and six audio percentages when all are considered together."""
+    return linear_regression(tracks, "streams", list(FEATURES.values()))
+
+
 def quartile_profile(tracks: DataFrame, **ordering) -> DataFrame:
     """Mean features and streams per quartile of streams (descending, ties by track_id)."""
     tiled = ntile(
@@ -348,6 +354,10 @@ def feature_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     return feature_correlations(_tracks(spark, folder))
 
 
+def stream_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_regression(load_table(spark, folder, "tracks"))
+
+
 def quartile_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return quartile_profile(_tracks(spark, folder))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quarry.functions.columns import canonical_label, range_bucket
+from quarry.functions.columns import canonical_label, range_bucket, safe_ratio, strip_space
 from quarry.operators.contingency import chi_square, expected_counts, frequencies
 from quarry.operators.lexicon import lexicon_sentiment
 from quarry.operators.moments import composite_score, correlations
@@ -159,6 +159,58 @@ def verified_any_engagement(videos: DataFrame) -> DataFrame:
     )
 
 
+def success_factors(videos: DataFrame, q: float = 0.75) -> DataFrame:
+    """How often videos with each attribute's values get high views, and how much it matters.
+
+    Views are high strictly above their ``q`` percentile. ``lift`` compares a value's share of
+    high videos with that of all videos; ``strength`` is the attribute's phi coefficient, from 0
+    (no difference between its values) to 1. NULL is a value.
+    """
+    sentiment = F.lower(strip_space("sentiment"))
+    attributes = {
+        "length": length_category(),
+        "claim_status": F.col("claim_status"),
+        "verified_status": F.col("verified_status"),
+        "author_ban_status": F.col("author_ban_status"),
+        "sentiment": F.when(sentiment != "", sentiment),
+    }
+    high = F.col("view_engagement") == "High"
+    # All attributes at once first: a handful of rows for each combination is left to unfold.
+    combined = with_view_engagement(videos, q).groupBy(
+        *[c.alias(name) for name, c in attributes.items()]
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count_if(high).alias("_high"))
+    unfolded = combined.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])
+        ).alias("_a"),
+        "_n",
+        "_high",
+    )
+    counts = unfolded.groupBy("_a.attribute", "_a.value").agg(
+        F.sum("_n").alias("videos"), F.sum("_high").alias("high_videos")
+    )
+    attribute = Window.partitionBy("attribute")
+    shared = counts.withColumns(
+        {
+            "high_share": safe_ratio("high_videos", "videos"),
+            "_total": F.sum("videos").over(attribute),
+            "_rate": safe_ratio(F.sum("high_videos").over(attribute), F.sum("videos").over(attribute)),
+        }
+    )
+    # Over both columns of a 2-column table, (observed - expected)^2 / expected adds up to this.
+    part = F.col("videos") * (F.col("high_share") - F.col("_rate")) ** 2
+    chi2 = F.sum(part).over(attribute) / (F.col("_rate") * (1 - F.col("_rate")))
+    return shared.select(
+        "attribute",
+        "value",
+        "videos",
+        "high_videos",
+        "high_share",
+        safe_ratio("high_share", "_rate").alias("lift"),
+        F.when(F.col("_rate") > 0, F.sqrt(chi2 / F.col("_total"))).otherwise(0.0).alias("strength"),
+    )
+
+
 def verified_engagement_chi_square(videos: DataFrame) -> DataFrame:
     """Chi-square test between verification status and view engagement."""
     result = chi_square(with_view_engagement(videos), "verified_status", "view_engagement")
@@ -323,6 +375,10 @@ def _videos(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "videos")
 
 
+def success_factors_job(spark: SparkSession, folder: str) -> DataFrame:
+    return success_factors(load_table(spark, folder, "videos"))
+
+
 def metric_histograms_job(spark: SparkSession, folder: str) -> DataFrame:
     return metric_histograms(_videos(spark, folder))
 
@@ -611,3 +667,28 @@ FROM (SELECT {_CATEGORY_SQL} AS video_length_category,
       FROM videos WHERE video_view_count > 0 AND video_like_count IS NOT NULL) r
 GROUP BY video_length_category ORDER BY video_length_category NULLS LAST
 """
+
+SUCCESS_FACTORS_SQL = """
+WITH cut AS (SELECT quantile_cont(video_view_count, 0.75) AS c FROM videos),
+v AS (
+    SELECT coalesce(video_view_count > c, false) AS high,
+           CASE WHEN video_duration_sec <= 10 THEN '0-10 sec' WHEN video_duration_sec <= 30 THEN '11-30 sec'
+                WHEN video_duration_sec <= 60 THEN '31-60 sec' END AS length,
+           claim_status, verified_status, author_ban_status, nullif(lower(trim(sentiment)), '') AS sentiment
+    FROM videos, cut
+),
+long AS (
+    SELECT 'length' AS attribute, length AS value, high FROM v
+    UNION ALL SELECT 'claim_status', claim_status, high FROM v
+    UNION ALL SELECT 'verified_status', verified_status, high FROM v
+    UNION ALL SELECT 'author_ban_status', author_ban_status, high FROM v
+    UNION ALL SELECT 'sentiment', sentiment, high FROM v
+),
+g AS (SELECT attribute, value, count(*)::DOUBLE AS n, (count(*) FILTER (WHERE high))::DOUBLE AS h FROM long GROUP BY 1, 2),
+e AS (SELECT *, sum(n) OVER a AS total, n * sum(h) OVER a / sum(n) OVER a AS expected FROM g WINDOW a AS (PARTITION BY attribute))
+SELECT attribute, value, n::BIGINT AS videos, h::BIGINT AS high_videos, h / n AS high_share,
+       h / nullif(expected, 0) AS lift,
+       coalesce(sqrt(sum((h - expected) ** 2 / nullif(expected, 0) + (h - expected) ** 2 / (n - expected))
+                     OVER (PARTITION BY attribute) / total), 0) AS strength
+FROM e
+"""

@@ -4,6 +4,7 @@ from quarry.plans import epidemic as E
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (E.panel_audit_job, E.PANEL_AUDIT_SQL),
     (E.testing_positivity_job, E.TESTING_POSITIVITY_SQL),
     (E.reproduction_by_continent_job, E.REPRODUCTION_BY_CONTINENT_SQL),
     (E.case_waves_job, E.CASE_WAVES_SQL),

@@ -4,6 +4,7 @@ from quarry.plans import video as V
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (V.success_factors_job, V.SUCCESS_FACTORS_SQL),
     (V.ban_status_engagement_job, V.BAN_STATUS_ENGAGEMENT_SQL),
     (V.metric_histograms_job, V.METRIC_HISTOGRAMS_SQL),
     (V.duration_segments_job, V.DURATION_SEGMENTS_SQL),
