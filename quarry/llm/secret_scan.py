@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import free_name
+
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -179,10 +181,11 @@ def redact_documents(docs: DataFrame) -> DataFrame:
             clean = [redact(x, found) if x and (found := find_secrets(x)) else x for x in texts]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(clean, batch.schema.field("text").type))
 
-    measured = docs.withColumn("_before", F.char_length("text"))
+    before = free_name(docs, "chars_before")
+    measured = docs.withColumn(before, F.char_length("text"))
     clean = measured.mapInArrow(run, measured.schema)
     after = F.char_length("text")
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(after == F.col("_before"), F.col("n_chars")).otherwise(after).cast(kind))
-    return clean.drop("_before")
+        clean = clean.withColumn("n_chars", F.when(after == F.col(before), F.col("n_chars")).otherwise(after).cast(kind))
+    return clean.drop(before)

@@ -24,6 +24,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front of it for as long as a column of ``df`` is called that."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def group_edges(keys: np.ndarray) -> np.ndarray:
     """Where each group of equal neighbours starts, with the end of the last one."""
     if not len(keys):
