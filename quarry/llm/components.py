@@ -20,13 +20,13 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link the larger neighbours of each node to its smallest neighbour."""
-    both = edges.unionByName(edges.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
-    low = both.groupBy("node").agg(F.min("parent").alias("low")).select("node", F.least("node", "low").alias("low"))
-    return (
-        both.join(low, "node").where(F.col("parent") > F.col("node"))
-        .select(F.col("parent").alias("node"), F.col("low").alias("parent")).distinct()
-    )
+    """Link each node to the smallest neighbour of its parent, or to the parent if all others are larger.
+
+    The smallest neighbours are written out first: a join of two plain tables can be split where a
+    third of all nodes have the same parent, or sends the smaller one to every task.
+    """
+    low = stored(edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("low")), "components/lowest")
+    return edges.join(low, "parent", "left").select("node", F.coalesce("low", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

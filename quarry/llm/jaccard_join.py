@@ -274,7 +274,8 @@ def _links(join: Join):
 
 
 def _by_pair(rows: DataFrame) -> DataFrame:
-    return rows.repartition("pair").sortWithinPartitions("pair")
+    """Pairs of blocks, each in one task; in the order of nodes, so that trees hang from their smallest."""
+    return rows.repartition("pair").sortWithinPartitions("pair", "node")
 
 
 def jaccard_components(docs: DataFrame, join: Join = Join()) -> DataFrame:
@@ -313,15 +314,18 @@ def jaccard_components(docs: DataFrame, join: Join = Join()) -> DataFrame:
     families = connected_components(near.mapInArrow(_families(join), "node bigint, parent bigint"))
 
     members = families.unionByName(families.select(F.col("parent").alias("node"), "parent").distinct())
-    sized = members.join(members.groupBy("parent").agg(F.count(F.lit(1)).alias("members")), "parent")
+    # Written out, like the lowest ids below, so that the join can split a family with a third of all nodes.
+    sizes = stored(members.groupBy("parent").agg(F.count(F.lit(1)).alias("members")), "jaccard_join/sizes")
+    sized = members.join(sizes, "parent")
     blocks = _in_blocks(sized, "parent", "members")
-    texts = members.select("node").join(known.where("row = node").select("node", "doc", "sum", "copies"), "node").join(docs.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
+    firsts = members.select("node").join(known.where("row = node").select("node", "doc", "sum", "copies"), "node")
+    texts = firsts.join(docs.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
     compared = _by_pair(blocks.select("pair", "node", "block").join(texts.drop("doc", "_doc"), "node"))
     links = stored(compared.mapInArrow(_links(join), "node bigint, parent bigint, links bigint"), "jaccard_join/links")
 
     component = connected_components(links.select("node", "parent"))
     named = nodes.join(component, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
-    lowest = named.groupBy("parent").agg(F.min("first_doc").alias("component_id"))
+    lowest = stored(named.groupBy("parent").agg(F.min("first_doc").alias("component_id")), "jaccard_join/lowest")
     answer = (
         named.join(lowest, "parent").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select(*same, "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
