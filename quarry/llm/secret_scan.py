@@ -2,9 +2,9 @@
 
 A worklist starts with the text. Each layer is searched, then every part of it that decodes (URL
 escapes, Unicode escapes and character references, base64, zlib or gzip data within base64) goes
-on the list as a layer of its own, until nothing new turns up; texts seen before are skipped, so
-an encoding that leads back to itself ends. What a layer shows is reported at the place in the
-original text that it came from.
+on the list as a layer of its own, until nothing new turns up; texts seen before at the same place
+are skipped, so an encoding that leads back to itself ends. What a layer shows is reported at the
+place in the original text that it came from.
 """
 
 from __future__ import annotations
@@ -125,7 +125,7 @@ def _encoded_parts(layer: _Layer) -> Iterator[_Layer]:
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text, by start, then kind; those in the text itself have depth 0."""
     worklist = [_Layer(text, range(len(text)), range(1, len(text) + 1), 0)]
-    seen, found = {text}, {}
+    seen, found = {(text, 0, len(text))}, {}
     while worklist:
         layer = worklist.pop(0)
         for kind, start, end in matches(layer.text):
@@ -133,8 +133,8 @@ def find_secrets(text: str) -> list[Span]:
             found.setdefault((layer.starts[start], KINDS.index(kind), layer.ends[end - 1]), layer.depth)
         plain = _without_escapes(layer)
         for inner in [*([plain] if plain else []), *_encoded_parts(layer)]:
-            if inner.text not in seen:
-                seen.add(inner.text)
+            if inner.text and (key := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+                seen.add(key)
                 worklist.append(inner)
     return [Span(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 

@@ -5,7 +5,7 @@ import gzip
 import re
 from urllib.parse import quote
 
-from quarry.llm.secret_scan import find_secrets, redact_documents, scan_documents
+from quarry.llm.secret_scan import find_secrets, redact, redact_documents, scan_documents
 
 KEY = "AKIA" + "MADEUPFORTEST1234"
 
@@ -43,6 +43,14 @@ def test_nested_layers():
         assert all(start <= s.start < s.end <= start + len(part) for s in found), name
 
 
+def test_repeated_parts_are_found_at_each_place():
+    part = base64.b64encode(f"password={KEY}".encode()).decode()
+    text = f"first {part} second {part} third %41 {part}"
+    places = [m.start() for m in re.finditer(re.escape(part), text)]
+    assert [s.start for s in find_secrets(text) if s.kind == "access"] == places
+    assert redact(text, find_secrets(text)) == "first [secret] second [secret] third %41 [secret]"
+
+
 def test_encoding_that_leads_back_to_itself_ends():
     assert find_secrets("%25" * 50 + "41" + "A" * 400) == []
 
