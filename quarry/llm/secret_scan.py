@@ -10,7 +10,6 @@ place in the original text that it came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import html
 import re
 import zlib
@@ -105,21 +104,17 @@ def _unpacked(data: bytes) -> bytes:
 
 
 def _encoded_parts(layer: _Layer) -> Iterator[_Layer]:
-    """What base64 parts of the layer decode to, where that is text."""
+    """What base64 parts of the layer decode to; bytes that are not text become replacement characters."""
     for m in BASE64.finditer(layer.text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
             continue
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-            while (more := _unpacked(data)) is not data:
-                data = more
-            text = data.decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if sum(x.isprintable() or x.isspace() for x in text[:200]) >= 0.9 * len(text[:200]):
-            start, end = layer.starts[m.start()], layer.ends[m.end() - 1]
-            yield _Layer(text, [start] * len(text), [end] * len(text), layer.depth + 1)
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        while (more := _unpacked(data)) is not data:
+            data = more
+        text = data.decode("utf-8", "replace")
+        start, end = layer.starts[m.start()], layer.ends[m.end() - 1]
+        yield _Layer(text, [start] * len(text), [end] * len(text), layer.depth + 1)
 
 
 def find_secrets(text: str) -> list[Span]:

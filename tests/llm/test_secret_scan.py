@@ -2,7 +2,9 @@
 
 import base64
 import gzip
+import io
 import re
+import tarfile
 from urllib.parse import quote
 
 from quarry.llm.secret_scan import find_secrets, redact, redact_documents, scan_documents
@@ -51,6 +53,18 @@ def test_repeated_parts_are_found_at_each_place():
     assert redact(text, find_secrets(text)) == "first [secret] second [secret] third %41 [secret]"
 
 
+def test_layers_that_are_not_all_text():
+    files = io.BytesIO()
+    with tarfile.open(fileobj=files, mode="w:gz") as archive:
+        content = f"password={KEY}\n".encode()
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(content)
+        archive.addfile(entry, io.BytesIO(content))
+    for data in (files.getvalue(), f"café {KEY} ".encode("latin-1"), bytes(range(256)) + KEY.encode()):
+        part = base64.b64encode(data).decode()
+        assert redact(f"before {part} after", find_secrets(f"before {part} after")) == "before [secret] after"
+
+
 def test_encoding_that_leads_back_to_itself_ends():
     assert find_secrets("%25" * 50 + "41" + "A" * 400) == []
 
