@@ -10,6 +10,7 @@ place in the original text that it came from.
 from __future__ import annotations
 
 import base64
+import codecs
 import html
 import re
 import zlib
@@ -32,6 +33,8 @@ WORDS = ("passw", "secret", "token", "api")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# A further line of wrapped base64: nothing but the indent stands before it, and no words after it.
+NEXT_LINE = re.compile(r"[ \t]*+\r?\n[ \t]*+([A-Za-z0-9+/_-]++={0,2}+)(?![ \t]++\S)")
 # A packed layer may not grow beyond this; it guards tasks against decompression bombs.
 LARGEST_LAYER = 64 << 20
 
@@ -103,18 +106,49 @@ def _unpacked(data: bytes) -> bytes:
     return found if unpack.eof else data
 
 
+def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Where the lines of base64 stand that begin with this one: all as wide as it, the last one perhaps shorter."""
+    lines, width = [(start, end)], end - start
+    while end - start == width and text[end - 1] != "=" and (m := NEXT_LINE.match(text, end)) and len(m[1]) <= width:
+        start, end = m.span(1)
+        lines.append((start, end))
+    return lines
+
+
+def _decoded(layer: _Layer, lines: list[tuple[int, int]]) -> _Layer:
+    """What base64 over these lines decodes to; bytes that are not text become replacement characters.
+
+    A character stands for the line it comes from, or for all lines if they were packed.
+    """
+    body = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    # A single character left over holds no byte.
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    data = plain = base64.b64decode(body + "=" * (-len(body) % 4))
+    while (more := _unpacked(data)) is not data:
+        data = more
+    if data is not plain:
+        lines = [(lines[0][0], lines[-1][1])]
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    pieces, starts, ends, width, last = [], [], [], lines[0][1] - lines[0][0], len(lines) - 1
+    for k, (start, end) in enumerate(lines):
+        piece = decoder.decode(data[-(-k * width * 3 // 4) : -(-(k + 1) * width * 3 // 4) if k < last else None], k == last)
+        pieces.append(piece)
+        starts += [layer.starts[start]] * len(piece)
+        ends += [layer.ends[end - 1]] * len(piece)
+    return _Layer("".join(pieces), starts, ends, layer.depth + 1)
+
+
 def _encoded_parts(layer: _Layer) -> Iterator[_Layer]:
-    """What base64 parts of the layer decode to; bytes that are not text become replacement characters."""
+    """What the base64 parts of the layer decode to: each line, and lines that may be one wrapped part together."""
+    joined = 0
     for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        while (more := _unpacked(data)) is not data:
-            data = more
-        text = data.decode("utf-8", "replace")
-        start, end = layer.starts[m.start()], layer.ends[m.end() - 1]
-        yield _Layer(text, [start] * len(text), [end] * len(text), layer.depth + 1)
+        yield _decoded(layer, [m.span()])
+        if m.start() >= joined:
+            lines = _wrapped_lines(layer.text, *m.span())
+            if len(lines) > 1:
+                # The last line may as well be the first of a narrower part.
+                joined = lines[-1][0]
+                yield _decoded(layer, lines)
 
 
 def find_secrets(text: str) -> list[Span]:

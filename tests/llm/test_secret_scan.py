@@ -3,8 +3,10 @@
 import base64
 import gzip
 import io
+import random
 import re
 import tarfile
+import textwrap
 from urllib.parse import quote
 
 from quarry.llm.secret_scan import find_secrets, redact, redact_documents, scan_documents
@@ -65,6 +67,28 @@ def test_layers_that_are_not_all_text():
         assert redact(f"before {part} after", find_secrets(f"before {part} after")) == "before [secret] after"
 
 
+def test_wrapped_base64():
+    rng = random.Random(1)
+    filler = "".join(chr(rng.randint(0x400, 0x44F)) for _ in range(300))
+    for end, width in (("\n", 76), ("\r\n    ", 64), ("\n", 70)):
+        for data in (gzip.compress(f"{filler} {KEY} {filler}".encode()), *(f"{'é' * k} {KEY} {'.' * 80}".encode() for k in range(15, 45))):
+            part = end.join(textwrap.wrap(base64.b64encode(data).decode(), width))
+            text = f"before:{end}{part}\nand after"
+            found = [s for s in find_secrets(text) if s.kind == "access"]
+            assert found
+            lines = text[found[0].start : found[0].end]
+            assert lines in part and text[found[0].start - 1].isspace() and text[found[0].end].isspace()
+            assert lines == part or data[:2] != b"\x1f\x8b"
+
+
+def test_equal_lines_that_are_not_one_part():
+    parts = [base64.urlsafe_b64encode(f"{k} {KEY}".encode()).decode().rstrip("=") for k in range(10, 14)]
+    text = "\n".join(parts)
+    assert {(text.index(part), text.index(part) + len(part)) for part in parts} <= {(s.start, s.end) for s in find_secrets(text)}
+    narrow = textwrap.fill(base64.b64encode(gzip.compress(f"{KEY} {random.Random(1).random()}".encode())).decode(), 40)
+    assert redact(f"{'word' * 20}\n{narrow}", find_secrets(f"{'word' * 20}\n{narrow}")).endswith("word\n[secret]")
+
+
 def test_encoding_that_leads_back_to_itself_ends():
     assert find_secrets("%25" * 50 + "41" + "A" * 400) == []
 
