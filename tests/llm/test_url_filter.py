@@ -1,8 +1,12 @@
 """URL filter: rules against a plain version, models by held-out accuracy on made-up urls."""
 
+import math
 import random
+from collections import Counter
 
-from quarry.llm.url_filter import Rule, judge_urls
+from pyspark.sql import functions as F
+
+from quarry.llm.url_filter import FALLBACK, HELD_OUT, ORDERS, Rule, judge_urls
 
 RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/")]
 SCHEMA = "page_id bigint, url string, rule string"
@@ -45,5 +49,35 @@ def test_models_tell_the_kinds_apart(spark):
     assert right >= 0.95 * len(unknown)
 
 
+def plain_score(url, models):
+    """The two models as they are described, on counts of byte strings."""
+    data, total = [0] * ORDERS + [b + 1 for b in url.encode()], 0.0
+    for sign, counts in zip((-1, 1), models, strict=True):
+        for k in range(ORDERS, len(data)):
+            chance = 1 / 256
+            for order in range(ORDERS):
+                context = tuple(data[k - order : k])
+                chance = (counts[context, data[k]] + FALLBACK * chance) / (counts[context, None] + FALLBACK)
+            total += sign * math.log(chance)
+    return total / len(url.encode())
+
+
+def test_scores_of_varied_urls(spark):
+    rng = random.Random(2)
+    ends = [".com/", ".net/es/", ".org/é"]
+    rows = [(k, f"http://a{ends[k % 3]}{rng.getrandbits(160):x}", "") for k in range(3000)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    models = Counter(), Counter()
+    for url, in table.where(F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) != 0).select("url").collect():
+        if ".org" not in url:
+            data = [0] * ORDERS + [b + 1 for b in url.encode()]
+            for k in range(ORDERS, len(data)):
+                for order in range(ORDERS):
+                    models[".net" in url].update([(tuple(data[k - order : k]), data[k]), (tuple(data[k - order : k]), None)])
+    found = {r.page_id: r.score for r in judge_urls(table, RULES).collect()}
+    for k, url, _ in rows[2:600:3]:
+        assert math.isclose(found[k], plain_score(url, models), abs_tol=1e-9)
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).count() == 0
