@@ -37,6 +37,8 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"[ \t]*+\r?\n[ \t]*+([A-Za-z0-9+/_-]++={0,2}+)(?![ \t]++\S)")
 # A packed layer may not grow beyond this; it guards tasks against decompression bombs.
 LARGEST_LAYER = 64 << 20
+# Packed data is read in parts of this size, as each stream's end copies what is left of its part.
+PART = 1 << 14
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())]))
 SPANS_DDL = "array<struct<kind: string, start: bigint, end: bigint, depth: int>>"
@@ -94,16 +96,35 @@ def _without_escapes(layer: _Layer) -> _Layer | None:
     return _Layer("".join([*pieces, layer.text[last:]]), [*starts, *layer.starts[last:]], [*ends, *layer.ends[last:]], layer.depth + 1)
 
 
+def _member(data: bytes, at: int, room: int) -> tuple[bytes, int] | None:
+    """What the zlib or gzip stream at ``at`` unpacks to, and where it ends; None without one that is whole and fits."""
+    head = data[at : at + 3]
+    if head[:2] != b"\x1f\x8b" and not (len(head) > 2 and head[0] == 0x78 and int.from_bytes(head[:2], "big") % 31 == 0):
+        return None
+    unpack, pieces = zlib.decompressobj(47), []
+    while not unpack.eof:
+        part = data[at : at + PART]
+        if not part or room <= 0:
+            return None
+        try:
+            pieces.append(unpack.decompress(part, room))
+        except zlib.error:
+            return None
+        if unpack.unconsumed_tail:
+            return None
+        room -= len(pieces[-1])
+        at += len(part) - len(unpack.unused_data)
+    return b"".join(pieces), at
+
+
 def _unpacked(data: bytes) -> bytes:
-    """Data without its zlib or gzip layer, if it has one that is whole."""
-    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] == 0x78 and int.from_bytes(data[:2], "big") % 31 == 0):
-        return data
-    unpack = zlib.decompressobj(47)
-    try:
-        found = unpack.decompress(data, LARGEST_LAYER)
-    except zlib.error:
-        return data
-    return found if unpack.eof else data
+    """Data without its zlib or gzip layer, if it has one: all its streams end to end, then what follows them."""
+    pieces, at, room = [], 0, LARGEST_LAYER
+    while member := _member(data, at, room):
+        piece, at = member
+        pieces.append(piece)
+        room -= len(piece)
+    return b"".join([*pieces, data[at:]]) if pieces else data
 
 
 def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -124,8 +145,11 @@ def _decoded(layer: _Layer, lines: list[tuple[int, int]]) -> _Layer:
     # A single character left over holds no byte.
     body = body[: len(body) - (len(body) % 4 == 1)]
     data = plain = base64.b64decode(body + "=" * (-len(body) % 4))
-    while (more := _unpacked(data)) is not data:
-        data = more
+    # Packed data can unpack to itself, or to ever more of it.
+    seen = set()
+    while data not in seen and len(data) <= LARGEST_LAYER:
+        seen.add(data)
+        data = _unpacked(data)
     if data is not plain:
         lines = [(lines[0][0], lines[-1][1])]
     decoder = codecs.getincrementaldecoder("utf-8")("replace")

@@ -7,9 +7,10 @@ import random
 import re
 import tarfile
 import textwrap
+import zlib
 from urllib.parse import quote
 
-from quarry.llm.secret_scan import find_secrets, redact, redact_documents, scan_documents
+from quarry.llm.secret_scan import _encoded_parts, _Layer, find_secrets, redact, redact_documents, scan_documents
 
 KEY = "AKIA" + "MADEUPFORTEST1234"
 
@@ -89,6 +90,17 @@ def test_equal_lines_that_are_not_one_part():
     assert redact(f"{'word' * 20}\n{narrow}", find_secrets(f"{'word' * 20}\n{narrow}")).endswith("word\n[secret]")
 
 
+def test_every_stream_of_packed_data():
+    filler = random.Random(1).randbytes(50_000)
+    first, second = f"password={KEY[:15]}", f"{KEY[15:]} token=madeupfortest"
+    for pack in (gzip.compress, zlib.compress):
+        data = pack(filler) + pack(b"") + pack(first.encode()) + pack(second.encode()) + b" api_key=alsomadeupfortest"
+        text = base64.b64encode(data).decode()
+        layers = list(_encoded_parts(_Layer(text, range(len(text)), range(1, len(text) + 1), 0)))
+        assert [layer.text.endswith(f"{first}{second} api_key=alsomadeupfortest") for layer in layers] == [True]
+        assert {s.kind for s in find_secrets(text)} == {"assign", "access"}
+
+
 def test_encoding_that_leads_back_to_itself_ends():
     assert find_secrets("%25" * 50 + "41" + "A" * 400) == []
 
