@@ -25,6 +25,7 @@ from quarry.llm.wordhash import LOWER_CASE, mix, slices, text_bytes
 
 CELLS = 1 << 15
 WEIGHT = 25.0
+# Documents of each language that the text model is fitted on, about.
 SAMPLE = 20_000
 # Pages that the level above counts as, when a level has few of its own.
 SMOOTHING = 5.0
@@ -51,11 +52,12 @@ def _trigram_cells(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def fit_texts(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each trigram cell in them.
 
-    Fits on about ``sample`` of the documents with a known language, chosen by a hash of their ids.
+    Fits on about ``sample`` documents of each language, chosen by a hash of their ids, and on all of
+    a language that has no more, so that rare ones are known as well.
     """
     known = documents.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    share = min(1.0, sample / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    share = known.groupBy("lang").agg((sample / F.count(F.lit(1))).alias("share"))
+    chosen = known.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -2,7 +2,7 @@
 
 import random
 
-from quarry.llm.language_id import identify_languages, visible_text
+from quarry.llm.language_id import fit_texts, identify_languages, visible_text
 
 PAGES = "page_id bigint, url string, html string, lang string"
 DOCS = "doc_id bigint, lang string, text string"
@@ -32,6 +32,11 @@ def test_evidence(spark):
     assert all(0.3 < r.probability <= 1.000001 for r in found.values())
 
 
+def test_rare_languages_are_known(spark):
+    rows = [(k, "bb" if k in (7, 8) else "aa", "some words") for k in range(3000)]
+    assert fit_texts(spark.createDataFrame(rows, DOCS), sample=50)[0] == ["aa", "bb"]
+
+
 def test_without_rows(spark):
     none, docs = spark.createDataFrame([], PAGES), spark.createDataFrame([(1, "aa", "a b c")], DOCS)
     assert identify_languages(none, docs).count() == 0
