@@ -7,6 +7,8 @@ is gathered on the driver and a model stays small for any number of videos.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
@@ -14,11 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.sentiment_model import holdout_split, transcript_words
+from quarry.plans.sentiment_model import transcript_words
 from quarry.plans.video import length_category, with_view_engagement
 from quarry.sources.tables import load_table
 
 TRAITS = ["claim_status", "verified_status", "author_ban_status", "sentiment"]
+FOLDS = 5
 
 
 def _known_when_posted(videos: DataFrame, *more: str) -> DataFrame:
@@ -41,18 +44,23 @@ def _pipeline() -> Pipeline:
 
 
 def view_prediction(videos: DataFrame, q: float = 0.75) -> DataFrame:
-    """``(video_id, probability)`` of high views for the held-out videos, every fifth id.
+    """``(video_id, probability)`` of high views for every video, as if it were new.
 
-    The others train the model, where their views are known; views are high strictly above the
-    ``q`` percentile of these. Without any, all held-out videos get the share ``1 - q``.
+    Videos are dealt into ``FOLDS`` by id, and each fold is scored by a model of the others, where
+    their views are known; views are high strictly above the ``q`` percentile of these. Without any,
+    the whole fold gets the share ``1 - q``.
     """
-    train, held = holdout_split(videos)
+    fold = F.pmod(F.coalesce("video_id", F.lit(0)), F.lit(FOLDS))
+    return reduce(DataFrame.unionAll, [_predicted(videos.where(fold != k), videos.where(fold == k), q) for k in range(FOLDS)])
+
+
+def _predicted(train: DataFrame, new: DataFrame, q: float) -> DataFrame:
     known = train.where(F.col("video_view_count").isNotNull())
     if known.isEmpty():
-        return held.select("video_id", F.lit(1 - q).alias("probability"))
+        return new.select("video_id", F.lit(1 - q).alias("probability"))
     high = (F.col("view_engagement") == "High").cast("double")
     model = _pipeline().fit(_known_when_posted(with_view_engagement(known, q).withColumn("_high", high), "_high"))
-    scored = model.transform(_known_when_posted(held, "video_id"))
+    scored = model.transform(_known_when_posted(new, "video_id"))
     return scored.select("video_id", vector_to_array("probability")[1].alias("probability"))
 
 

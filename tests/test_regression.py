@@ -41,17 +41,19 @@ def test_no_unique_fit(spark, rows):
     assert [tuple(r) for r in found] == [(t, None, None, None, None, len(rows)) for t in ("intercept", "a", "b")]
 
 
-def test_view_model_ranks_held_out_videos(spark, small_dir):
+def test_view_model_ranks_videos_it_has_not_seen(spark, small_dir):
     videos = spark.read.parquet(f"{small_dir}/videos.parquet")
     views = {r.video_id: r.video_view_count for r in videos.collect()}
-    cut = np.quantile([v for k, v in views.items() if k % 5 and v is not None], 0.75)
-    found = {r.video_id: r.probability for r in view_prediction_job(spark, small_dir).collect()}
-    assert set(found) == {k for k in views if k % 5 == 0}
-    assert all(0 <= p <= 1 for p in found.values())
-    high = np.array([p for k, p in found.items() if views[k] is not None and views[k] > cut])
-    rest = np.array([p for k, p in found.items() if views[k] is not None and views[k] <= cut])
-    wins = (high[:, None] > rest).mean() + (high[:, None] == rest).mean() / 2
-    assert wins >= 0.75
+    rows = view_prediction_job(spark, small_dir).collect()
+    assert sorted(r.video_id for r in rows) == sorted(r.video_id for r in videos.select("video_id").collect())
+    assert all(0 <= r.probability <= 1 for r in rows)
+    for fold in range(5):
+        cut = np.quantile([v for k, v in views.items() if k % 5 != fold and v is not None], 0.75)
+        found = {r.video_id: r.probability for r in rows if r.video_id % 5 == fold}
+        high = np.array([p for k, p in found.items() if views[k] is not None and views[k] > cut])
+        rest = np.array([p for k, p in found.items() if views[k] is not None and views[k] <= cut])
+        wins = (high[:, None] > rest).mean() + (high[:, None] == rest).mean() / 2
+        assert wins >= 0.75
 
 
 def test_view_model_without_known_views(spark, small_dir):
