@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from quarry.llm.tables import frugal
 from quarry.llm.tokens import WordCache, encoded
 
 # How such vocabularies split texts before merging, with the white space of Unicode spelt out.
@@ -164,7 +165,7 @@ def encode_documents(docs: DataFrame, definition: str, *, round_trip: bool = Fal
                 yield _with_text(part, definition) if round_trip else part
                 row += len(lists)
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>{', text string' * round_trip}")
+    return docs.select("doc_id", "text").mapInArrow(frugal(run), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>{', text string' * round_trip}")
 
 
 def decode_documents(encoded_docs: DataFrame, definition: str) -> DataFrame:
@@ -175,4 +176,4 @@ def decode_documents(encoded_docs: DataFrame, definition: str) -> DataFrame:
             yield _with_text(batch, definition)
 
     kept = encoded_docs.select("doc_id", "ids")
-    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
+    return kept.mapInArrow(frugal(run), f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

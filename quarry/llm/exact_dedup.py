@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import frugal, stored
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CAPACITY = 256 << 20
@@ -145,7 +145,7 @@ def exact_groups(docs: DataFrame, capacity: int = CAPACITY, row: str | None = No
     number = F.col(row) if row else F.monotonically_increasing_id()
     entries = stored(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", number.alias("row")).mapInArrow(
-            _entries, "doc_id bigint, row bigint, n_points bigint, body binary, n_bytes bigint, text_sha256 string, key bigint"
+            frugal(_entries), "doc_id bigint, row bigint, n_points bigint, body binary, n_bytes bigint, text_sha256 string, key bigint"
         ).withColumn("copies", F.lit(1).cast("bigint")),
         "exact_dedup/entries",
     )
@@ -157,12 +157,12 @@ def exact_groups(docs: DataFrame, capacity: int = CAPACITY, row: str | None = No
         loads[prefix] = n
     directory = build_directory(loads, capacity)
     dealt = entries.select("key", "body", "text_sha256", "n_points", "doc_id", "row", "copies").mapInArrow(
-        _dealt(directory),
+        frugal(_dealt(directory)),
         "bucket int, key bigint, body binary, text_sha256 string, n_points bigint, doc_id bigint, row bigint, copies bigint",
     )
     owned = dealt.repartition("bucket", F.pmod("key", F.lit(OWNERS))).sortWithinPartitions("key")
     groups = stored(
-        owned.mapInArrow(_owned, "key bigint, text_sha256 string, keep_row bigint, keep_id bigint, group_size bigint"),
+        owned.mapInArrow(frugal(_owned), "key bigint, text_sha256 string, keep_row bigint, keep_id bigint, group_size bigint"),
         "exact_dedup/groups",
     )
     return entries.select("doc_id", "row", "key", "text_sha256").join(groups, ["key", "text_sha256"]).select(

@@ -7,54 +7,30 @@ handled in bands of similar size, each with its own number of segments. A segmen
 with its one-deletion neighbourhood also finds sets that differ in one shingle there and so counts
 twice; a cost model decides how many segments of a band are indexed in that way.
 
-1. One pass over the texts keeps, for each document, a fingerprint of its set, its index keys and
-   a parity bitmap. Documents with equal sets go on as one node.
-2. Nodes that share an index key are candidates. Bits in which two bitmaps differ are a lower bound
-   of the shingles in which the sets differ, so this test loses no link. What it leaves are small
-   families of near copies.
-3. The sets of a family are read again from the texts and compared exactly.
-
-Groups of any size are compared in blocks of ``BLOCK`` nodes, spread over the tasks. Only a spanning
-forest of the links is written, never all pairs.
+One pass over the texts keeps, for each document, a fingerprint of its set, its index keys and a
+bitmap. Documents with equal sets go on as one node; nodes that share a key are candidates, which
+``set_links`` compares exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
-from quarry.llm.tables import group_edges, stored, whole_groups
-from quarry.llm.wordhash import LOWER_CASE, mix, slices, span_hashes, text_bytes, word_spans
+from quarry.llm.set_links import Join, distinct_sets, fingerprint, groups_of, linked_components, parity, rows_with_texts, shingle_sets, with_components
+from quarry.llm.tables import frugal, stored
+from quarry.llm.wordhash import mix
 
-BLOCK = 256
 BAND_GROWTH = 1.6
 # Share of a set's shingles that an unrelated set is taken to have too, for the cost model.
 COMMON = 0.001
 
 
-@dataclass(frozen=True)
-class Join:
-    """Link sets when ``bottom * intersection >= top * union``; shingles have ``words`` words."""
-
-    words: int = 5
-    top: int = 80
-    bottom: int = 100
-
-    def difference(self, total: int) -> int:
-        """The most shingles in which linked sets with ``total`` shingles together can differ."""
-        return total * (self.bottom - self.top) // (self.bottom + self.top)
-
-    def largest_partner(self, size: int) -> int:
-        return size * self.bottom // self.top
-
-
 def bands(largest: int) -> list[int]:
     """First size of each band up to the one that holds ``largest``, and of the band after it."""
     starts = [1]
@@ -87,39 +63,6 @@ def allocate(join: Join, sets: int, low: int, high: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct 64-bit hashes of each text's shingles, in lower case for A-Z."""
-    data, offsets = text_bytes(column)
-    for first, last in slices(offsets):
-        part = LOWER_CASE[data[offsets[first] : offsets[last]]]
-        starts, ends, edges = word_spans(part, offsets[first : last + 1] - offsets[first])
-        hashes = span_hashes(part, starts, ends)
-        rolled = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
-        for k in range(words):
-            rolled = mix(rolled + hashes[k : k + len(rolled)] + np.uint64(k))
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if b - a >= words:
-                yield np.unique(rolled[a : b - words + 1])
-            else:
-                short = np.zeros(min(b - a, 1), np.uint64)
-                for k in range(a, b):
-                    short = mix(short + hashes[k] + np.uint64(k - a + 64 * (b - a)))
-                yield short
-
-
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """Bitmap with the parity of the shingles in each cell, one to two cells for each of them."""
-    cells = 64 << max(0, math.ceil(math.log2(max(len(shingles), 1) / 64)))
-    odd = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
-
-
-def _folded(bitmaps: list[np.ndarray]) -> np.ndarray:
-    """The bitmaps as rows of one matrix, each folded to the width of the narrowest."""
-    width = min(map(len, bitmaps))
-    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in bitmaps])
-
-
 def index_keys(shingles: np.ndarray, starts: list[int], plan: list[tuple[int, int]], join: Join) -> np.ndarray:
     """The keys under which a set is indexed; linked sets always share one.
 
@@ -159,178 +102,45 @@ def _described(join: Join, sets: int):
         starts, plan, seen = [1], [], set()
         for batch in batches:
             rows = []
-            for shingles in shingle_sets(batch.column(1), join.words):
+            for shingles in shingle_sets(batch.column("text"), join.words):
                 if len(shingles) >= starts[-1]:
                     starts = bands(len(shingles))
                     plan = [allocate(join, sets, a, b - 1) for a, b in zip(starts, starts[1:], strict=False)]
-                spread = mix(shingles)
-                same = int(spread.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(spread).view(np.int64))
+                same = fingerprint(shingles)
                 # Of equal sets, a task indexes one.
                 keys = index_keys(shingles, starts, plan, join) if len(shingles) and same not in seen else None
                 seen.add(same)
-                rows.append((len(shingles), *same, keys, _parity(shingles).tobytes()))
+                rows.append((*same, keys, parity(shingles).tobytes()))
             columns = list(zip(*rows, strict=True)) or [()] * 5
             types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                names=["doc", "n_shingles", "sum", "xor", "keys", "bitmap"],
+                [batch.column("row"), batch.column("doc"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                names=["row", "doc", "n_shingles", "sum", "xor", "keys", "bitmap"],
             )
 
-    return run
-
-
-def _in_blocks(rows: DataFrame, group: str, members: str) -> DataFrame:
-    """Deal each group to blocks and every pair of blocks to a key: all pairs meet, no group is too large."""
-    count = F.ceil(F.col(members) / BLOCK)
-    return (
-        rows.withColumn("block", F.pmod(F.xxhash64("node"), count))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)))
-        .withColumn("pair", F.xxhash64(group, members, F.least("block", "_other"), F.greatest("block", "_other")))
-        .drop("_other")
-    )
-
-
-def _close(bits: np.ndarray, sizes: np.ndarray, join: Join, k: int) -> np.ndarray:
-    """Members after ``k`` that sizes and bitmaps leave as possible partners of member ``k``."""
-    most = (sizes[k] + sizes[k + 1 :]) * (join.bottom - join.top) // (join.bottom + join.top)
-    differ = np.bitwise_count(bits[k] ^ bits[k + 1 :]).sum(axis=1, dtype=np.int64)
-    return np.flatnonzero((differ <= most) & (np.abs(sizes[k] - sizes[k + 1 :]) <= most)) + k + 1
-
-
-class _Forest:
-    def __init__(self, size: int):
-        self.parent = list(range(size))
+    return frugal(run)
 
-    def root(self, k: int) -> int:
-        while self.parent[k] != k:
-            self.parent[k] = k = self.parent[self.parent[k]]
-        return k
 
-    def link(self, a: int, b: int) -> None:
-        a, b = sorted((self.root(a), self.root(b)))
-        self.parent[b] = a
+def jaccard_components(docs: DataFrame, join: Join = Join(), row: str | None = None) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
-
-def _families(join: Join):
-    """Join members of a group whose bitmaps are close; gives ``(node, parent)``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "pair"):
-            table = table.combine_chunks()
-            nodes, sizes = table["node"].to_numpy(), table["n_shingles"].to_numpy()
-            bitmaps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bitmap"].combine_chunks()]
-            edges = group_edges(table["pair"].to_numpy()).tolist()
-            out: list[tuple[int, int]] = []
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                bits, forest = _folded(bitmaps[a:b]), _Forest(b - a)
-                for k in range(b - a - 1):
-                    for other in _close(bits, sizes[a:b], join, k).tolist():
-                        forest.link(k, other)
-                out += [(nodes[a + k], nodes[a + r]) for k in range(b - a) if (r := forest.root(k)) != k]
-            found = np.array(out, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["node", "parent"])
-
-    return run
-
-
-def _links(join: Join):
-    """Compare the sets of a block pair exactly; gives ``(node, parent, links)`` for linked nodes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "pair"):
-            edges = group_edges(table["pair"].to_numpy()).tolist()
-            out: list[tuple[int, int, int]] = []
-            for a, b in zip(edges[:-1], edges[1:], strict=True):
-                group = table.slice(a, b - a).combine_chunks()
-                sets, rows, seen = [], [], set()
-                # A document id that repeats brings texts of other nodes along; fingerprints tell.
-                for k, shingles in enumerate(shingle_sets(group["text"].combine_chunks(), join.words)):
-                    spread, node = mix(shingles), group["node"][k].as_py()
-                    if node not in seen and int(spread.sum(dtype=np.uint64).view(np.int64)) == group["sum"][k].as_py():
-                        seen.add(node)
-                        sets.append(shingles)
-                        rows.append(k)
-                if len(sets) < 2:
-                    continue
-                nodes, copies = (group[c].to_numpy()[rows] for c in ("node", "copies"))
-                block = group["block"].to_numpy()[rows]
-                sizes, bits = np.array([len(x) for x in sets]), _folded([_parity(x) for x in sets])
-                forest, links = _Forest(len(sets)), np.zeros(len(sets), np.int64)
-                across = len(np.unique(block)) > 1
-                for k in range(len(sets) - 1):
-                    for other in _close(bits, sizes, join, k).tolist():
-                        if across and block[k] == block[other]:
-                            continue  # compared where the block meets itself
-                        common = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
-                        if join.bottom * common >= join.top * (sizes[k] + sizes[other] - common):
-                            forest.link(k, other)
-                            links[k] += copies[other]
-                            links[other] += copies[k]
-                out += [(nodes[k], nodes[forest.root(k)], links[k]) for k in np.flatnonzero(links).tolist()]
-            found = np.array(out, np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, k]) for k in range(3)], names=["node", "parent", "links"])
-
-    return run
-
-
-def _by_pair(rows: DataFrame) -> DataFrame:
-    """Pairs of blocks, each in one task; in the order of nodes, so that trees hang from their smallest."""
-    return rows.repartition("pair").sortWithinPartitions("pair", "node")
-
-
-def jaccard_components(docs: DataFrame, join: Join = Join()) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs`` (``doc_id``, ``text``).
-
-    ``component_id`` is the smallest ``doc_id`` reachable by links, ``n_links`` the number of other
-    rows linked directly. A text with fewer words than a shingle is one shingle; a null, empty or
-    blank text has none and links to nothing. Repeated rows are linked like other copies. Other
-    columns are not read. An empty table gives an empty result.
+    ``component_id`` is the smallest ``doc_id`` reachable by links. A text with fewer words than a
+    shingle is one shingle; a null, empty or blank text has none and links to nothing. Repeated rows
+    are linked like other copies. Other columns are not read. An empty table gives an empty result.
+    ``row`` names a bigint column that tells apart rows with the same id; it is returned as ``row``.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text")
-    sets = docs.mapInArrow(
-        _described(join, docs.count()),
-        "doc bigint, n_shingles bigint, sum bigint, xor bigint, keys array<bigint>, bitmap binary",
-    )
-    sets = stored(sets.withColumn("row", F.monotonically_increasing_id()), "jaccard_join/sets")
-    same = ["n_shingles", "sum", "xor"]
-    nodes = stored(
-        sets.where("n_shingles > 0").groupBy(*same).agg(
-            F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("doc").alias("first_doc")
+    texts = rows_with_texts(docs, row)
+    sets = stored(
+        texts.mapInArrow(
+            _described(join, texts.count()),
+            "row bigint, doc bigint, n_shingles bigint, sum bigint, xor bigint, keys array<bigint>, bitmap binary",
         ),
-        "jaccard_join/nodes",
-    )
-
-    known = sets.select("row", "doc", *same).join(nodes, same)
-    keys = sets.select(F.explode("keys").alias("key"), "row")
-    # Rows of two numbers, so that one task can sort even a key that many near copies share.
-    holders = Window.partitionBy("key")
-    shared = keys.select(
-        F.count(F.lit(1)).over(holders).alias("members"), F.bit_xor(F.xxhash64("row")).over(holders).alias("who"), "row"
-    ).where("members > 1")
-    # Near copies share many keys with the same members; those count as one group.
-    groups = shared.distinct().join(known.select("row", "node"), "row").select("who", "members", "node").distinct()
-    candidates = _in_blocks(groups, "who", "members").select("pair", "node")
-    near = _by_pair(candidates.join(sets.select(F.col("row").alias("node"), "n_shingles", "bitmap"), "node"))
-    families = connected_components(near.mapInArrow(_families(join), "node bigint, parent bigint"))
-
-    members = families.unionByName(families.select(F.col("parent").alias("node"), "parent").distinct())
-    # Written out, like the lowest ids below, so that the join can split a family with a third of all nodes.
-    sizes = stored(members.groupBy("parent").agg(F.count(F.lit(1)).alias("members")), "jaccard_join/sizes")
-    sized = members.join(sizes, "parent")
-    blocks = _in_blocks(sized, "parent", "members")
-    firsts = members.select("node").join(known.where("row = node").select("node", "doc", "sum", "copies"), "node")
-    texts = firsts.join(docs.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
-    compared = _by_pair(blocks.select("pair", "node", "block").join(texts.drop("doc", "_doc"), "node"))
-    links = stored(compared.mapInArrow(_links(join), "node bigint, parent bigint, links bigint"), "jaccard_join/links")
-
-    component = connected_components(links.select("node", "parent"))
-    named = nodes.join(component, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
-    lowest = stored(named.groupBy("parent").agg(F.min("first_doc").alias("component_id")), "jaccard_join/lowest")
-    answer = (
-        named.join(lowest, "parent").join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .select(*same, "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "jaccard_join/sets",
     )
-    return sets.select("doc", *same).join(answer, same, "left").select(
-        F.col("doc").alias("doc_id"), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    nodes = stored(distinct_sets(sets), "jaccard_join/nodes")
+    indexed = sets.where("keys is not null")
+    groups = groups_of(indexed.select(F.explode("keys").alias("key"), "row"), indexed, nodes)
+    components = linked_components(groups, sets, texts, join, "jaccard_join")
+    return with_components(sets, nodes, components, "jaccard_join").select(
+        F.col("doc").alias("doc_id"), "n_shingles", "component_id", *(["row"] if row else [])
     )

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import frugal, stored
 from quarry.llm.url_filter import host_and_path
 from quarry.llm.wordhash import LOWER_CASE, mix, slices, text_bytes
 
@@ -72,7 +72,7 @@ def fit_texts(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(counts[used])], names=["lang", "cell", "n"])
 
-    summed = chosen.mapInArrow(counted, "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
+    summed = chosen.mapInArrow(frugal(counted), "lang string, cell bigint, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
     names, which = np.unique(np.array(summed["lang"].to_pylist(), object).astype(str), return_inverse=True)
     counts = np.full((len(names), CELLS), 0.1)
     np.add.at(counts, (which, summed["cell"].to_numpy()), summed["n"].to_numpy())
@@ -125,7 +125,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame, sample: int = SAM
 
     kind = pages.schema["page_id"].dataType.simpleString()
     texts = stored(
-        base.mapInArrow(read, f"page_id {kind}, host string, domain string, suffix string, declared string, fit array<double>, guess int"),
+        base.mapInArrow(frugal(read), f"page_id {kind}, host string, domain string, suffix string, declared string, fit array<double>, guess int"),
         "language_id",
     )
     votes = F.array(*[F.sum(F.when(F.col("guess") == k, 1.0).otherwise(0.0)) for k in range(len(names))])

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import frugal, stored
 from quarry.llm.tokens import document_ids
 
 CAPACITY = 4096
@@ -120,12 +120,12 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, capacity: int
 
         return run
 
-    packed = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(from_texts, PIECE_DDL), "packing")
+    packed = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(frugal(from_texts), PIECE_DDL), "packing")
     done, round_number, last = packed.where("sequence_id is not null"), 0, False
     while not last:
         rest = packed.where("sequence_id is null")
         tasks = math.ceil((rest.agg(F.sum("length")).first()[0] or 0) / IDS_PER_TASK)
         round_number, last = round_number + 1, tasks <= 1
-        packed = stored(rest.repartition(max(tasks, 1)).mapInArrow(again(round_number, last), PIECE_DDL), "packing")
+        packed = stored(rest.repartition(max(tasks, 1)).mapInArrow(frugal(again(round_number, last)), PIECE_DDL), "packing")
         done = done.unionByName(packed.where("sequence_id is not null"))
     return done

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import frugal
 from quarry.llm.wordhash import IS_SPACE, mix, slices, span_hashes, text_bytes, word_spans
 
 CELLS = 1 << 16
@@ -178,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
             slope, shift = _calibrate(raw, good[test])
             yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "slope": [slope], "shift": [shift]})
 
-    found = rows.repartition(1).mapInArrow(fitted, "weights binary, slope double, shift double").first()
+    found = rows.repartition(1).mapInArrow(frugal(fitted), "weights binary, slope double, shift double").first()
     return found and Classifier(np.frombuffer(found["weights"], np.float32), found["slope"], found["shift"])
 
 
@@ -212,7 +213,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRES
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, {', '.join(f'{c} bigint' for c in COUNTS)}, base_failed boolean, probability double, kept boolean"
+        frugal(run), f"doc_id {kind}, {', '.join(f'{c} bigint' for c in COUNTS)}, base_failed boolean, probability double, kept boolean"
     )
 
 
@@ -224,4 +225,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
         for batch in batches:
             yield batch.filter(pa.array(_judged(batch, model, threshold)["kept"]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(frugal(run), docs.schema)

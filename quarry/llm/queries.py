@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_documents
 from quarry.llm.exact_dedup import exact_groups
-from quarry.llm.jaccard_join import Join, jaccard_components
+from quarry.llm.jaccard_join import jaccard_components
 from quarry.llm.language_id import identify_languages
+from quarry.llm.minhash import near_duplicate_groups
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import judge_documents
 from quarry.llm.secret_scan import scan_documents
+from quarry.llm.set_links import Join
 from quarry.llm.tables import new_folder
 from quarry.llm.token_store import read_token_store, write_token_store
 from quarry.llm.url_filter import Rule, judge_urls
@@ -36,6 +38,12 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_components(load_table(spark, folder, "documents"), Join(words=3, top=90, bottom=100))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by four fifths of their four-word shingles, with the one of each group that stays."""
+    groups = near_duplicate_groups(load_table(spark, folder, "documents"), Join(words=4, top=80, bottom=100))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by their text without white space, with the row of each group that stays."""
     return exact_groups(load_table(spark, folder, "documents"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import free_name
+from quarry.llm.tables import free_name, frugal
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -221,7 +221,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     text has no secrets. Repeated rows are scanned each; other columns are not read.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        _scanned, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans {SPANS_DDL}, redacted string"
+        frugal(_scanned), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans {SPANS_DDL}, redacted string"
     )
 
 
@@ -236,7 +236,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
 
     before = free_name(docs, "chars_before")
     measured = docs.withColumn(before, F.char_length("text"))
-    clean = measured.mapInArrow(run, measured.schema)
+    clean = measured.mapInArrow(frugal(run), measured.schema)
     after = F.char_length("text")
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

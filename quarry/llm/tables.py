@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.workspace import workspace
 
+BATCH_BYTES = 8 << 20
+
+Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def new_folder(df: DataFrame, job: str) -> str:
     """A folder of its own for one run of ``job``, where every executor can read and write."""
@@ -32,6 +38,45 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Rows with a number each that stays the same when they are read again, and the name of its column.
+
+    The number is ``doc_id``, if no two rows share one.
+    """
+    number = free_name(docs, "row_number")
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(number, F.col("doc_id").cast("bigint")), number
+    return stored(docs.withColumn(number, F.monotonically_increasing_id()), "rows"), number
+
+
+def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if batch.nbytes <= BATCH_BYTES or batch.num_rows < 2:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _cut(batch.slice(0, half))
+        yield from _cut(batch.slice(half))
+
+
+def frugal(run: Run) -> Run:
+    """``run`` for ``mapInArrow``, in batches of bounded bytes, returning unused memory at its end.
+
+    Spark uses its Python workers again for later jobs, and what Arrow and the C library hold back
+    would add up there. A row larger than the bound is a batch of its own.
+    """
+
+    def frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(part for batch in batches for part in _cut(batch))
+        finally:
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return frugally
+
+
 def group_edges(keys: np.ndarray) -> np.ndarray:
     """Where each group of equal neighbours starts, with the end of the last one."""
     if not len(keys):

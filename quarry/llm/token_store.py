@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import frugal
 from quarry.llm.tokens import document_ids
 from quarry.llm.wordhash import mix
 
@@ -119,7 +120,7 @@ def write_token_store(docs: DataFrame, definition: str, end_id: int, folder: str
             yield pa.RecordBatch.from_pylist([_shard(number, before, keys, documents)], SHARD)
 
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, SHARD_DDL).write.parquet(folder)
+    ordered.mapInArrow(frugal(run), SHARD_DDL).write.parquet(folder)
 
 
 def find_document(shard: dict, key: int | None, copy: int = 0) -> tuple[int, np.ndarray] | None:
@@ -160,5 +161,5 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     totals = shards.groupBy("task").agg(F.sum("n_ids").alias("n_ids"))
     earlier = F.coalesce(F.sum("n_ids").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return shards.join(F.broadcast(totals.select("task", earlier.alias("earlier"))), "task").mapInArrow(
-        run, "doc_id bigint, start bigint, ids binary"
+        frugal(run), "doc_id bigint, start bigint, ids binary"
     )

@@ -15,10 +15,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.wordhash import IS_SPACE, LOWER_CASE, slices, span_hashes, text_bytes
+from quarry.llm.wordhash import IS_SPACE, LOWER_CASE, mix, same_spans, slices, span_hashes, text_bytes
 
-# A worker forgets its words when it has seen more than this.
+# A worker forgets its words when they are more than this, or have more ids and letters than that.
 MOST_WORDS = 1_000_000
+MOST_IDS = 8_000_000
 # The tokenizers library keeps much about each word until a call ends, so a call gets this many.
 WORDS_PER_CALL = 4_096
 # White space other than the six ASCII characters, in UTF-8.
@@ -33,49 +34,71 @@ _STOPS[list(b".,;:!?")] = True
 
 
 class WordCache:
-    """Ids of words by the words' hashes."""
+    """Ids of words, found by the words' hashes.
+
+    A word whose hash stands for another word goes on to the next hash of its own, so words of equal
+    hash keep their ids apart.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
-        self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.lengths, self.pool = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+    def clear(self) -> None:
+        self.hashes, self.pool, self.letters = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint8)
+        # By word: where its ids start, their number, where its letters start, their number.
+        self.places = np.zeros((0, 4), np.int64)
 
     def _add(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self.hashes) > MOST_WORDS:
-            self._clear()
         raw = data.tobytes()
-        found = self.encode([raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-        places = len(self.pool) + np.cumsum(lengths) - lengths
+        words = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        found = self.encode([x.decode() for x in words])
+        n_ids, n_letters = np.fromiter(map(len, found), np.int64, len(found)), ends - starts
+        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(n_ids.sum()))
+        places = np.stack([
+            len(self.pool) + np.cumsum(n_ids) - n_ids, n_ids, len(self.letters) + np.cumsum(n_letters) - n_letters, n_letters,
+        ], axis=1)
         order = np.argsort(both := np.concatenate((self.hashes, hashes)), kind="stable")
-        self.hashes, self.pool = both[order], np.concatenate((self.pool, flat))
-        self.starts = np.concatenate((self.starts, places))[order]
-        self.lengths = np.concatenate((self.lengths, lengths))[order]
+        self.hashes, self.places = both[order], np.concatenate((self.places, places))[order]
+        self.pool = np.concatenate((self.pool, flat))
+        self.letters = np.concatenate((self.letters, np.frombuffer(b"".join(words), np.uint8)))
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.searchsorted(self.hashes, hashes)
         place[place == len(self.hashes)] = 0
         return place, self.hashes[place] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
 
+    def _taken(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+        """Which of the words, each with a hash of its own, find another word under it."""
+        place, known = self._find(distinct)
+        there = self.places[place[known]]
+        taken = np.zeros(len(distinct), bool)
+        equal = there[:, 3] == lengths[known]
+        equal[equal] = same_spans(data, starts[known][equal], self.letters, there[equal, 2], lengths[known][equal])
+        taken[known] = ~equal
+        return taken
+
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: the ids of all words end to end, and where those of each word start."""
-        distinct, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        place, known = self._find(distinct)
+        if len(self.hashes) > MOST_WORDS or len(self.pool) + len(self.letters) > MOST_IDS:
+            self.clear()
+        hashes, lengths = span_hashes(data, starts, ends), ends - starts
+        while True:
+            distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+            lead = first[which]
+            other = (lengths != lengths[lead]) | self._taken(data, starts[first], lengths[first], distinct)[which]
+            other[~other] = ~same_spans(data, starts[~other], data, starts[lead[~other]], lengths[~other])
+            if not other.any():
+                break
+            hashes[other] = mix(hashes[other] + np.uint64(1))
+        _, known = self._find(distinct)
         if not known.all():
-            if len(self.hashes) > MOST_WORDS:
-                self._clear()
-                known[:] = False
             new = first[~known]
             self._add(data, distinct[~known], starts[new], ends[new])
-            place, _ = self._find(distinct)
-        place = place[which]
-        lengths = self.lengths[place]
-        offsets = np.concatenate(([0], np.cumsum(lengths)))
-        return self.pool[np.repeat(self.starts[place] - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets
+        place = self._find(distinct)[0][which]
+        begins, n_ids = self.places[place, 0], self.places[place, 1]
+        offsets = np.concatenate(([0], np.cumsum(n_ids)))
+        return self.pool[np.repeat(begins - offsets[:-1], n_ids) + np.arange(offsets[-1])], offsets
 
 
 def cut_words(data: np.ndarray, offsets: np.ndarray, keep_space: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import frugal, stored
 from quarry.llm.wordhash import mix, text_bytes
 
 ORDERS = 5
@@ -130,7 +130,7 @@ def train(judged: DataFrame) -> DataFrame | None:
     """``key, allowed, blocked``: counts over the urls that rules decide; None when one of the two kinds is missing."""
     known = judged.where("verdict is not null and url is not null and not held").select("url", (F.col("verdict") == "block").alias("blocked"))
     counts = stored(
-        known.mapInArrow(_counted, "key bigint, allowed bigint, blocked bigint")
+        known.mapInArrow(frugal(_counted), "key bigint, allowed bigint, blocked bigint")
         .groupBy("key").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")),
         "url_filter/counts",
     )
@@ -140,7 +140,7 @@ def train(judged: DataFrame) -> DataFrame | None:
 
 def with_scores(urls: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``score`` to ``urls``, which has a ``block`` for every row."""
-    found = urls.select("block", "url").mapInArrow(_wanted, "block bigint, key bigint").join(counts, "key")
+    found = urls.select("block", "url").mapInArrow(frugal(_wanted), "block bigint, key bigint").join(counts, "key")
 
     def scored(rows: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("key")

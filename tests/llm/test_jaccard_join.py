@@ -1,13 +1,15 @@
-"""The Jaccard join against a comparison of all pairs, on texts made up for the test."""
+"""The Jaccard join and MinHash groups against a comparison of all pairs, on texts made up for the test."""
 
 import random
 import re
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from quarry.llm import jaccard_join
-from quarry.llm.jaccard_join import Join, allocate, jaccard_components
+from quarry.llm import jaccard_join, set_links
+from quarry.llm.jaccard_join import allocate, jaccard_components
+from quarry.llm.minhash import near_duplicate_groups
+from quarry.llm.set_links import Join, linked_components
 
 SCHEMA = "doc_id bigint, text string, n_shingles string"
 
@@ -19,17 +21,15 @@ def shingles(text, n):
 
 def brute_force(rows, join):
     sets = [shingles(text, join.words) for _, text, _ in rows]
-    component, links = list(range(len(rows))), [0] * len(rows)
+    component = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and join.bottom * both >= join.top * len(sets[a] | sets[b]):
-                links[a] += 1
-                links[b] += 1
                 old, new = component[a], component[b]
                 component = [new if c == old else c for c in component]
     low = {c: min(rows[k][0] for k, x in enumerate(component) if x == c) for c in component}
-    return sorted((rows[k][0], len(sets[k]), low[component[k]], links[k]) for k in range(len(rows)))
+    return sorted((rows[k][0], len(sets[k]), low[component[k]]) for k in range(len(rows)))
 
 
 def made_up_rows(seed):
@@ -48,14 +48,43 @@ def made_up_rows(seed):
     return [(i, text, "clashing column") for i, text in zip(ids, rows, strict=True)]
 
 
-@pytest.mark.parametrize(("seed", "join", "block"), [(1, Join(3, 90), 256), (2, Join(5, 80), 5), (3, Join(1, 50), 256)])
-def test_same_links_as_all_pairs(spark, monkeypatch, seed, join, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+@pytest.mark.parametrize("method", [jaccard_components, near_duplicate_groups])
+@pytest.mark.parametrize(("seed", "join", "block"), [(1, Join(3, 90), 1 << 18), (2, Join(5, 80), 100)])
+def test_same_components_as_all_pairs(spark, monkeypatch, method, seed, join, block):
+    monkeypatch.setattr(set_links, "BLOCK", block)
+    monkeypatch.setattr(set_links, "PAIRS_PER_TASK", 3)
     rows = made_up_rows(seed)
-    found = jaccard_components(spark.createDataFrame(rows, SCHEMA), join).collect()
+    found = method(spark.createDataFrame(rows, SCHEMA), join).collect()
     assert sorted(map(tuple, found)) == brute_force(rows, join)
 
 
+def test_low_thresholds(spark):
+    rows, join = made_up_rows(3), Join(1, 50)
+    assert sorted(map(tuple, jaccard_components(spark.createDataFrame(rows, SCHEMA), join).collect())) == brute_force(rows, join)
+
+
+@pytest.mark.parametrize("block", [1 << 18, 40])
+def test_one_group_of_everything(spark, monkeypatch, block):
+    """Whatever an index deals to a group is told apart exactly: chains, stars and strangers."""
+    monkeypatch.setattr(set_links, "BLOCK", block)
+    rng, join = random.Random(9), Join(1, 80)
+    rows = []
+    for k in range(30):
+        words = [f"w{k}x{i}" for i in range(20)]
+        for _ in range(rng.choice([1, 2, 5])):
+            words[rng.randrange(20)] = f"new{len(rows)}"
+            rows.append((len(rows) * 7 % 101, " ".join(words), ""))
+    rows.sort()
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "row bigint, text string")
+    sets = spark.createDataFrame(
+        [(i, len(x), set_links.parity(x).tobytes()) for (i, _, _), x in
+         zip(rows, set_links.shingle_sets(pa.array([t for _, t, _ in rows]), 1), strict=True)], "row bigint, n_shingles bigint, bitmap binary",
+    )
+    groups = docs.selectExpr("1L as group", "row as node")
+    found = dict(map(tuple, linked_components(groups, sets, docs, join, "test").collect()))
+    assert [(i, found.get(i, i)) for i, _, _ in rows] == [(i, low) for i, _, low in brute_force(rows, join)]
+
+
 def test_deletion_neighbourhoods_lose_no_link(spark, monkeypatch):
     """Large collections get such an index; here it is asked for with few rows."""
     huge = 10**9
@@ -68,9 +97,9 @@ def test_deletion_neighbourhoods_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, found)) == brute_force(rows, join)
 
 
-def test_empty_table_and_repeated_ids(spark):
-    assert jaccard_components(spark.createDataFrame([], SCHEMA)).count() == 0
-    rows = [(1, "a b c d e f", ""), (1, "a b c d e f", ""), (1, "x y z u v w", ""), (None, "a b c d e f", "")]
-    found = jaccard_components(spark.createDataFrame(rows, SCHEMA))
-    assert found.where(F.col("n_links") == 2).count() == 3
-    assert found.count() == 4
+@pytest.mark.parametrize("method", [jaccard_components, near_duplicate_groups])
+def test_empty_table_and_repeated_ids(spark, method):
+    assert method(spark.createDataFrame([], SCHEMA)).count() == 0
+    rows = [(1, "a b c d e f", ""), (1, "a b c d e f", ""), (1, "x y z u v w", ""), (None, "a b c d e f", ""), (None, "other", "")]
+    found = method(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 2, 1)] * 3 + [(None, 1, None), (None, 2, 1)]

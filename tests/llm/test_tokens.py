@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from quarry.llm import tokens
 from quarry.llm.bpe import TokenTexts, decode_documents, encode_documents
 from quarry.llm.packing import pack_documents, piece_lengths
 from quarry.llm.token_store import build_seeds, find_document, find_slots, read_token_store, write_token_store
@@ -31,6 +32,9 @@ def rows():
     rng = random.Random(3)
     texts = ["".join(rng.choices(LETTERS, k=rng.choice([0, 3, 30, 300, 3000]))) for _ in range(400)]
     texts += [None, "", " ", "a" * 30_000, "word " * 20_000]
+    # Words that are opposites of each other letter by letter, which polynomial hashes cannot tell apart.
+    parity = [bin(k).count("1") % 2 for k in range(1024)]
+    texts += ["".join("ab"[x] for x in parity) + " " + "".join("ba"[x] for x in parity)]
     return [(i, text, "clashing column") for i, text in zip(rng.sample(range(-(10**12), 10**12), len(texts)), texts, strict=True)]
 
 
@@ -50,10 +54,10 @@ def test_byte_pairs(spark, rows):
 
 def test_broken_characters_decode_like_the_library():
     stated = definition("byte_bpe_50k.json")
-    tokens, library, rng = TokenTexts(json.loads(stated)), Tokenizer.from_str(stated), random.Random(1)
+    texts, library, rng = TokenTexts(json.loads(stated)), Tokenizer.from_str(stated), random.Random(1)
     for _ in range(200):
         ids = rng.choices(range(300), k=12)
-        assert tokens.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        assert texts.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_token_store(spark, rows, tmp_path):
@@ -124,3 +128,13 @@ def test_pack_empty_and_repeated(spark):
     found = pack_documents(spark.createDataFrame([(1, "a", ""), (1, "a", ""), (None, None, "")], SCHEMA), stated, 2).collect()
     assert sorted(r.length for r in found) == [1, 2, 2]
     assert zlib.crc32(found[0].ids) >= 0
+
+
+def test_words_of_equal_hash_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "span_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    cache = tokens.WordCache(lambda words: [list(map(ord, x)) for x in words])
+    for text in ("ab cd ab e", "cd xy ab f e", "zz " + "q" * 70 + " " + "r" * 70):
+        words = text.encode().split()
+        ends = np.cumsum([len(x) for x in words])
+        ids, _ = cache.ids(np.frombuffer(b"".join(words), np.uint8), ends - [len(x) for x in words], ends)
+        assert ids.tolist() == list(b"".join(words))
