@@ -11,7 +11,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.quality import keep_good
 from quarry.llm.queries import tokenizer_definition
 from quarry.llm.secret_scan import redact_documents
-from quarry.llm.tables import free_name, stored
+from quarry.llm.tables import numbered, stored
 from quarry.sources import load_table
 
 
@@ -22,15 +22,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts: the longest, then the one with the smallest id."""
-    rows, number = _numbered(docs)
+    rows, number = numbered(docs)
     groups = exact_groups(rows, row=number).where("kept")
     return rows.join(groups.select(F.col("row").alias(number)), number, "left_semi").drop(number)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that is linked by four fifths of its five-word shingles."""
-    rows, number = _numbered(docs)
-    groups = jaccard_components(rows.select(F.col(number).alias("doc_id"), "text"), Join(words=5, top=80, bottom=100))
+    rows, number = numbered(docs)
+    same = rows.select(F.col(number).alias("doc_id"), "text")
+    groups = jaccard_components(same, Join(words=5, top=80, bottom=100), row="doc_id")
     firsts = groups.where("component_id = doc_id").select(F.col("doc_id").alias(number))
     return rows.join(firsts, number, "left_semi").drop(number)
 
@@ -45,18 +46,6 @@ def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), 2)
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Rows with a number each that stays the same when they are read again, and the name of its column.
-
-    The number is the id, if no two rows share one.
-    """
-    number = free_name(docs, "row_number")
-    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
-    if rows == ids:
-        return docs.withColumn(number, F.col("doc_id").cast("bigint")), number
-    return stored(docs.withColumn(number, F.monotonically_increasing_id()), "pipeline/rows"), number
-
-
 STAGES = [
     ("quality_rules", quality_rules),
     ("exact_dedup", exact_dedup),
