@@ -10,9 +10,12 @@ operators here reach the same answers with work spread over many tasks:
    partitioned by bucket finishes the running total inside each bucket.
 
 Callers pass orderings that are unique per row: ranks work on one row per distinct value
-(so a value held by a third of all rows is a single row there) and tiles add a unique
-tie-breaker, so no bucket receives a pile of equal keys. Joining ranks back to the rows is
-an equi-join that adaptive execution splits when a value is hot.
+(so a value held by a third of all rows is a single row there), so no bucket receives a pile
+of equal keys. Joining ranks back to the rows is an equi-join that adaptive execution splits
+when a value is hot.
+
+Percentiles and tiles need only a few values at known ranks. ``selection`` finds those without
+moving or storing the rows.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.selection import MOST_VALUES, outlines, values_at
 from quarry.operators.sizing import broadcast_if_small
 from quarry.workspace import ensure_checkpoint_dir
 
@@ -190,94 +194,92 @@ def row_positions(
     return positioned.withColumn(out, F.col("_before") + 1).drop("_before"), n
 
 
+def rows_at(df: DataFrame, order: Sequence[Key], positions: Sequence[int], most_values: int = MOST_VALUES) -> list[list]:
+    """Key values of the rows at ``positions`` (from 0) in the total order, by selection.
+
+    The first key is looked up over the whole table, each further one among the rows that share the
+    keys before it. A list ends early where the keys so far name a single row.
+    """
+    same = [F.lit(True)] * len(positions)
+    left, found = list(positions), [[] for _ in positions]
+    todo = list(range(len(positions)))
+    for depth, key in enumerate(order):
+        column = F.col(key.name)
+        if not depth:
+            drawn = dict.fromkeys(todo, outlines(df, [column])[0])
+        else:
+            drawn = dict(zip(todo, outlines(df, [F.when(same[k], column) for k in todo]), strict=True))
+        known = [k for k in todo if left[k] < drawn[k].count]
+        ranks = [drawn[k].count - 1 - left[k] if key.descending else left[k] for k in known]
+        picked = dict(zip(known, values_at(df, [(drawn[k], [r]) for k, r in zip(known, ranks, strict=True)], most_values), strict=True))
+        for k in list(todo):
+            if k in picked:
+                (hit,) = picked[k]
+                left[k] -= drawn[k].count - hit.before - hit.ties if key.descending else hit.before
+                found[k].append(hit.value)
+                if hit.ties == 1:
+                    todo.remove(k)
+            else:
+                left[k] -= drawn[k].count
+                found[k].append(None)
+            same[k] = same[k] & column.eqNullSafe(F.lit(found[k][-1]))
+        if not todo:
+            break
+    return found
+
+
+def _after(order: Sequence[Key], values: Sequence) -> Column:
+    """Whether a row sorts after the row with these key values."""
+    if not values:
+        return F.lit(False)
+    column, value = F.col(order[0].name), values[0]
+    if value is None:
+        return column.isNull() & _after(order[1:], values[1:])
+    beyond = column < F.lit(value) if order[0].descending else column > F.lit(value)
+    return F.coalesce(beyond | ((column == F.lit(value)) & _after(order[1:], values[1:])), F.lit(True))
+
+
 def ntile(
     df: DataFrame,
     tiles: int,
     order: Sequence[Key | str],
     *,
     out: str = "tile",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    most_values: int = MOST_VALUES,
 ) -> DataFrame:
-    """SQL ``NTILE(tiles)`` over the whole table: the first ``n mod tiles`` tiles get one more row."""
-    positioned, n = row_positions(df, order, out="_pos", rows_per_bucket=rows_per_bucket)
+    """SQL ``NTILE(tiles)`` over the whole table: the first ``n mod tiles`` tiles get one more row.
+
+    The last row of each tile but the last is found by selection, and rows are labelled by comparing
+    them with these few. Keys are numbers, dates or times, and unique per row; rows that are equal in
+    all of them share a tile.
+    """
+    keys, n = _keys(order), df.count()
     size, extra = divmod(n, tiles)
-    pos = F.col("_pos")
-    first = F.floor((pos - 1) / (size + 1)) + 1
-    if size == 0:
-        tile = first
-    else:
-        rest = extra + F.floor((pos - 1 - extra * (size + 1)) / size) + 1
-        tile = F.when(pos <= extra * (size + 1), first).otherwise(rest)
-    return positioned.withColumn(out, tile.cast("int")).drop("_pos")
+    ends = sorted({min(k * size + min(k, extra), n) for k in range(1, tiles)} - {0, n})
+    tile = F.lit(1)
+    for values in rows_at(df, keys, [end - 1 for end in ends], most_values) if ends else []:
+        tile = tile + _after(keys, values).cast("int")
+    return df.withColumn(out, tile)
 
 
-def exact_percentiles(
-    df: DataFrame,
-    columns: dict[str, str],
-    q: float = 0.75,
-    *,
-    rows: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, columns: dict[str, str], q: float = 0.75, *, most_values: int = MOST_VALUES) -> DataFrame:
     """One row; for each ``out_name: column`` the exact percentile of non-NULL values.
 
-    Linear interpolation at position ``q(n-1)`` of the sorted values, as SQL
-    ``percentile_cont``. The answer comes from per-value counts and their global prefix
-    sums, so no task ever holds every distinct value. NULL when a column has no values.
-
-    ``rows``, the row count of ``df`` when the caller knows it, bounds the per-value table
-    by ``rows`` times the number of columns, and the counts need not be materialised first.
+    Linear interpolation at position ``q(n-1)`` of the sorted values, as SQL ``percentile_cont``. The two
+    values around that position are found by selection. NULL when a column has no values.
     """
-    names = list(columns.items())
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_m"), F.col(col).cast("double").alias("_x"))
-                    for i, (_, col) in enumerate(names)
-                ]
-            )
-        ).alias("_s")
-    ).select("_s._m", "_s._x")
-    counts = long.where(F.col("_x").isNotNull()).groupBy("_m", "_x").agg(
-        F.count(F.lit(1)).alias("_t")
-    )
-    if rows is not None:
-        distinct = rows * len(names)
-    else:
-        counts, distinct = pin(counts)
-    # One row per metric: its value count and the number of values of earlier metrics,
-    # which the global prefix sum over (metric, value) includes.
-    sizes = counts.groupBy("_m").agg(F.sum("_t").alias("_n"))
-    sizes = sizes.withColumn(
-        "_base",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    cum = prefix_sums(
-        counts, ["_m", "_x"], weight="_t", count=distinct, rows_per_bucket=rows_per_bucket
-    )
-    cum = cum.join(F.broadcast(sizes), "_m")
-    position = F.lit(q) * (F.col("_n") - 1)
-    low = F.floor(position)
-    high = F.least(low + 1, F.col("_n") - 1)
-    start = F.col("cum_before") - F.col("_base")
-    stop = start + F.col("_t")
-    picked = cum.groupBy("_m").agg(
-        F.max(F.when((start <= low) & (low < stop), F.col("_x"))).alias("_lo"),
-        F.max(F.when((start <= high) & (high < stop), F.col("_x"))).alias("_hi"),
-        F.first(position - low).alias("_frac"),
-    )
-    value = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
-    per_metric = picked.select("_m", value.alias("_p"))
-    return per_metric.agg(
-        *[
-            F.max(F.when(F.col("_m") == i, F.col("_p"))).alias(out)
-            for i, (out, _) in enumerate(names)
-        ]
-    )
+    drawn = outlines(df, [F.col(c).cast("double") for c in columns.values()])
+    places = [q * (x.count - 1) for x in drawn]
+    wanted = [(x, [math.floor(p), min(math.floor(p) + 1, x.count - 1)]) for x, p in zip(drawn, places, strict=True) if x.count]
+    found = iter(values_at(df, wanted, most_values))
+    answers = []
+    for x, place in zip(drawn, places, strict=True):
+        if x.count:
+            low, high = (hit.value for hit in next(found))
+            answers.append(low + (place - math.floor(place)) * (high - low) if high != low else low)
+        else:
+            answers.append(None)
+    return df.sparkSession.createDataFrame([tuple(answers)], ", ".join(f"`{name}` double" for name in columns))
 
 
 def grouped_percentile(

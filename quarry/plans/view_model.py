@@ -7,13 +7,11 @@ is gathered on the driver and a model stays small for any number of videos.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.sentiment_model import transcript_words
@@ -21,7 +19,6 @@ from quarry.plans.video import length_category, with_view_engagement
 from quarry.sources.tables import load_table
 
 TRAITS = ["claim_status", "verified_status", "author_ban_status", "sentiment"]
-FOLDS = 5
 
 
 def _known_when_posted(videos: DataFrame, *more: str) -> DataFrame:
@@ -43,24 +40,20 @@ def _pipeline() -> Pipeline:
     )
 
 
-def view_prediction(videos: DataFrame, q: float = 0.75) -> DataFrame:
-    """``(video_id, probability)`` of high views for every video, as if it were new.
+def view_prediction(videos: DataFrame, is_new: Column | None = None, q: float = 0.75) -> DataFrame:
+    """``(video_id, probability)`` of high views for every new video, from what is known when it is posted.
 
-    Videos are dealt into ``FOLDS`` by id, and each fold is scored by a model of the others, where
-    their views are known; views are high strictly above the ``q`` percentile of these. Without any,
-    the whole fold gets the share ``1 - q``.
+    ``is_new`` tells which videos stand for new ones, every fifth by id if it is not given. The model
+    learns from the others where their views are known; high means strictly above the ``q`` percentile of
+    these. Nothing that new videos have reached is read. Without any known views the answer is ``1 - q``.
     """
-    fold = F.pmod(F.coalesce("video_id", F.lit(0)), F.lit(FOLDS))
-    return reduce(DataFrame.unionAll, [_predicted(videos.where(fold != k), videos.where(fold == k), q) for k in range(FOLDS)])
-
-
-def _predicted(train: DataFrame, new: DataFrame, q: float) -> DataFrame:
-    known = train.where(F.col("video_view_count").isNotNull())
+    new = F.coalesce(F.col("video_id") % 5 == 0 if is_new is None else is_new, F.lit(False))
+    known = videos.where(~new).where(F.col("video_view_count").isNotNull())
     if known.isEmpty():
-        return new.select("video_id", F.lit(1 - q).alias("probability"))
+        return videos.where(new).select("video_id", F.lit(1 - q).alias("probability"))
     high = (F.col("view_engagement") == "High").cast("double")
     model = _pipeline().fit(_known_when_posted(with_view_engagement(known, q).withColumn("_high", high), "_high"))
-    scored = model.transform(_known_when_posted(new, "video_id"))
+    scored = model.transform(_known_when_posted(videos.where(new), "video_id"))
     return scored.select("video_id", vector_to_array("probability")[1].alias("probability"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
+# A file with line breaks in its texts is read by one task, so exports are cut into files of this many rows.
+ROWS_PER_FILE = 200_000
 
 _COMMON = {
     "header": "true",
@@ -23,7 +25,7 @@ _COMMON = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Export rows as CSV with a header; NULL is an empty field, no index column is added."""
-    df.write.mode("errorifexists").options(**_COMMON).csv(path)
+    df.write.mode("errorifexists").options(**_COMMON, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(
@@ -31,13 +33,13 @@ def read_csv(
     path: str,
     schema: StructType,
     *,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Read CSV under a declared schema; returns ``(rows, malformed)``.
 
-    ``rows`` has exactly the declared columns; ``malformed`` holds the text of every line that
-    did not fit the schema, in column ``line``, next to whatever fields did parse. ``multiline`` allows quoted line breaks at
-    the cost of reading each file in one task.
+    ``rows`` has exactly the declared columns; ``malformed`` holds the text of every record that did
+    not fit the schema, in column ``line``, next to whatever fields did parse. Quoted texts may have line
+    breaks, so each file is read by one task; without ``multiline`` they may not, and files are split.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
     raw = (

@@ -27,7 +27,7 @@ def test_matches_reference_sql(spark, small_dir, job, sql):
 
 def test_quartiles_with_many_buckets(spark, small_dir):
     tracks = spark.read.parquet(f"{small_dir}/tracks.parquet")
-    df = M.quartile_profile(tracks, rows_per_bucket=97)
+    df = M.quartile_profile(tracks, most_values=97)
     assert_matches_sql(df, small_dir, M.QUARTILE_PROFILE_SQL)
 
 

@@ -30,7 +30,7 @@ def test_rank_matches_window(spark, vals, per_bucket, descending):
 def test_ntile_matches_window(spark, vals, tiles, per_bucket):
     df = spark.createDataFrame(list(enumerate(vals)), "id long, v long")
     order = [Key("v", descending=True), Key("id")]
-    ours = ntile(df, tiles, order, rows_per_bucket=per_bucket)
+    ours = ntile(df, tiles, order, most_values=per_bucket)
     ref = df.select("id", F.ntile(tiles).over(Window.orderBy(F.col("v").desc_nulls_last(), "id")).alias("ref"))
     assert {r.id: r.tile for r in ours.collect()} == {r.id: r.ref for r in ref.collect()}
 
@@ -40,11 +40,8 @@ def test_ntile_matches_window(spark, vals, tiles, per_bucket):
 def test_percentile_matches_builtin(spark, vals, q, per_bucket):
     df = spark.createDataFrame([(v, None if v is None else v * 3) for v in vals], "a long, b long")
     ref = df.agg(F.percentile("a", q).alias("pa"), F.percentile("b", q).alias("pb")).first()
-    # Without a row count, and with one (which lets small inputs skip materialising counts).
-    for rows in (None, len(vals)):
-        ours = exact_percentiles(
-            df, {"pa": "a", "pb": "b"}, q, rows=rows, rows_per_bucket=per_bucket
-        ).first()
+    for most in (per_bucket, 1000):
+        ours = exact_percentiles(df, {"pa": "a", "pb": "b"}, q, most_values=most).first()
         for name in ("pa", "pb"):
             if ref[name] is None:
                 assert ours[name] is None
@@ -57,7 +54,7 @@ def test_thousands_of_buckets_match_windows(spark):
     df = spark.range(30_000).select(
         F.col("id"), (F.col("id") * 7919 % 1201).alias("v")
     )
-    tiles = ntile(df, 4, [Key("v", descending=True), Key("id")], rows_per_bucket=20)
+    tiles = ntile(df, 4, [Key("v", descending=True), Key("id")], most_values=20)
     ref = df.select(
         "id", F.ntile(4).over(Window.orderBy(F.col("v").desc_nulls_last(), "id")).alias("ref")
     )
@@ -68,6 +65,15 @@ def test_thousands_of_buckets_match_windows(spark):
     assert ranks.join(ref_rank, "id").where(F.col("rank") != F.col("ref")).count() == 0
 
 
+def test_selection_from_many_values(spark):
+    """Bounds are drawn closer several times; half of the rows hold one value."""
+    skewed = F.when(F.col("id") % 2 == 0, 5_000.5).otherwise((F.col("id") * 7919 % 100_003) / 7)
+    df = spark.range(100_000).select("id", skewed.alias("v"))
+    for q in (0.1, 0.5, 0.75, 0.999):
+        want = df.agg(F.percentile("v", q)).first()[0]
+        assert exact_percentiles(df, {"p": "v"}, q, most_values=50).first().p == want
+
+
 @SETTINGS
 @given(
     st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 12)), min_size=1, max_size=50),

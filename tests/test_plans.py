@@ -44,17 +44,21 @@ def test_legs_are_aggregated_before_the_join(spark, small_dir):
 
 
 def test_ordering_buckets_come_from_range_partitioning(spark):
-    from quarry.operators.ordering import Key, ntile
+    from quarry.operators.ordering import Key, row_positions
 
     df = spark.range(500).select("id", (F.col("id") % 37).alias("v"))
-    many = _plan(ntile(df, 4, [Key("v"), Key("id")], rows_per_bucket=50))
-    few = _plan(ntile(df, 4, [Key("v"), Key("id")]))
-    # Small tables take the same steps as large ones.
-    assert "_bucket" in few and "BroadcastExchange" in few
-    # Many buckets: the range-partitioned rows are pinned (read back as an existing RDD), the
-    # running sums are a window partitioned by bucket, and the offsets are broadcast.
-    assert "Scan ExistingRDD" in many and "hashpartitioning(_bucket" in many
-    assert "BroadcastExchange" in many
+    plan = _plan(row_positions(df, [Key("v"), Key("id")], rows_per_bucket=50)[0])
+    # The range-partitioned rows are pinned (read back as an existing RDD), the running sums are
+    # a window partitioned by bucket, and the offsets are broadcast.
+    assert "Scan ExistingRDD" in plan and "hashpartitioning(_bucket" in plan
+    assert "BroadcastExchange" in plan
+
+
+def test_tiles_do_not_move_rows(spark):
+    from quarry.operators.ordering import Key, ntile
+
+    plan = _plan(ntile(spark.range(500).select("id", (F.col("id") % 37).alias("v")), 4, [Key("v"), Key("id")]))
+    assert "Exchange" not in plan and "Sort" not in plan and "ExistingRDD" not in plan
 
 
 def test_chi_square_builds_no_grid(spark):

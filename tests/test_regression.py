@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.regression import linear_regression
 from quarry.plans.music import FEATURES, stream_regression_job
@@ -44,16 +45,21 @@ def test_no_unique_fit(spark, rows):
 def test_view_model_ranks_videos_it_has_not_seen(spark, small_dir):
     videos = spark.read.parquet(f"{small_dir}/videos.parquet")
     views = {r.video_id: r.video_view_count for r in videos.collect()}
-    rows = view_prediction_job(spark, small_dir).collect()
-    assert sorted(r.video_id for r in rows) == sorted(r.video_id for r in videos.select("video_id").collect())
-    assert all(0 <= r.probability <= 1 for r in rows)
-    for fold in range(5):
-        cut = np.quantile([v for k, v in views.items() if k % 5 != fold and v is not None], 0.75)
-        found = {r.video_id: r.probability for r in rows if r.video_id % 5 == fold}
-        high = np.array([p for k, p in found.items() if views[k] is not None and views[k] > cut])
-        rest = np.array([p for k, p in found.items() if views[k] is not None and views[k] <= cut])
-        wins = (high[:, None] > rest).mean() + (high[:, None] == rest).mean() / 2
-        assert wins >= 0.75
+    found = {r.video_id: r.probability for r in view_prediction_job(spark, small_dir).collect()}
+    assert sorted(found) == sorted(k for k in views if k % 5 == 0)
+    assert all(0 <= p <= 1 for p in found.values())
+    cut = np.quantile([v for k, v in views.items() if k % 5 and v is not None], 0.75)
+    high = np.array([p for k, p in found.items() if views[k] is not None and views[k] > cut])
+    rest = np.array([p for k, p in found.items() if views[k] is not None and views[k] <= cut])
+    assert (high[:, None] > rest).mean() + (high[:, None] == rest).mean() / 2 >= 0.75
+
+
+def test_views_of_new_videos_change_nothing(spark, tiny_dir):
+    videos = spark.read.parquet(f"{tiny_dir}/videos.parquet")
+    counts = [c for c in videos.columns if c.endswith("_count")]
+    changed = videos.withColumns({c: F.when(F.col("video_id") % 5 == 0, F.lit(10**9)).otherwise(F.col(c)) for c in counts})
+    before, after = (sorted(map(tuple, view_prediction(v).collect())) for v in (videos, changed))
+    assert before == after
 
 
 def test_view_model_without_known_views(spark, small_dir):

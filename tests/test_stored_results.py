@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import chi_square, contingency, expected_counts
 from quarry.plans import epidemic, video
+from quarry.sources.delimited import read_csv, write_csv
 from quarry.sources.staging import current_table, replace_table
 from quarry.sources.tables import load_table
 from quarry.streaming import jobs
@@ -75,3 +76,15 @@ def test_counts_in_the_billions(spark, monkeypatch):
 def test_grid_with_many_labels(spark):
     rows = spark.range(12_000).select(F.when(F.col("id") % 2 == 0, "even").otherwise("odd").alias("r"), F.col("id").alias("c"))
     assert contingency(rows, "r", "c").count() == 24_000
+
+
+def test_csv_round_trip_keeps_texts(spark, tmp_path):
+    """Line breaks, quotes and commas in texts survive; records that do not fit are set aside."""
+    texts = ['two\nlines', 'dos\r\nlines', 'a "quoted", word', '"', ' spaces ', 'plain', 'ends with\n', None]
+    rows = [(k, text, k * 10) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id bigint, text string, n bigint")
+    write_csv(df, f"{tmp_path}/export")
+    (tmp_path / "export" / "bad.csv").write_text("id,text,n\nx,not a number,3\n90,fine,4\n91,too,many,5\n")
+    good, bad = read_csv(spark, f"{tmp_path}/export", df.schema)
+    assert sorted(map(tuple, good.collect())) == [*rows, (90, "fine", 4)]
+    assert len(bad.collect()) == 2
