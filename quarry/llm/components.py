@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import keep_last, stored
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("node != parent").select(
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
-    edges = stored(edges.distinct(), "components")
-    while not _is_forest_of_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "components")
+    with keep_last(edges.sparkSession):
+        edges = stored(edges.distinct(), "components")
+        while not _is_forest_of_stars(edges):
+            edges = stored(_small_star(_large_star(edges)), "components")
     return edges

@@ -6,12 +6,15 @@
   pages that declare the same.
 * The address: how often the texts of other pages on the host are in each language. A host with few
   pages leans on its domain, that on its suffix, and that on all pages.
+
+Wherever pages are counted, the page in question is left out, so none confirms its own guess.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +33,10 @@ SAMPLE = 20_000
 # Pages that the level above counts as, when a level has few of its own.
 SMOOTHING = 5.0
 
-HIDDEN = re.compile(r"<(script|style|nav|header|footer|aside)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
+# Parts of a page that are dropped with all that is in them.
+HIDDEN = "script|style|nav|header|footer|aside"
+OPENS = re.compile(rf"<(?:({HIDDEN})\b|(!--))?", re.IGNORECASE)
+CLOSES = re.compile(rf"</({HIDDEN})\s*>|(--)>", re.IGNORECASE)
 DECLARED = r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)"
 
 
@@ -80,8 +86,23 @@ def fit_texts(documents: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np
 
 
 def visible_text(page: str) -> str:
-    """The text of a page without markup, scripts, menus and footers."""
-    return html.unescape(HIDDEN.sub(" ", page))
+    """The text of a page without markup, scripts, menus and footers, in one pass.
+
+    A part that is never closed hides nothing but its own tag.
+    """
+    closes: dict[str, list[tuple[int, int]]] = {}
+    for m in CLOSES.finditer(page):
+        closes.setdefault((m[1] or "!--").lower(), []).append(m.span())
+    pieces, at = [], 0
+    while m := OPENS.search(page, at):
+        ends = closes.get((m[1] or m[2] or "").lower(), [])
+        k = bisect_left(ends, (m.end(), 0))
+        end = ends[k][1] if k < len(ends) else page.find(">", m.start()) + 1
+        if not end:
+            break
+        pieces.append(page[at : m.start()])
+        at = end
+    return html.unescape(" ".join([*pieces, page[at:]]))
 
 
 def _smoothed(own: Column, above: Column) -> Column:
@@ -130,19 +151,23 @@ def identify_languages(pages: DataFrame, documents: DataFrame, sample: int = SAM
     )
     votes = F.array(*[F.sum(F.when(F.col("guess") == k, 1.0).otherwise(0.0)) for k in range(len(names))])
     everywhere = [n or 0.0 for n in texts.agg(votes.alias("n")).first()["n"]]
-    total = sum(everywhere) + len(names)
-    overall = F.array(*[F.lit((n + 1) / total) for n in everywhere])
 
-    suffixes = texts.groupBy("suffix").agg(votes.alias("n")).select("suffix", _smoothed(F.col("n"), overall).alias("by_suffix"))
-    domains = texts.groupBy("domain", "suffix").agg(votes.alias("n")).join(suffixes, "suffix")
-    domains = domains.select("domain", _smoothed(F.col("n"), F.col("by_suffix")).alias("by_domain"))
-    hosts = texts.groupBy("host", "domain").agg(votes.alias("on_host")).join(domains, "domain").select("host", "on_host", "by_domain")
+    suffixes = texts.groupBy("suffix").agg(votes.alias("in_suffix"))
+    domains = texts.groupBy("domain", "suffix").agg(votes.alias("in_domain")).join(suffixes, "suffix").drop("suffix")
+    hosts = texts.groupBy("host", "domain").agg(votes.alias("on_host")).join(domains, "domain").drop("domain")
+    declared = texts.groupBy("declared").agg(votes.alias("declare_it"))
+
+    def others(counts: Column | str) -> Column:
+        """Counts by language without the page itself."""
+        return F.transform(counts, lambda n, k: F.when(k == F.col("guess"), n - 1).otherwise(n))
+
+    joined = texts.join(hosts, "host").join(declared, "declared").withColumn("all_others", others(F.array(*map(F.lit, everywhere))))
+    total = F.aggregate("all_others", F.lit(float(len(names))), lambda a, n: a + n)
+    joined = joined.withColumn("by_host", F.transform("all_others", lambda n: (n + 1) / total))
+    for level in ("in_suffix", "in_domain", "on_host"):
+        joined = joined.withColumn("by_host", _smoothed(others(level), F.col("by_host")))
     # How likely a page in each language is to declare this one.
-    declared = texts.groupBy("declared").agg(votes.alias("n")).select(
-        "declared", F.zip_with("n", F.array(*map(F.lit, everywhere)), lambda n, all_: (n + 0.1) / (all_ + 1)).alias("by_markup")
-    )
-    others = F.transform("on_host", lambda n, k: F.when(k == F.col("guess"), n - 1).otherwise(n))
-    joined = texts.join(hosts, "host").join(declared, "declared").withColumn("by_host", _smoothed(others, F.col("by_domain")))
+    joined = joined.withColumn("by_markup", F.zip_with(others("declare_it"), "all_others", lambda n, every: (n + 0.1) / (every + 1)))
     weights = F.zip_with(F.zip_with("fit", "by_host", lambda a, p: a + F.log(p)), "by_markup", lambda a, p: a + F.log(p))
     scored = joined.withColumn("weights", weights).withColumn("best", F.array_max("weights"))
     name = F.array(*map(F.lit, names))

@@ -167,12 +167,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = min(1.0, sample / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", (F.col("quality") > 0).alias("good"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        F.xxhash64("doc_id", "text").alias("place"), "text", (F.col("quality") > 0).alias("good")
+    )
 
     def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("good", pa.bool_())])).combine_chunks()
-        good = table["good"].to_numpy()
-        test = np.arange(len(good)) % 5 == 0
+        table = pa.Table.from_batches(batches, pa.schema([pa.field("place", pa.int64(), False), ("text", pa.string()), ("good", pa.bool_())]))
+        # In an order of their own, so that the model does not depend on which rows arrive first.
+        table = table.sort_by("place").combine_chunks()
+        good, test = table["good"].to_numpy(), table["place"].to_numpy() % 5 == 0
         if len(set(good[test])) == len(set(good[~test])) == 2:
             weights = _fit(table.filter(pa.array(~test))["text"].combine_chunks(), good[~test])
             raw = np.concatenate([Classifier(weights).raw(x) for x in text_slices(table.filter(pa.array(test))["text"].combine_chunks())])

@@ -5,6 +5,10 @@ escapes, Unicode escapes and character references, base64, zlib or gzip data wit
 on the list as a layer of its own, until nothing new turns up; texts seen before at the same place
 are skipped, so an encoding that leads back to itself ends. What a layer shows is reported at the
 place in the original text that it came from.
+
+Base64 may begin anywhere in a run of its characters, as behind a path or a prefix, so each run is
+decoded from four places in a row; one of them is in step with it. Packed data is unpacked and searched
+window by window, whatever its size.
 """
 
 from __future__ import annotations
@@ -14,7 +18,9 @@ import codecs
 import html
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,14 +37,19 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex")
 WORDS = ("passw", "secret", "token", "api")
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # A further line of wrapped base64: nothing but the indent stands before it, and no words after it.
 NEXT_LINE = re.compile(r"[ \t]*+\r?\n[ \t]*+([A-Za-z0-9+/_-]++={0,2}+)(?![ \t]++\S)")
-# A packed layer may not grow beyond this; it guards tasks against decompression bombs.
-LARGEST_LAYER = 64 << 20
-# Packed data is read in parts of this size, as each stream's end copies what is left of its part.
+# Where zlib or gzip data can begin: with a run of base64, or behind one of its characters that also separate.
+PACKED = re.compile(r"(?:^|(?<=[/_-]))(?:H4sI|e[A-P])")
+SEPARATED = re.compile(r"[^/_-]*[/_-]*")
+# Packed data is read in parts and searched in windows; encoded parts up to the overlap are whole in one of them.
 PART = 1 << 14
+WINDOW = 1 << 20
+OVERLAP = 1 << 16
+# Data that unpacks to more than this many bytes is made to never end; what follows is not searched.
+LARGEST_LAYER = 1 << 32
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("depth", pa.int32())]))
 SPANS_DDL = "array<struct<kind: string, start: bigint, end: bigint, depth: int>>"
@@ -63,13 +74,43 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
-class _Layer(NamedTuple):
-    """Decoded text; character k stands for ``starts[k]``..``ends[k]`` of the original."""
+class _Piece(NamedTuple):
+    """``n`` characters in a row: each one stands for the next character from ``start`` on, or all for the same place."""
 
-    text: str
-    starts: list[int] | range
-    ends: list[int] | range
-    depth: int
+    n: int
+    start: int
+    end: int
+    moves: bool = False
+
+
+class _Layer:
+    """Decoded text, with the places in the original text that its characters stand for."""
+
+    def __init__(self, text: str, pieces: list[_Piece], depth: int):
+        self.text, self.depth = text, depth
+        self.pieces = [x for x in pieces if x.n]
+        self.begins = [0, *accumulate(x.n for x in self.pieces)]
+
+    def place(self, k: int) -> tuple[int, int]:
+        at = bisect_right(self.begins, k) - 1
+        piece = self.pieces[at]
+        if piece.moves:
+            start = piece.start + k - self.begins[at]
+            return start, start + 1
+        return piece.start, piece.end
+
+    def part(self, first: int, last: int) -> Iterator[_Piece]:
+        """The pieces of some of the characters."""
+        at = bisect_right(self.begins, first) - 1
+        while first < last:
+            piece, end = self.pieces[at], min(last, self.begins[at + 1])
+            start = piece.start + first - self.begins[at] if piece.moves else piece.start
+            yield piece._replace(n=end - first, start=start)
+            first, at = end, at + 1
+
+    def whole(self, first: int, last: int) -> tuple[int, int]:
+        """The place that some characters stand for together."""
+        return self.place(first)[0], self.place(last - 1)[1]
 
 
 def _unescaped(part: str) -> str:
@@ -84,47 +125,68 @@ def _unescaped(part: str) -> str:
 
 def _without_escapes(layer: _Layer) -> _Layer | None:
     """The layer with all its escapes resolved, or None if it has none."""
-    pieces, starts, ends, last = [], [], [], 0
+    if not any(mark in layer.text for mark in "%\\&"):
+        return None
+    texts, pieces, last = [], [], 0
     for m in ESCAPES.finditer(layer.text):
         decoded = _unescaped(m[0])
-        pieces += [layer.text[last : m.start()], decoded]
-        starts += [*layer.starts[last : m.start()], *[layer.starts[m.start()]] * len(decoded)]
-        ends += [*layer.ends[last : m.start()], *[layer.ends[m.end() - 1]] * len(decoded)]
+        texts += [layer.text[last : m.start()], decoded]
+        pieces += [*layer.part(last, m.start()), _Piece(len(decoded), *layer.whole(*m.span()))]
         last = m.end()
-    if not pieces:
+    if not texts:
         return None
-    return _Layer("".join([*pieces, layer.text[last:]]), [*starts, *layer.starts[last:]], [*ends, *layer.ends[last:]], layer.depth + 1)
+    return _Layer("".join([*texts, layer.text[last:]]), [*pieces, *layer.part(last, len(layer.text))], layer.depth + 1)
 
 
-def _member(data: bytes, at: int, room: int) -> tuple[bytes, int] | None:
-    """What the zlib or gzip stream at ``at`` unpacks to, and where it ends; None without one that is whole and fits."""
-    head = data[at : at + 3]
-    if head[:2] != b"\x1f\x8b" and not (len(head) > 2 and head[0] == 0x78 and int.from_bytes(head[:2], "big") % 31 == 0):
-        return None
-    unpack, pieces = zlib.decompressobj(47), []
-    while not unpack.eof:
-        part = data[at : at + PART]
-        if not part or room <= 0:
-            return None
-        try:
-            pieces.append(unpack.decompress(part, room))
-        except zlib.error:
-            return None
-        if unpack.unconsumed_tail:
-            return None
-        room -= len(pieces[-1])
-        at += len(part) - len(unpack.unused_data)
-    return b"".join(pieces), at
+def _is_packed(head: bytes) -> bool:
+    return head[:2] == b"\x1f\x8b" or len(head) > 2 and head[0] == 0x78 and int.from_bytes(head[:2], "big") % 31 == 0
 
 
-def _unpacked(data: bytes) -> bytes:
-    """Data without its zlib or gzip layer, if it has one: all its streams end to end, then what follows them."""
-    pieces, at, room = [], 0, LARGEST_LAYER
-    while member := _member(data, at, room):
-        piece, at = member
-        pieces.append(piece)
-        room -= len(piece)
-    return b"".join([*pieces, data[at:]]) if pieces else data
+def _inflated(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """What zlib or gzip data unpacks to: all its streams end to end, then what follows them."""
+    unpack, rest, began = zlib.decompressobj(47), b"", False
+    while data := rest or next(parts, b""):
+        if not began and len(data) < 3 and (more := next(parts, b"")):
+            rest = data + more
+            continue
+        if not began and not _is_packed(data):
+            yield from chain([data], parts)
+            return
+        try:
+            yield unpack.decompress(data, WINDOW)
+        except zlib.error:
+            return
+        began, rest = True, unpack.unconsumed_tail
+        if unpack.eof:
+            unpack, rest, began = zlib.decompressobj(47), unpack.unused_data, False
+
+
+def _unpacked(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """Packed data without its layers; one that begins like a layer around it leads back to itself and stays."""
+    heads = set()
+    while True:
+        head = b""
+        while len(head) < 64 and (more := next(parts, b"")):
+            head += more
+        parts = chain([head], parts)
+        if not _is_packed(head) or head[:64] in heads:
+            return parts
+        heads.add(head[:64])
+        parts = _inflated(parts)
+
+
+def _windows(data: bytes) -> Iterator[str]:
+    """The text in packed data, in windows that overlap; bytes that are not text become replacement characters."""
+    decoder, text, size = codecs.getincrementaldecoder("utf-8")("replace"), "", 0
+    for part in _unpacked(data[k : k + PART] for k in range(0, len(data), PART)):
+        text += decoder.decode(part)
+        size += len(part)
+        if len(text) >= WINDOW:
+            yield text
+            text = text[-OVERLAP:]
+        if size > LARGEST_LAYER:
+            break
+    yield text + decoder.decode(b"", True)
 
 
 def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -136,59 +198,71 @@ def _wrapped_lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return lines
 
 
-def _decoded(layer: _Layer, lines: list[tuple[int, int]]) -> _Layer:
-    """What base64 over these lines decodes to; bytes that are not text become replacement characters.
-
-    A character stands for the line it comes from, or for all lines if they were packed.
-    """
-    body = "".join(layer.text[start:end] for start, end in lines).rstrip("=").replace("-", "+").replace("_", "/")
+def _bytes_of(text: str) -> bytes:
+    body = text.rstrip("=").replace("-", "+").replace("_", "/")
     # A single character left over holds no byte.
     body = body[: len(body) - (len(body) % 4 == 1)]
-    data = plain = base64.b64decode(body + "=" * (-len(body) % 4))
-    # Packed data can unpack to itself, or to ever more of it.
-    seen = set()
-    while data not in seen and len(data) <= LARGEST_LAYER:
-        seen.add(data)
-        data = _unpacked(data)
-    if data is not plain:
-        lines = [(lines[0][0], lines[-1][1])]
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    pieces, starts, ends, width, last = [], [], [], lines[0][1] - lines[0][0], len(lines) - 1
-    for k, (start, end) in enumerate(lines):
-        piece = decoder.decode(data[-(-k * width * 3 // 4) : -(-(k + 1) * width * 3 // 4) if k < last else None], k == last)
-        pieces.append(piece)
-        starts += [layer.starts[start]] * len(piece)
-        ends += [layer.ends[end - 1]] * len(piece)
-    return _Layer("".join(pieces), starts, ends, layer.depth + 1)
-
-
-def _encoded_parts(layer: _Layer) -> Iterator[_Layer]:
-    """What the base64 parts of the layer decode to: each line, and lines that may be one wrapped part together."""
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _decoded(layer: _Layer, lines: list[tuple[int, int]], separated: bool = False) -> Iterator[_Layer]:
+    """What base64 over these lines decodes to, as text, and unpacked where packed data begins in it.
+
+    A character of plain text stands for the line that it comes from, or for the part between separators.
+    """
+    text = "".join(layer.text[start:end] for start, end in lines)
+    data, decoder = _bytes_of(text), codecs.getincrementaldecoder("utf-8")("replace")
+    pieces, found, done = [], [], 0
+    parts = [m.span() for start, end in lines for m in SEPARATED.finditer(layer.text, start, end) if m[0]] if separated else lines
+    for k, (start, end) in enumerate(parts):
+        last = k == len(parts) - 1
+        piece = decoder.decode(data[-(-done * 3 // 4) : None if last else -(-(done + end - start) * 3 // 4)], last)
+        found.append(piece)
+        pieces.append(_Piece(len(piece), *layer.whole(start, end)))
+        done += end - start
+    yield _Layer("".join(found), pieces, layer.depth + 1)
+    for m in PACKED.finditer(text):
+        if _is_packed(_bytes_of(text[m.start() : m.start() + 4])):
+            first = m.start() if len(lines) == 1 else 0
+            place = layer.place(lines[0][0] + first)[0], layer.place(lines[-1][1] - 1)[1]
+            for window in _windows(_bytes_of(text[m.start() :])):
+                yield _Layer(window, [_Piece(len(window), *place)], layer.depth + 1)
+
+
+def _inner(layer: _Layer) -> Iterator[_Layer]:
+    """All that is encoded in the layer: each run of base64, and lines that may be one wrapped part together."""
+    if plain := _without_escapes(layer):
+        yield plain
     joined = 0
     for m in BASE64.finditer(layer.text):
-        yield _decoded(layer, [m.span()])
-        if m.start() >= joined:
-            lines = _wrapped_lines(layer.text, *m.span())
+        start, end = m.span()
+        for step in range(4):
+            yield from _decoded(layer, [(start + step, end)], step > 0)
+        if start >= joined:
+            lines = _wrapped_lines(layer.text, start, end)
             if len(lines) > 1:
                 # The last line may as well be the first of a narrower part.
                 joined = lines[-1][0]
-                yield _decoded(layer, lines)
+                yield from _decoded(layer, lines)
 
 
 def find_secrets(text: str) -> list[Span]:
     """All secrets of a text, by start, then kind; those in the text itself have depth 0."""
-    worklist = [_Layer(text, range(len(text)), range(1, len(text) + 1), 0)]
-    seen, found = {(text, 0, len(text))}, {}
+    worklist, seen, found = [iter([_Layer(text, [_Piece(len(text), 0, len(text), True)], 0)])], set(), {}
     while worklist:
-        layer = worklist.pop(0)
+        layer = next(worklist[-1], None)
+        if layer is None:
+            worklist.pop()
+            continue
+        if not layer.text or (key := (hash(layer.text), len(layer.text), *layer.whole(0, len(layer.text)))) in seen:
+            continue
+        seen.add(key)
         for kind, start, end in matches(layer.text):
             # Of a secret seen through several layers, the outermost counts.
-            found.setdefault((layer.starts[start], KINDS.index(kind), layer.ends[end - 1]), layer.depth)
-        plain = _without_escapes(layer)
-        for inner in [*([plain] if plain else []), *_encoded_parts(layer)]:
-            if inner.text and (key := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
-                seen.add(key)
-                worklist.append(inner)
+            first, last = layer.whole(start, end)
+            place = first, KINDS.index(kind), last
+            found[place] = min(layer.depth, found.get(place, layer.depth))
+        worklist.append(_inner(layer))
     return [Span(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
 

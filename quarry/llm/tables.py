@@ -5,16 +5,21 @@ from __future__ import annotations
 import ctypes
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.folders import note_made, remove_made
 from quarry.workspace import workspace
 
 BATCH_BYTES = 8 << 20
 
+# Tables stored since each ``keep_last`` that is open, the innermost one last.
+_stored: list[list[str]] = []
+
 Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -25,11 +30,27 @@ def new_folder(df: DataFrame, job: str) -> str:
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that lost executors cost no earlier step."""
-    folder = new_folder(df, job)
+    folder = note_made(new_folder(df, job))
     df.write.parquet(folder)
+    if _stored:
+        _stored[-1].append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def keep_last(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are stored within, but for the last one, once that is written."""
+    _stored.append([])
+    try:
+        yield
+    finally:
+        *passing, last = _stored.pop() or [None]
+    for folder in passing:
+        remove_made(spark, folder)
+    if last and _stored:
+        _stored[-1].append(last)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front of it for as long as a column of ``df`` is called that."""
     taken = {column.lower() for column in df.columns}

@@ -4,7 +4,8 @@ A shard is one row of a table: the ids of some neighbouring documents end to end
 index. The index is a minimal perfect hash function (Belazzougui et al., 2009): keys fall into small
 buckets, and each bucket stores the seed that sends its keys to slots nobody else uses, so n keys
 need n slots. A slot has the place of its document and a fingerprint of its key, by which keys that
-are not in the shard are turned away.
+are not in the shard are turned away. Documents are stored in the order of their keys, and every shard
+states its first and last one, so a key leads to its shard without a search through the others.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ KEYS_PER_BUCKET = 3
 TRIES = 64
 
 SHARD = pa.schema([
-    ("shard", pa.int64()), ("keys", pa.list_(pa.int64())), ("copies", pa.list_(pa.int32())), ("before", pa.int64()),
+    ("shard", pa.int64()), ("first_key", pa.int64()), ("last_key", pa.int64()), ("keys", pa.list_(pa.int64())), ("copies", pa.list_(pa.int32())), ("before", pa.int64()),
     ("n_ids", pa.int64()), ("seeds", pa.binary()), ("places", pa.binary()), ("fingerprints", pa.binary()), ("payload", pa.binary()),
 ])
 SHARD_DDL = (
-    "shard bigint, keys array<bigint>, copies array<int>, before bigint, n_ids bigint, "
+    "shard bigint, first_key bigint, last_key bigint, keys array<bigint>, copies array<int>, before bigint, n_ids bigint, "
     "seeds binary, places binary, fingerprints binary, payload binary"
 )
 
@@ -93,7 +94,7 @@ def _shard(number: int, before: int, keys: list[int | None], documents: list[np.
     places[slots, 0], places[slots, 1] = ends - [len(x) for x in documents], ends
     fingerprints[slots] = hashes >> np.uint64(32)
     return {
-        "shard": number, "keys": keys, "copies": copies, "before": before, "n_ids": int(ends[-1]), "seeds": seeds.astype("<i4").tobytes(),
+        "shard": number, "first_key": min((k for k in keys if k is not None), default=None), "last_key": keys[-1], "keys": keys, "copies": copies, "before": before, "n_ids": int(ends[-1]), "seeds": seeds.astype("<i4").tobytes(),
         "places": places.tobytes(), "fingerprints": fingerprints.tobytes(), "payload": np.concatenate(documents).astype("<u4").tobytes(),
     }
 
@@ -134,6 +135,18 @@ def find_document(shard: dict, key: int | None, copy: int = 0) -> tuple[int, np.
     return start, np.frombuffer(shard["payload"], "<u4", end - start, 4 * start)
 
 
+def read_document(spark: SparkSession, folder: str, key: int) -> np.ndarray | None:
+    """The ids of the document with this key, or None if it is not stored; of several, the first.
+
+    The range that each shard states lets Spark skip the files and row groups without the key.
+    """
+    shards = spark.read.schema(SHARD_DDL).parquet(folder).where((F.col("first_key") <= key) & (F.col("last_key") >= key))
+    for shard in shards.orderBy("shard").limit(1).collect():
+        found = find_document(shard.asDict(), key)
+        return found and found[1]
+    return None
+
+
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, ids`` of every stored document; ``start`` counts the ids of all documents before it.
 

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from quarry.llm.exact_dedup import _merged, build_directory, exact_groups
+from quarry.llm.exact_dedup import _merged, build_directory, exact_groups, index_texts
 
 SCHEMA = "doc_id bigint, text string, key string"
 
@@ -39,6 +39,14 @@ def test_repeated_rows_keep_one(spark):
     assert exact_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_lookup_in_one_bucket(spark):
+    rows = [(k, f"text {k % 50}", "") for k in range(200)]
+    index = index_texts(spark.createDataFrame(rows, SCHEMA), 60)
+    assert len(index.directory) > 4
+    assert [tuple(r) for r in index.find(spark, "te xt\n7").collect()] == [(7, 4)]
+    assert index.find(spark, "other").isEmpty()
+
+
 def test_directory_splits_only_overfull_buckets():
     directory = build_directory(np.array([9, 9, 1, 1, 1, 1, 1, 1]), 10)
     assert len(directory) == 8

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from glob import glob
 
 import pytest
 
 import corpus_pipeline
+from quarry.workspace import shared_root
 
 # Names that the stages or their operators use for columns of their own.
 CLASHING = ("row_number", "_row_number", "chars_before", "row", "key", "node", "kept", "spans", "ids", "length", "probability")
@@ -54,6 +56,16 @@ def test_stages_keep_columns_and_one_of_each_group(spark, folder):
     assert long in [row.text for row in rows]
 
 
+def test_run_leaves_only_its_result(spark, folder):
+    texts = [(k, " ".join(words(k % 4, 60 + k))) for k in range(12)]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    before = set(glob(f"{shared_root(spark)}/quarry/**/_SUCCESS", recursive=True))
+    pieces = corpus_pipeline.run(spark, folder)
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} <= set(range(12))
+    left = set(glob(f"{shared_root(spark)}/quarry/**/_SUCCESS", recursive=True)) - before
+    assert len(left) <= 2 and all("/packing/" in x or "/index/" in x for x in left)
+
+
 def test_run_without_rows(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0

@@ -7,10 +7,11 @@ import random
 import re
 import tarfile
 import textwrap
+import tracemalloc
 import zlib
 from urllib.parse import quote
 
-from quarry.llm.secret_scan import _encoded_parts, _Layer, find_secrets, redact, redact_documents, scan_documents
+from quarry.llm.secret_scan import _inner, _Layer, _Piece, find_secrets, redact, redact_documents, scan_documents
 
 KEY = "AKIA" + "MADEUPFORTEST1234"
 
@@ -29,6 +30,38 @@ def test_secrets_in_the_text_itself():
     assert [(s.start, ("assign", "access", "hex").index(s.kind), s.end) for s in found if s.depth == 0] == plain(text)
 
 
+def test_random_texts_by_the_stated_patterns():
+    rng = random.Random(5)
+    parts = ["password", "Secret", "api_key", "apikey", "token", "=", ": ", '"', "'", " ", "AKIA", "AKIAX", "0a1b2c3d", "deadbeef", "é", "\n", "Q7_x.-/+", "é=ABCDEFGHIJKLM"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 30)))
+        assert [(s.start, ("assign", "access", "hex").index(s.kind), s.end) for s in find_secrets(text) if s.depth == 0] == plain(text)
+
+
+def test_base64_behind_other_characters():
+    for secret in (f"password={KEY}".encode(), gzip.compress(f"password={KEY}".encode()), zlib.compress(f"password={KEY}".encode())):
+        for pack in (base64.b64encode, base64.urlsafe_b64encode):
+            part = pack(secret).decode()
+            for before in ("https://h.example/cb/", "a_", "ab-", "x/yz/", "key_"):
+                text = f"see {before}{part} there"
+                found = [s for s in find_secrets(text) if s.kind == "access"]
+                assert found and KEY not in redact(text, found), (before, part)
+    assert redact("password=&quot;madeupfortest&quot;", find_secrets("password=&quot;madeupfortest&quot;")) != "password=&quot;madeupfortest&quot;"
+
+
+def test_large_packed_layers_are_searched_in_bounded_memory():
+    pack, parts = zlib.compressobj(), []
+    for _ in range(20):
+        parts.append(pack.compress(b"nothing here " * 80_000))
+    text = base64.b64encode(b"".join([*parts, pack.compress(f" password={KEY}".encode()), pack.flush()])).decode()
+    tracemalloc.start()
+    found = find_secrets(f"a {text} b")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {("assign", 2, 2 + len(text)), ("access", 2, 2 + len(text))} <= {(s.kind, s.start, s.end) for s in found}
+    assert peak < 16 << 20
+
+
 def test_nested_layers():
     secret = f"password={KEY}"
     layers = {
@@ -96,8 +129,8 @@ def test_every_stream_of_packed_data():
     for pack in (gzip.compress, zlib.compress):
         data = pack(filler) + pack(b"") + pack(first.encode()) + pack(second.encode()) + b" api_key=alsomadeupfortest"
         text = base64.b64encode(data).decode()
-        layers = list(_encoded_parts(_Layer(text, range(len(text)), range(1, len(text) + 1), 0)))
-        assert [layer.text.endswith(f"{first}{second} api_key=alsomadeupfortest") for layer in layers] == [True]
+        layers = list(_inner(_Layer(text, [_Piece(len(text), 0, len(text), True)], 0)))
+        assert sum(layer.text.endswith(f"{first}{second} api_key=alsomadeupfortest") for layer in layers) == 1
         assert {s.kind for s in find_secrets(text)} == {"assign", "access"}
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from quarry.llm import tokens
 from quarry.llm.bpe import TokenTexts, decode_documents, encode_documents
 from quarry.llm.packing import pack_documents, piece_lengths
-from quarry.llm.token_store import build_seeds, find_document, find_slots, read_token_store, write_token_store
+from quarry.llm.token_store import build_seeds, find_document, find_slots, read_document, read_token_store, write_token_store
 from quarry.llm.wordhash import mix
 
 SCHEMA = "doc_id bigint, text string, ids string"
@@ -70,6 +70,9 @@ def test_token_store(spark, rows, tmp_path):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         assert (found[doc].start, found[doc].ids) == (start, ids.tobytes())
         start += len(ids)
+    for doc in random.Random(1).sample(sorted(found), 3):
+        assert read_document(spark, str(tmp_path / "store"), doc).tobytes() == found[doc].ids
+    assert read_document(spark, str(tmp_path / "store"), 2 * 10**12) is None
     shard = spark.read.parquet(str(tmp_path / "store")).first().asDict()
     key = shard["keys"][0]
     assert find_document(shard, key)[1].tobytes() == found[key].ids
