@@ -11,7 +11,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.quality import keep_good
 from quarry.llm.queries import tokenizer_definition
 from quarry.llm.secret_scan import redact_documents
-from quarry.llm.tables import numbered, stored
+from quarry.llm.tables import keep_last, numbered, stored
 from quarry.sources import load_table
 
 
@@ -56,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each one reads what the one before it stored."""
+    """Apply all stages to the documents of ``folder``; each one reads what the one before it stored.
+
+    Of all that is stored on the way, only the result stays.
+    """
     docs = load_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"pipeline/{name}")
+    with keep_last(spark):
+        for name, stage in STAGES:
+            with keep_last(spark):
+                docs = stored(stage(spark, docs, folder), f"pipeline/{name}")
     return docs

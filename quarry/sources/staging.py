@@ -1,14 +1,16 @@
-"""Replacing tables without deleting anything, and publishing views.
+"""Replacing tables version by version, and publishing views.
 
-A table lives in a folder of versions, ``<location>/version=<stamp>``. Replacing it writes a
-new version next to the old ones; readers take the newest complete version, so a reader
-never sees a half-written table and a failed write leaves the previous version current.
-Old versions stay until the owner of the folder removes them.
+A table lives in a folder of versions, ``<location>/version=<stamp>``. Replacing it writes a new
+version next to the old ones and, when that is complete, a record of it: an empty file named after
+the stamp in ``<location>/_complete``. Readers take the version of the newest record and look at no
+other, so they never see a half-written table, and a failed write leaves the previous version current.
+
+Old versions stay until they are retired. A process retires only versions that it wrote itself;
+those of others are up to the owner of the folder.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -17,16 +19,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.folders import names_in, note_made, remove_made, was_made, write_record
+
+RECORDS = "_complete"
+
 
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _version_path(location: str, version: str) -> str:
+    return f"{location.rstrip('/')}/version={version}"
+
+
+def _write_version(df: DataFrame, location: str) -> str:
+    """Write a version and its record; returns the version's folder."""
+    version = _new_version()
+    path = note_made(_version_path(location, version))
+    df.write.mode("errorifexists").parquet(path)
+    write_record(df.sparkSession, f"{location.rstrip('/')}/{RECORDS}/{version}")
+    return path
+
+
 def replace_table(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as the new current version of the table at ``location`` and read it back."""
-    path = f"{location.rstrip('/')}/version={_new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_write_version(df, location))
 
 
 def replace_tables(tables: dict[str, DataFrame], location: str) -> dict[str, DataFrame]:
@@ -47,13 +64,26 @@ def replace_tables(tables: dict[str, DataFrame], location: str) -> dict[str, Dat
 
 
 def current_table(spark: SparkSession, location: str) -> DataFrame:
-    """The newest version of the table at ``location``, also when that has no rows.
+    """The newest complete version of the table at ``location``, also when that has no rows.
 
     A plain read of ``location`` would return the rows of all versions together.
     """
-    files = spark.read.parquet(location).inputFiles()
-    latest = max(re.search(r"/version=([^/]+)/[^/]*$", file)[1] for file in files)
-    return spark.read.parquet(f"{location.rstrip('/')}/version={latest}")
+    complete = names_in(spark, f"{location.rstrip('/')}/{RECORDS}")
+    if not complete:
+        raise FileNotFoundError(f"{location} has no complete version")
+    return spark.read.parquet(_version_path(location, complete[-1]))
+
+
+def retire_versions(spark: SparkSession, location: str, keep: int = 1) -> int:
+    """Remove the versions that this process wrote, but for the newest ``keep`` of the table; returns their number.
+
+    Nothing may still be reading them.
+    """
+    complete = names_in(spark, f"{location.rstrip('/')}/{RECORDS}")
+    old = [path for version in complete[: max(len(complete) - max(keep, 1), 0)] if was_made(path := _version_path(location, version))]
+    for path in old:
+        remove_made(spark, path)
+    return len(old)
 
 
 def stage_table(df: DataFrame, location: str, schema: StructType) -> DataFrame:
@@ -69,9 +99,7 @@ def stage_table(df: DataFrame, location: str, schema: StructType) -> DataFrame:
             for src, field in zip(df.columns, schema.fields)
         ]
     )
-    path = f"{location.rstrip('/')}/version={_new_version()}"
-    typed.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(_write_version(typed, location))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

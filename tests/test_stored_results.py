@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import chi_square, contingency, expected_counts
+from quarry.operators.profiling import _footer_session, _values, null_profile, stored_null_profile
 from quarry.plans import epidemic, video
 from quarry.sources.delimited import read_csv, write_csv
-from quarry.sources.staging import current_table, replace_table
+from quarry.sources.staging import current_table, replace_table, retire_versions
 from quarry.sources.tables import load_table
 from quarry.streaming import jobs
 
@@ -88,3 +89,31 @@ def test_csv_round_trip_keeps_texts(spark, tmp_path):
     good, bad = read_csv(spark, f"{tmp_path}/export", df.schema)
     assert sorted(map(tuple, good.collect())) == [*rows, (90, "fine", 4)]
     assert len(bad.collect()) == 2
+
+
+def test_half_written_version_is_never_current(spark, tmp_path):
+    place = str(tmp_path / "t")
+    for n in (3, 5, 7):
+        replace_table(spark.range(n), place)
+    # A version without a record, as a failed write leaves it; its name makes it the newest.
+    spark.range(100).write.parquet(f"{place}/version=9999")
+    assert current_table(spark, place).count() == 7
+    assert retire_versions(spark, place) == 2
+    assert current_table(spark, place).count() == 7
+    assert sorted(x.name for x in (tmp_path / "t").glob("version=*"))[-1] == "version=9999"
+    assert retire_versions(spark, place) == 0
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, str(tmp_path / "none"))
+
+
+def test_null_counts_from_footers(spark, tmp_path):
+    rows = [(1, None, [1], None), (None, "", None, {"a": 1}), (None, "x", [], None)]
+    table = spark.createDataFrame(rows, "n bigint, `a.b` string, list array<int>, m map<string, int>")
+    for name, df in {"some": table.repartition(2), "none": table.limit(0)}.items():
+        df.write.parquet(f"{tmp_path}/{name}")
+    paths = {name: f"{tmp_path}/{name}" for name in ("some", "none")}
+    found = stored_null_profile(spark, paths)
+    plain = null_profile({name: spark.read.parquet(path) for name, path in paths.items()})
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+    pushed = _values(_footer_session(spark).read.parquet(paths["some"]), ["n", "a.b"])
+    assert pushed == [3, 1, 2]
