@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.columns import parse_count, percentage
-from quarry.sources.staging import publish_view, replace_tables, stage_table
+from quarry.sources.staging import publish_view, replace_table, replace_tables, stage_table
 from quarry.sources.tables import load_table
 from quarry.workspace import workspace
 
@@ -365,6 +365,35 @@ def panel_audit(cases: DataFrame) -> DataFrame:
     )
 
 
+def daily_panel(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Both panels as one row per country and calendar day, from its first to its last day of cases.
+
+    Daily figures are NULL where a panel has no row. Everything else is the latest value known by that day,
+    also from days before the first one. ``reported`` tells whether the case panel has the day.
+    """
+    reports = daily(countries(cases)).select(
+        *KEY, "continent", "population", F.lit(True).alias("reported"), "new_cases", "total_cases",
+        parse_count("new_deaths").alias("new_deaths"), parse_count("total_deaths").alias("total_deaths"),
+    )
+    doses = daily(countries(vaccinations)).select(
+        *KEY, parse_count("new_vaccinations").alias("new_vaccinations"), "total_vaccinations", "people_vaccinated"
+    )
+    spans = reports.groupBy("location").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    calendar = spans.select("location", F.explode(F.sequence("_first", "_last")).alias("date"))
+    days = calendar.join(reports, KEY, "left").join(doses, KEY, "full").join(spans, "location")
+    so_far = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+
+    def latest(name: str) -> F.Column:
+        return F.last(name, ignorenulls=True).over(so_far).alias(name)
+
+    filled = days.select(
+        *KEY, "_first", "_last", latest("continent"), latest("population"), F.coalesce("reported", F.lit(False)).alias("reported"),
+        "new_cases", latest("total_cases"), "new_deaths", latest("total_deaths"),
+        "new_vaccinations", latest("total_vaccinations"), latest("people_vaccinated"),
+    )
+    return filled.where(F.col("date").between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
+
+
 def exploration_run(
     spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, target: str
 ) -> DataFrame:
@@ -496,6 +525,12 @@ def case_waves_job(spark: SparkSession, folder: str) -> DataFrame:
     return case_waves(_cases(spark, folder))
 
 
+def daily_panel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily panel, written as the current version of its table."""
+    panel = daily_panel(_cases(spark, folder), _vaccinations(spark, folder))
+    return replace_table(panel, f"{workspace(spark, 'epidemic_panel', folder)}/panel")
+
+
 def exploration_run_job(spark: SparkSession, folder: str) -> DataFrame:
     target = workspace(spark, "epidemic_exploration", folder)
     return exploration_run(spark, _cases(spark, folder), _vaccinations(spark, folder), target)
@@ -676,3 +711,28 @@ SELECT d.location, min(d.date) AS first_date, max(d.date) AS last_date, count(*)
 FROM days d LEFT JOIN days before ON d.location = before.location AND before.date = d.date - 1
 GROUP BY d.location
 """
+
+DAILY_PANEL_SQL = f"""
+WITH c AS (
+    SELECT DISTINCT location, date, continent, population, true AS reported, new_cases, total_cases,
+           {_parse_sql('new_deaths')} AS new_deaths, {_parse_sql('total_deaths')} AS total_deaths
+    FROM epi_cases WHERE continent IS NOT NULL
+), v AS (
+    SELECT DISTINCT location, date, {_parse_sql('new_vaccinations')} AS new_vaccinations, total_vaccinations, people_vaccinated
+    FROM epi_vaccinations WHERE continent IS NOT NULL
+), spans AS (SELECT location, min(date) AS first_day, max(date) AS last_day FROM c GROUP BY location),
+days AS (
+    SELECT location, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS date FROM spans
+    UNION SELECT location, date FROM v
+), filled AS (
+    SELECT location, date, last_value(continent IGNORE NULLS) OVER so_far AS continent,
+           last_value(population IGNORE NULLS) OVER so_far AS population, coalesce(reported, false) AS reported,
+           new_cases, last_value(total_cases IGNORE NULLS) OVER so_far AS total_cases,
+           new_deaths, last_value(total_deaths IGNORE NULLS) OVER so_far AS total_deaths,
+           new_vaccinations, last_value(total_vaccinations IGNORE NULLS) OVER so_far AS total_vaccinations,
+           last_value(people_vaccinated IGNORE NULLS) OVER so_far AS people_vaccinated
+    FROM days LEFT JOIN c USING (location, date) LEFT JOIN v USING (location, date)
+    WINDOW so_far AS (PARTITION BY location ORDER BY date ROWS UNBOUNDED PRECEDING)
+)
+SELECT f.* FROM filled f JOIN spans s ON f.location = s.location AND f.date BETWEEN s.first_day AND s.last_day
+"""

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import band_order, percentage, range_bucket
+from quarry.functions.columns import band_order, percentage, range_bucket, strip_space
 from quarry.operators.moments import correlations, zscores
 from quarry.operators.ordering import Key, global_rank, ntile
 from quarry.operators.ranktests import kruskal_wallis
@@ -98,6 +98,31 @@ def stream_regression(tracks: DataFrame) -> DataFrame:
     return linear_regression(tracks, "streams", list(FEATURES.values()))
 
 
+def artist_credits(tracks: DataFrame) -> DataFrame:
+    """Per credited artist: entries alone and with others, distinct partners, and the streams of either kind.
+
+    Names are separated by commas and compared without case; every entry counts in full for each of its
+    artists. Partners come from the pairs within single entries, so nothing grows with an artist's entries.
+    """
+    names = F.transform(F.split(F.lower("artist_name"), ","), strip_space)
+    entries = tracks.select(F.array_distinct(F.filter(names, lambda x: x != "")).alias("_names"), "streams")
+    credits = entries.select(F.explode("_names").alias("artist"), "_names", "streams", (F.size("_names") == 1).alias("_solo"))
+    solo, joint = F.when(F.col("_solo"), F.col("streams")), F.when(~F.col("_solo"), F.col("streams"))
+    totals = credits.groupBy("artist").agg(
+        F.count_if("_solo").alias("solo_entries"),
+        F.count_if(~F.col("_solo")).alias("joint_entries"),
+        F.coalesce(F.sum(F.col("streams").cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)").alias("total_streams"),
+        F.avg(solo).alias("avg_solo_streams"),
+        F.avg(joint).alias("avg_joint_streams"),
+    )
+    pairs = credits.where(~F.col("_solo")).select("artist", F.explode("_names").alias("_other")).where("artist != _other").distinct()
+    partners = pairs.groupBy("artist").agg(F.count(F.lit(1)).alias("partners"))
+    return totals.join(partners, "artist", "left").select(
+        "artist", "solo_entries", "joint_entries", F.coalesce("partners", F.lit(0)).alias("partners"),
+        "total_streams", "avg_solo_streams", "avg_joint_streams",
+    )
+
+
 def quartile_profile(tracks: DataFrame, **ordering) -> DataFrame:
     """Mean features and streams per quartile of streams (descending, ties by track_id)."""
     tiled = ntile(
@@ -358,6 +383,10 @@ def stream_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     return stream_regression(load_table(spark, folder, "tracks"))
 
 
+def artist_credits_job(spark: SparkSession, folder: str) -> DataFrame:
+    return artist_credits(_tracks(spark, folder))
+
+
 def quartile_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return quartile_profile(_tracks(spark, folder))
 
@@ -547,3 +576,18 @@ SELECT lower(trim(track_name)) AS title_key, lower(trim(artist_name)) AS artist_
 FROM tracks GROUP BY title_key, artist_key HAVING count(*) > 1
 ORDER BY entries DESC, title_key, artist_key
 """
+
+ARTIST_CREDITS_SQL = """
+WITH entries AS (
+    SELECT list_distinct(list_filter(list_transform(string_split(lower(artist_name), ','), lambda x: trim(x, chr(32) || chr(9) || chr(10))),
+                                     lambda x: x <> '')) AS names, streams FROM tracks
+), credits AS (SELECT unnest(names) AS artist, names, streams, len(names) = 1 AS solo FROM entries),
+partners AS (
+    SELECT artist, count(DISTINCT other) AS partners FROM (SELECT artist, unnest(names) AS other FROM credits) p
+    WHERE other <> artist GROUP BY artist
+)
+SELECT c.artist, count(*) FILTER (WHERE solo) AS solo_entries, count(*) FILTER (WHERE NOT solo) AS joint_entries,
+       coalesce(any_value(p.partners), 0) AS partners, CAST(coalesce(sum(streams), 0) AS DECIMAL(38,0)) AS total_streams,
+       avg(streams) FILTER (WHERE solo) AS avg_solo_streams, avg(streams) FILTER (WHERE NOT solo) AS avg_joint_streams
+FROM credits c LEFT JOIN partners p ON c.artist = p.artist GROUP BY c.artist
+"""
