@@ -155,7 +155,7 @@ def _build(texts: DataFrame, digests: DataFrame, capacity: int) -> TextIndex:
     index = TextIndex(new_folder(texts, "exact_dedup/index"), build_directory(loads, capacity))
     key_range = F.shiftrightunsigned("key", 64 - finest - OWNER_BITS)
     owned = texts.mapInArrow(_dealt(index.directory), ENTRY_DDL).repartition("bucket", key_range).sortWithinPartitions("bucket", "key")
-    owned.mapInArrow(frugal(_owned), ENTRY_DDL).write.partitionBy("bucket").parquet(index.folder)
+    owned.mapInArrow(frugal(_owned), ENTRY_DDL).write.partitionBy("bucket").parquet(index.folder, compression="zstd")
     return index
 
 
