@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.columns import parse_count, percentage
+from quarry.operators.moments import pearson
 from quarry.sources.staging import publish_view, replace_table, replace_tables, stage_table
 from quarry.sources.tables import load_table
 from quarry.workspace import workspace
@@ -394,6 +395,30 @@ def daily_panel(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return filled.where(F.col("date").between(F.col("_first"), F.col("_last"))).drop("_first", "_last")
 
 
+def fatality_by_delay(cases: DataFrame, max_delay: int = 42, least_pairs: int = 30) -> DataFrame:
+    """Per country: after how many days deaths follow cases most closely, and what share of cases ends in death then.
+
+    Cases of each day are paired with the deaths of up to ``max_delay`` days later. Delays with few pairs or
+    constant figures do not qualify; a country without any that does keeps its row. Days of one country
+    are few, and all delays meet in one join on country and day.
+    """
+    reports = daily(countries(cases).select(*KEY, "new_cases", "new_deaths"))
+    deaths = reports.select(*KEY, parse_count("new_deaths").alias("_deaths")).where("_deaths is not null")
+    later = reports.where("new_cases is not null").select(
+        "location", F.col("date").alias("_day"), F.col("new_cases").cast("double").alias("_cases"), F.explode(F.sequence(F.lit(0), F.lit(max_delay))).alias("delay_days")
+    )
+    pairs = later.withColumn("date", F.date_add("_day", F.col("delay_days"))).join(deaths, KEY)
+    found = pairs.groupBy("location", "delay_days").agg(
+        pearson("_cases", "_deaths").alias("correlation"), F.count(F.lit(1)).alias("pairs"),
+        percentage(F.sum("_deaths"), F.sum("_cases")).alias("death_percentage"),
+    ).where((F.col("pairs") >= least_pairs) & F.col("correlation").isNotNull())
+    # Correlations are compared to nine digits, so that equal ones go to the shorter delay.
+    best = found.groupBy("location").agg(
+        F.max_by(F.struct("delay_days", "correlation", "pairs", "death_percentage"), F.struct(F.round("correlation", 9), -F.col("delay_days"))).alias("_best")
+    )
+    return reports.select("location").distinct().join(best, "location", "left").select("location", "_best.*")
+
+
 def exploration_run(
     spark: SparkSession, cases: DataFrame, vaccinations: DataFrame, target: str
 ) -> DataFrame:
@@ -531,6 +556,10 @@ def daily_panel_job(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(panel, f"{workspace(spark, 'epidemic_panel', folder)}/panel")
 
 
+def fatality_by_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fatality_by_delay(_cases(spark, folder))
+
+
 def exploration_run_job(spark: SparkSession, folder: str) -> DataFrame:
     target = workspace(spark, "epidemic_exploration", folder)
     return exploration_run(spark, _cases(spark, folder), _vaccinations(spark, folder), target)
@@ -736,3 +765,20 @@ days AS (
 )
 SELECT f.* FROM filled f JOIN spans s ON f.location = s.location AND f.date BETWEEN s.first_day AND s.last_day
 """
+
+FATALITY_BY_DELAY_SQL = f"""
+WITH d AS (SELECT DISTINCT location, date, new_cases, {_parse_sql('new_deaths')} AS new_deaths FROM epi_cases WHERE continent IS NOT NULL),
+found AS (
+    SELECT c.location, CAST(k AS INTEGER) AS delay_days,
+           CASE WHEN min(c.new_cases) < max(c.new_cases) AND min(d.new_deaths) < max(d.new_deaths) THEN corr(c.new_cases, d.new_deaths) END AS correlation,
+           count(*) AS pairs, sum(d.new_deaths)::DOUBLE / NULLIF(sum(c.new_cases), 0) * 100 AS death_percentage
+    FROM d c, generate_series(0, 42) g(k), d
+    WHERE d.location = c.location AND d.date = c.date + CAST(k AS INTEGER) AND c.new_cases IS NOT NULL AND d.new_deaths IS NOT NULL
+    GROUP BY 1, 2
+), best AS (
+    SELECT *, row_number() OVER (PARTITION BY location ORDER BY round(correlation, 9) DESC, delay_days) AS place
+    FROM found WHERE pairs >= 30 AND correlation IS NOT NULL
+)
+SELECT l.location, delay_days, correlation, pairs, death_percentage
+FROM (SELECT DISTINCT location FROM d) l LEFT JOIN best ON best.location = l.location AND place = 1
+"""

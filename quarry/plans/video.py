@@ -3,8 +3,8 @@
 Input is ``videos`` (one row per video, ``video_id`` unique) and, for lexicon scoring,
 ``word_valence``. The four engagement metrics are views, likes, shares and comments.
 
-Plans: percentile thresholds come from ``exact_percentiles`` (per-value counts with global
-prefix sums), rank tests from per-value counts, and whole-table moments from one aggregate
+Plans: percentile thresholds come from ``exact_percentiles`` (selection by rank, without
+sorting), rank tests from per-value counts, and whole-table moments from one aggregate
 attached as scalar subqueries, so no stage gathers all rows in one task.
 """
 

@@ -5,6 +5,8 @@ from tests.compare import assert_matches_sql
 
 CASES = [
     (E.panel_audit_job, E.PANEL_AUDIT_SQL),
+    (E.daily_panel_job, E.DAILY_PANEL_SQL),
+    (E.fatality_by_delay_job, E.FATALITY_BY_DELAY_SQL),
     (E.testing_positivity_job, E.TESTING_POSITIVITY_SQL),
     (E.reproduction_by_continent_job, E.REPRODUCTION_BY_CONTINENT_SQL),
     (E.case_waves_job, E.CASE_WAVES_SQL),

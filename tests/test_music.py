@@ -11,6 +11,7 @@ CASES = [
     (M.repeated_entries_job, M.REPEATED_ENTRIES_SQL),
     (M.feature_correlations_job, M.FEATURE_CORRELATIONS_SQL),
     (M.quartile_profile_job, M.QUARTILE_PROFILE_SQL),
+    (M.artist_credits_job, M.ARTIST_CREDITS_SQL),
     (M.artist_versatility_job, M.ARTIST_VERSATILITY_SQL),
     (M.feature_zscores_job, M.FEATURE_ZSCORES_SQL),
     (M.feature_outliers_job, M.FEATURE_OUTLIERS_SQL),

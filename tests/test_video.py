@@ -1,6 +1,7 @@
 import pytest
 
 from quarry.plans import video as V
+from quarry.plans import view_model
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -21,6 +22,7 @@ CASES = [
     (V.engagement_rate_by_length_job, V.ENGAGEMENT_RATE_BY_LENGTH_SQL),
     (V.sentiment_chi_square_job, V.SENTIMENT_CHI_SQUARE_SQL),
     (V.sentiment_expected_counts_job, V.SENTIMENT_EXPECTED_COUNTS_SQL),
+    (view_model.word_success_job, view_model.WORD_SUCCESS_SQL),
 ]
 
 
