@@ -19,7 +19,7 @@ from quarry.llm.wordhash import IS_SPACE, LOWER_CASE, mix, same_spans, slices, s
 
 # A worker forgets its words when they are more than this, or have more ids and letters than that.
 MOST_WORDS = 1_000_000
-MOST_IDS = 8_000_000
+MOST_IDS = 16_000_000
 # The tokenizers library keeps much about each word until a call ends, so a call gets this many.
 WORDS_PER_CALL = 4_096
 # White space other than the six ASCII characters, in UTF-8.
