@@ -16,19 +16,28 @@ from quarry.sources import load_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the base rules or that the classifier finds bad."""
+    """Drop documents that fail the base rules, as null and short texts do, or that the classifier finds bad.
+
+    Repeated rows are judged each.
+    """
     return keep_good(docs, load_table(spark, folder, "labels"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts: the longest, then the one with the smallest id."""
+    """Keep one document of each group of equal texts: the longest, then the one with the smallest id.
+
+    A null text counts as empty; of repeated rows one stays.
+    """
     rows, number = numbered(docs)
     groups = exact_groups(rows, row=number).where("kept")
     return rows.join(groups.select(F.col("row").alias(number)), number, "left_semi").drop(number)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that is linked by four fifths of its five-word shingles."""
+    """Keep one document of each group that is linked by four fifths of its five-word shingles.
+
+    Texts without words, null ones included, link to nothing and stay; of repeated rows one stays.
+    """
     rows, number = numbered(docs)
     same = rows.select(F.col(number).alias("doc_id"), "text")
     groups = jaccard_components(same, Join(words=5, top=80, bottom=100), row="doc_id")
@@ -37,12 +46,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep every document, with a mark in place of each credential."""
+    """Keep every document, repeated rows included, with a mark in place of each credential; null texts stay null."""
     return redact_documents(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids in sequences of 4,096, one row for each piece of a document."""
+    """Token ids in sequences of 4,096, one row for each piece of a document.
+
+    A null or empty text is its end mark alone; repeated rows are packed each.
+    """
     return pack_documents(docs, tokenizer_definition("word_bpe_49k.json"), 2)
 
 
