@@ -169,7 +169,10 @@ def encode_documents(docs: DataFrame, definition: str, *, round_trip: bool = Fal
 
 
 def decode_documents(encoded_docs: DataFrame, definition: str) -> DataFrame:
-    """Add ``text``, what ``ids`` stand for, to a table with ``doc_id`` and ``ids``."""
+    """``doc_id, ids, text``: what ``ids`` stand for, for every row of a table with ``doc_id`` and ``ids``.
+
+    Null or no ids give an empty text; repeated rows are decoded each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -300,7 +300,10 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, secrets replaced in ``text`` and ``n_chars`` counted anew there."""
+    """``docs`` with all its columns, secrets replaced in ``text`` and ``n_chars`` counted anew there.
+
+    Null and empty texts stay as they are; repeated rows are searched each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
