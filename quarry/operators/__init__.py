@@ -1,10 +1,11 @@
 """Reusable DataFrame operators: ordering statistics, moments, contingency tables,
-rank tests, regression, sketches, lexicon sentiment and profiling."""
+rank tests, regression, nearest neighbours, sketches, lexicon sentiment and profiling."""
 
 from quarry.operators.contingency import chi_square, contingency, expected_counts, frequencies
 from quarry.operators.distributions import chi2_upper_tail
 from quarry.operators.lexicon import lexicon_sentiment
 from quarry.operators.moments import composite_score, correlations, moments, pearson, zscores
+from quarry.operators.neighbours import nearest_rows
 from quarry.operators.ordering import (
     Key,
     exact_percentiles,
@@ -41,6 +42,7 @@ __all__ = [
     "lexicon_sentiment",
     "linear_regression",
     "moments",
+    "nearest_rows",
     "ntile",
     "null_profile",
     "pearson",

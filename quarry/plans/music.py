@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import band_order, percentage, range_bucket, strip_space
 from quarry.operators.moments import correlations, zscores
+from quarry.operators.neighbours import nearest_rows
 from quarry.operators.ordering import Key, global_rank, ntile
 from quarry.operators.ranktests import kruskal_wallis
 from quarry.operators.regression import linear_regression
@@ -68,6 +69,12 @@ ZSCORE_FEATURES = {
     "speechiness_abs_zscore": "speechiness_percent",
 }
 
+# What a track sounds like: tempo and audio percentages.
+SOUND = (
+    "bpm", "energy_percent", "danceability_percent", "valence_percent", "instrumentalness_percent", "liveness_percent",
+    "speechiness_percent",
+)
+
 
 def tempo_band(bpm: str = "bpm", *, catch_all: bool = False) -> F.Column:
     """Tempo band label. With ``catch_all`` every bpm outside 60-160 (NULL included) is
@@ -316,6 +323,20 @@ def repeated_entries(tracks: DataFrame) -> DataFrame:
     )
 
 
+def similar_tracks(tracks: DataFrame, k: int = 10) -> DataFrame:
+    """Per track the ``k`` others that sound most like it, nearest first.
+
+    Compares tempo and six audio percentages, each standardised over the tracks that have all of them; other
+    tracks take no part. Entries of one song (title and artist compared after trimming spaces and ignoring
+    case) never match each other.
+    """
+    complete = tracks.dropna(subset=list(SOUND))
+    scaled = zscores(complete, {f"{c}_z": c for c in SOUND}, constant_as_zero=True)
+    song = F.to_json(F.array(F.lower(F.trim("track_name")), F.lower(F.trim("artist_name"))))
+    near = nearest_rows(scaled.withColumn("song", song), "track_id", [f"{c}_z" for c in SOUND], "song", k)
+    return near.withColumnRenamed("neighbour", "similar_track_id")
+
+
 def key_mode_profile(tracks: DataFrame) -> DataFrame:
     """Per musical key and mode (NULL key is a group of its own): chart entries and the means
     of streams, danceability, energy and valence over non-NULL values."""
@@ -359,6 +380,10 @@ def repeated_entries_job(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_entries(_tracks(spark, folder))
 
 
+def similar_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_tracks(_tracks(spark, folder))
+
+
 def key_mode_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return key_mode_profile(_tracks(spark, folder))
 
