@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import pin
 
-CELL_ROWS = 4_096
+CELL_ROWS = 1_024
 # The cuts are planned on the driver from a sample of so many points per cell, for up to 2 ** MAX_DEPTH cells.
 SAMPLE_PER_CELL = 16
 MAX_DEPTH = 16
@@ -88,24 +88,26 @@ def _sufficient(labels: np.ndarray, k: int) -> tuple[list[int], bool]:
     return kept, False
 
 
-def _nearest(asked: np.ndarray, stored: np.ndarray, labels: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Per asked point: places of its nearest stored rows, their distances, and how far others can matter."""
+def _nearest(
+    asked: np.ndarray, limits: np.ndarray, stored: np.ndarray, labels: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Per asked point: places of its nearest stored rows within its limit, their distances, and how far others can matter."""
     first = min(4 * k, len(stored))
     for start in range(0, len(asked), 64):
-        some = asked[start : start + 64]
+        some, within = asked[start : start + 64], limits[start : start + 64]
         squares = np.zeros((len(some), len(stored)))
         for axis in range(stored.shape[1]):
             squares += (some[:, axis, None] - stored[None, :, axis]) ** 2
-        for line in squares:
-            near = np.argpartition(line, first - 1)[:first]
+        for line, limit in zip(squares, within):
+            near = np.argpartition(line, first - 1)[:first] if limit == math.inf else np.flatnonzero(line <= limit**2)
             near = near[np.argsort(line[near], kind="stable")]
             kept, enough = _sufficient(labels[near], k)
-            if not enough and first < len(stored):
+            if not enough and limit == math.inf and first < len(stored):
                 near = np.argsort(line, kind="stable")
                 kept, enough = _sufficient(labels[near], k)
             places = near[kept]
             distances = np.sqrt(line[places])
-            yield places, distances, float(distances[-1]) if enough else math.inf
+            yield places, distances, float(distances[-1]) if enough else limit
 
 
 def _search(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -126,9 +128,14 @@ def _search(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]
                     stored = [pd.concat(stored)]
                 ids, names = stored[0]["id"].to_numpy(dtype=np.int64), stored[0]["label"].to_numpy()
                 codes = pd.factorize(names, use_na_sentinel=False)[0]
-                found = list(_nearest(np.stack(asked["at"]), np.stack(stored[0]["at"]), codes, k))
+                answers = _nearest(np.stack(asked["at"]), asked["radius"].to_numpy(), np.stack(stored[0]["at"]), codes, k)
+                found, points = [], []
+                for point, answer in zip(asked["at"], answers):
+                    if len(answer[0]):
+                        found.append(answer)
+                        points.append(point)
                 yield pd.DataFrame({
-                    "at": asked["at"].to_numpy(),
+                    "at": points,
                     "radius": [radius for _, _, radius in found],
                     "distances": [distances for _, distances, _ in found],
                     "ids": [ids[places] for places, _, _ in found],
@@ -188,11 +195,11 @@ def nearest_rows(df: DataFrame, key: str, features: Sequence[str], label: str, k
 
     def answers(asked: DataFrame) -> DataFrame:
         rows = stored.select("cell", F.lit(False).alias("asks"), "at", "id", "label").unionByName(
-            asked.select("cell", F.lit(True).alias("asks"), "at"), allowMissingColumns=True
+            asked.select("cell", F.lit(True).alias("asks"), "at", "radius"), allowMissingColumns=True
         )
         return rows.repartition("cell").sortWithinPartitions("cell", "asks").mapInPandas(_search(k), FOUND)
 
-    found, _ = pin(answers(stored.where("leads")))
+    found, _ = pin(answers(stored.where("leads").withColumn("radius", F.lit(math.inf))))
     if depth:
         found = found.unionByName(answers(found.select("at", "radius").mapInPandas(_visits(cuts), VISITS)))
     entries = F.arrays_zip(F.col("distances").alias("distance"), F.col("ids").alias("neighbour"), F.col("labels").alias("label"))
