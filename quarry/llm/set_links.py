@@ -5,10 +5,12 @@ of near copies, so all pairs of a group are compared only where it takes that to
 
 1. Every member is compared with the smallest member of its group. In a family of near copies this
    links nearly all, at a cost that grows with the size of the group.
-2. What is left are groups whose members fell into more than one component. Those outside the largest
+2. Groups with the same smallest member become one. An index puts similar sets in dozens of groups
+   that hold nearly the same members, which would otherwise be compared again in each.
+3. What is left are groups whose members fell into more than one component. Those outside the largest
    component are compared with all other components, in blocks of bounded size.
 
-Either step first compares bitmaps. Bits in which two of them differ are a lower bound of the shingles
+All comparisons start with bitmaps. Bits in which two of them differ are a lower bound of the shingles
 in which the sets differ, so this loses no link. Only sets that pass are built again from their texts
 and compared exactly.
 """
@@ -186,16 +188,14 @@ def _meet(rows: DataFrame, contents: DataFrame, join: Join, job: str) -> DataFra
     return stored(dealt.mapInArrow(_compared(join), PAIR_DDL), job)
 
 
-def _with_smallest(groups: DataFrame, contents: DataFrame, join: Join, job: str) -> DataFrame:
-    """Pairs of a node and the smallest node of one of its groups that are linked."""
+def _with_smallest(groups: DataFrame) -> DataFrame:
+    """Pairs (``node, first``) of a node and the smallest node of one of its groups."""
     smallest = groups.groupBy("group").agg(F.min("node").alias("first"))
-    pairs = groups.join(smallest, "group").where("node != first").select("node", "first").distinct()
-    return _with_given(pairs, contents, join, job)
+    return groups.join(smallest, "group").where("node != first").select("node", "first").distinct()
 
 
 def _with_given(pairs: DataFrame, contents: DataFrame, join: Join, job: str) -> DataFrame:
     """Those of the given pairs (``node, first``) that are linked; a node that many are paired with is held by many tasks."""
-    pairs = stored(pairs, f"{job}/pairs")
     blocks = stored(pairs.groupBy("first").agg(F.ceil(F.count(F.lit(1)) / PAIRS_PER_TASK).alias("blocks")), f"{job}/firsts")
     zero = F.lit(0).cast("bigint")
     others = pairs.join(blocks, "first").select(
@@ -242,20 +242,18 @@ def linked_components(groups: DataFrame, sets: DataFrame, docs: DataFrame, join:
     All pairs of nodes that share a group count as candidates. ``groups`` has ``group`` and ``node``,
     ``sets`` has ``row``, ``n_shingles`` and ``bitmap``, ``docs`` has ``row`` and ``text``; a node is a row.
     """
-    groups = stored(groups, f"{job}/candidates")
+    pairs = stored(_with_smallest(stored(groups, f"{job}/candidates")), f"{job}/pairs")
     sizes = sets.select(F.col("row").alias("node"), "n_shingles")
     bitmaps = sets.select(F.col("row").alias("node"), "n_shingles", "bitmap")
     texts = docs.select(F.col("row").alias("node"), "text")
 
-    close = _with_smallest(groups, bitmaps, join, f"{job}/close")
+    close = _with_given(pairs, bitmaps, join, f"{job}/close")
     links = _with_given(close.withColumnRenamed("parent", "first"), texts, join, f"{job}/links")
     components = connected_components(links)
 
-    # The smallest node of a group has met all others, so it is left out from here on.
-    smallest = groups.groupBy("group").agg(F.min("node").alias("first"))
-    others = groups.join(smallest, "group").where("node != first").drop("first")
-    open_groups = _parted(others, components)
-    # Near copies share many groups with the same members; one of them is enough.
+    # The smallest node of a group has met all others, so it only names the group from here on.
+    open_groups = _parted(pairs.withColumnRenamed("first", "group"), components)
+    # Of groups with the same members, one is enough.
     alike = open_groups.groupBy("group").agg(F.bit_xor(F.xxhash64("node")).alias("who"), F.count(F.lit(1)).alias("n"))
     once = stored(alike.groupBy("who", "n").agg(F.min("group").alias("group")).select("group"), f"{job}/open")
     if once.isEmpty():

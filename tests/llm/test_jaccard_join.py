@@ -85,6 +85,22 @@ def test_one_group_of_everything(spark, monkeypatch, block):
     assert [(i, found.get(i, i)) for i, _, _ in rows] == [(i, low) for i, _, low in brute_force(rows, join)]
 
 
+def test_similar_texts_without_links_are_not_compared_once_per_table(spark, monkeypatch):
+    """Texts with a long passage in common meet in dozens of MinHash tables, but are dealt out only a few times."""
+    meet, dealt = set_links._meet, []
+
+    def counted(rows, *args):
+        dealt.append(rows.count())
+        return meet(rows, *args)
+
+    monkeypatch.setattr(set_links, "_meet", counted)
+    passage = " ".join(f"common{k}" for k in range(90))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{k}" for k in range(15)), "") for i in range(150)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), Join(4, 80)).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, Join(4, 80))
+    assert 150 < sum(dealt) < 40 * 150
+
+
 def test_deletion_neighbourhoods_lose_no_link(spark, monkeypatch):
     """Large collections get such an index; here it is asked for with few rows."""
     huge = 10**9
