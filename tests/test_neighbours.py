@@ -53,6 +53,12 @@ def test_odd_rows(spark):
     assert nearest_rows(spark.createDataFrame([], SCHEMA), "id", ["x", "y", "z"], "name").collect() == []
 
 
+def test_asked_cells_without_an_answer(spark):
+    """The last row of the left cluster lies on the edge of the right one's cell, which has nothing near enough."""
+    rows = [(n, f"song {n}", n % 8 / 10 + 100 * (n // 8), 0.0, 0.0) for n in range(16)]
+    _assert_nearest(nearest_rows(spark.createDataFrame(rows, SCHEMA), "id", ["x", "y", "z"], "name", 1, 8), rows, 1)
+
+
 def test_cells_cover_every_near_point():
     random = np.random.default_rng(7)
     points = random.integers(0, 6, size=(400, 2)).astype(float)
